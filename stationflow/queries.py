@@ -10,11 +10,22 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationflow.operators import cleaning
-from stationflow.plans import rollups
-from stationflow.sources.tables import read_observations
+from stationflow.operators import audit, cleaning, lookups
+from stationflow.plans import publish, reports, rollups, sketches
+from stationflow.session import work_dir
+from stationflow.sources import archive, store
+from stationflow.sources.results import ParquetResults
+from stationflow.sources.tables import (
+    read_archive_lines,
+    read_hourly_store,
+    read_observations,
+    table_path,
+)
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +134,158 @@ def known_elevation_tmp_by_year(spark: SparkSession, tables_dir: str) -> DataFra
 
 def earliest_days_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.earliest_days_min_max(_obs(spark, tables_dir))
+
+
+def publish_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job: publish every rollup table to a Parquet result store; one row per table."""
+    run = work_dir(spark, "publish_rollups")
+    results = ParquetResults(spark, f"{run}/results")
+    return publish.publish_rollups(_obs(spark, tables_dir), results, f"{run}/daily_partials")
+
+
+# Audits and lookups ---------------------------------------------------------------
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.row_counts(_obs(spark, tables_dir))
+
+
+def repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.repeated_readings(_obs(spark, tables_dir))
+
+
+def distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.distinct_stations(_obs(spark, tables_dir))
+
+
+def quarantine_bad_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with a malformed present measure, written to a quarantine folder and read back."""
+    run = work_dir(spark, "quarantine_bad_measures")
+    return cleaning.quarantine_bad_measures(cleaning.core_columns(_obs(spark, tables_dir)), f"{run}/quarantine")
+
+
+def station_at(spark: SparkSession, tables_dir: str, station: str = "07777799999",
+               instant: dt.datetime = dt.datetime(2023, 7, 1, 12, 0, tzinfo=dt.timezone.utc)) -> DataFrame:
+    return lookups.station_at(_obs(spark, tables_dir), station, instant)
+
+
+def hourly_snapshot(spark: SparkSession, tables_dir: str,
+                    start: dt.datetime = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc),
+                    days: int = 365) -> DataFrame:
+    return lookups.hourly_snapshot(_obs(spark, tables_dir), start, days)
+
+
+# Sketches ------------------------------------------------------------------------
+
+def approx_station_count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_station_count_by_year(_obs(spark, tables_dir))
+
+
+def approx_median_tmp_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_median_tmp_by_month(_obs(spark, tables_dir))
+
+
+# Reports -------------------------------------------------------------------------
+
+def report_station_map(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
+    return reports.report_station_map(rollups.station_year_location(_obs(spark, tables_dir)), year)
+
+
+def report_mean_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_mean_by_year(rollups.mean_tmp_by_year(_obs(spark, tables_dir)))
+
+
+def report_mean_by_month(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
+    return reports.report_mean_by_month(rollups.mean_tmp_by_month(_obs(spark, tables_dir)), year)
+
+
+def report_mean_by_day(spark: SparkSession, tables_dir: str, year: int | None = 2023,
+                       as_of: dt.date = dt.date(2027, 6, 30)) -> DataFrame:
+    return reports.report_mean_by_day(rollups.mean_tmp_by_day(_obs(spark, tables_dir)), year, as_of)
+
+
+def report_mean_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_mean_by_season(rollups.mean_tmp_by_season(_obs(spark, tables_dir)))
+
+
+def report_min_max_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_min_max_by_season(rollups.min_max_tmp_by_season(_obs(spark, tables_dir)))
+
+
+def report_min_max_by_day(spark: SparkSession, tables_dir: str, year: int | None = 2023,
+                          as_of: dt.date = dt.date(2027, 6, 30)) -> DataFrame:
+    return reports.report_min_max_by_day(rollups.min_max_tmp_by_day(_obs(spark, tables_dir)), year, as_of)
+
+
+def report_min_max_by_month(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
+    return reports.report_min_max_by_month(rollups.min_max_tmp_by_month(_obs(spark, tables_dir)), year)
+
+
+def report_min_max_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_min_max_by_year(rollups.min_max_tmp_by_year(_obs(spark, tables_dir)))
+
+
+def report_city(spark: SparkSession, tables_dir: str, city: str = "VARKOLA INTERNATIONAL AIRPORT, FI",
+                year: int | None = 2022) -> DataFrame:
+    return reports.report_city(rollups.min_max_tmp_by_city_month(_obs(spark, tables_dir)), city, year)
+
+
+def report_elevation(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
+    return reports.report_elevation(rollups.mean_tmp_elevation_by_station_year(_obs(spark, tables_dir)), year)
+
+
+def report_tmp_dew(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
+    return reports.report_tmp_dew(rollups.mean_tmp_dew_by_month(_obs(spark, tables_dir)), year)
+
+
+def report_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years and place names come from one aggregation of the readings, shared by both facets."""
+    pairs = (rollups.temperature_readings(_obs(spark, tables_dir))
+             .select(F.year("DATE").alias("year"), F.col("NAME").alias("ville")).distinct())
+    return reports.report_facets(pairs.select("year"), pairs.select("ville"),
+                                 read_hourly_store(spark, tables_dir))
+
+
+def report_document(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
+    return reports.report_document(rollups.mean_tmp_by_month(_obs(spark, tables_dir)), year)
+
+
+def report_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_hourly(read_hourly_store(spark, tables_dir))
+
+
+def realtime_day_grid(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 3, 12)) -> DataFrame:
+    return reports.realtime_day_grid(read_hourly_store(spark, tables_dir), as_of)
+
+
+# Archive files -------------------------------------------------------------------
+
+def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings of the current archive files; rejected lines go to a quarantine folder."""
+    run = work_dir(spark, "archive_scan")
+    return archive.scan_archive(read_archive_lines(spark, tables_dir), f"{run}/quarantine")
+
+
+def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = work_dir(spark, "archive_rejects")
+    return archive.quarantine_rejects(read_archive_lines(spark, tables_dir), f"{run}/quarantine")
+
+
+def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the landed archive lines into the year-partitioned store and return its contents."""
+    run = work_dir(spark, "archive_ingest")
+    query = store.start_archive_ingest(spark, tables_dir, f"{run}/store", f"{run}/checkpoint",
+                                       glob="archive_lines.parquet")
+    query.awaitTermination()
+    return store.read_ingested(spark, f"{run}/store")
+
+
+def year_partition_replace(spark: SparkSession, tables_dir: str, incoming_prefix: str = "2023/") -> DataFrame:
+    """Load the readings into the year store, then replace the years of one batch of scanned files."""
+    run = work_dir(spark, "year_partition_replace")
+    path = f"{run}/store"
+    store.write_year_partitions(cleaning.core_columns(_obs(spark, tables_dir)), path)
+    incoming = (archive.scan_archive(read_archive_lines(spark, tables_dir))
+                .where(F.col("path").startswith(incoming_prefix))
+                .drop("path", "line_no"))
+    store.write_year_partitions(incoming, path)
+    return store.read_year_store(spark, path)
