@@ -20,12 +20,17 @@ from stationflow.plans import publish, reports, rollups, sketches
 from stationflow.session import work_dir
 from stationflow.sources import archive, store
 from stationflow.sources.results import ParquetResults
+from stationflow.schemas import HOURLY_TOPIC, TOPIC_RECORD_SCHEMA
 from stationflow.sources.tables import (
     read_archive_lines,
+    read_feed_messages,
+    read_hourly_messages,
     read_hourly_store,
     read_observations,
-    table_path,
+    table_stream,
 )
+from stationflow.streaming import hourly, lateness, messages, upsert
+from stationflow.streaming.topics import ParquetTopic
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,3 +294,81 @@ def year_partition_replace(spark: SparkSession, tables_dir: str, incoming_prefix
                 .drop("path", "line_no"))
     store.write_year_partitions(incoming, path)
     return store.read_year_store(spark, path)
+
+
+# Speed layer ---------------------------------------------------------------------
+
+class _LandedTopic:
+    """A landed topic table read as a stream of its files."""
+
+    def __init__(self, tables_dir: str, name: str):
+        self.tables_dir = tables_dir
+        self.name = name
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return table_stream(spark, self.tables_dir, self.name, TOPIC_RECORD_SCHEMA)
+
+
+def decode_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.decode_readings(read_feed_messages(spark, tables_dir))
+
+
+def clean_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    readings = messages.clean_readings(messages.decode_readings(read_feed_messages(spark, tables_dir)))
+    return readings.drop("tmp_tenths")
+
+
+def decode_hourly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.decode_hourly(read_hourly_messages(spark, tables_dir))
+
+
+def late_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lateness.late_readings(read_feed_messages(spark, tables_dir))
+
+
+def _run_hourly_stream(spark: SparkSession, tables_dir: str, output_mode: str, name: str) -> DataFrame:
+    run = work_dir(spark, name)
+    sink = ParquetTopic(f"{run}/{HOURLY_TOPIC}", HOURLY_TOPIC)
+    query = hourly.start_hourly_stream(spark, _LandedTopic(tables_dir, "feed_messages"), sink,
+                                       f"{run}/checkpoint", output_mode=output_mode, available_now=True)
+    query.awaitTermination()
+    return hourly.last_emissions(sink.read(spark))
+
+
+def hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the hourly stream over the whole raw topic; each window's last emission."""
+    return _run_hourly_stream(spark, tables_dir, "complete", "hourly_stream")
+
+
+def hourly_stream_update_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly stream in update mode (windows closed by the watermark drop late readings)."""
+    return _run_hourly_stream(spark, tables_dir, "update", "hourly_stream_update_mode")
+
+
+def _served(table: DataFrame) -> DataFrame:
+    return table.select("reported_hour", "mean_tmp", "min_tmp", "max_tmp")
+
+
+def hourly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the aggregate topic into a copy of the stored hourly table; the table afterwards."""
+    run = work_dir(spark, "hourly_upsert")
+    table = f"{run}/real_time_tmp_by_hour"
+    upsert.create_table(spark, table, read_hourly_store(spark, tables_dir))
+    query = upsert.start_hourly_upsert(spark, _LandedTopic(tables_dir, "hourly_messages"), table,
+                                       f"{run}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return _served(upsert.hourly_table(spark, table))
+
+
+def speed_layer_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw topic to hourly stream to aggregate topic to merge into the stored table."""
+    run = work_dir(spark, "speed_layer_end_to_end")
+    agg_topic = ParquetTopic(f"{run}/{HOURLY_TOPIC}", HOURLY_TOPIC)
+    table = f"{run}/real_time_tmp_by_hour"
+    upsert.create_table(spark, table, read_hourly_store(spark, tables_dir))
+    stream = hourly.start_hourly_stream(spark, _LandedTopic(tables_dir, "feed_messages"), agg_topic,
+                                        f"{run}/checkpoint_stats", available_now=True)
+    stream.awaitTermination()
+    merge = upsert.start_hourly_upsert(spark, agg_topic, table, f"{run}/checkpoint_merge", available_now=True)
+    merge.awaitTermination()
+    return _served(upsert.hourly_table(spark, table))

@@ -15,6 +15,7 @@ from stationflow.schemas import (
     TOPIC_RECORD_SCHEMA,
 )
 from stationflow.session import use_utc
+from stationflow.sources.fs import is_directory
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -52,3 +53,13 @@ def read_hourly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_hourly_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored hourly statistics table."""
     return read_table(spark, tables_dir, "hourly_store", HOURLY_TABLE_SCHEMA)
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema):
+    """A table read as a stream of its files: a folder as is, a single file through a name filter."""
+    use_utc(spark)
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
