@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import audit, cleaning, lookups
-from stationflow.plans import publish, reports, rollups, sketches
+from stationflow.plans import forecast, publish, reports, rollups, sketches
 from stationflow.session import work_dir
 from stationflow.sources import archive, store
 from stationflow.sources.results import ParquetResults
-from stationflow.schemas import HOURLY_TOPIC, TOPIC_RECORD_SCHEMA
+from stationflow.operators.sequence import with_sequence_number
+from stationflow.schemas import FEED_COLUMNS, HOURLY_TOPIC, RAW_TOPIC, TOPIC_RECORD_SCHEMA
+from stationflow.sources.feed_files import scan_feed, write_feed
 from stationflow.sources.tables import (
     read_archive_lines,
     read_feed_messages,
@@ -189,6 +191,12 @@ def approx_median_tmp_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     return sketches.approx_median_tmp_by_month(_obs(spark, tables_dir))
 
 
+def next_day_mean_forecast(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2024, 12, 1),
+                           end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Each station's forecast daily mean for every day of the period with data on it and the day before."""
+    return forecast.next_day_mean_forecast(_obs(spark, tables_dir), start, end)
+
+
 # Reports -------------------------------------------------------------------------
 
 def report_station_map(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
@@ -372,3 +380,32 @@ def speed_layer_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     merge = upsert.start_hourly_upsert(spark, agg_topic, table, f"{run}/checkpoint_merge", available_now=True)
     merge.awaitTermination()
     return _served(upsert.hourly_table(spark, table))
+
+
+# Feed extracts and replay -----------------------------------------------------------
+
+def _extract(spark: SparkSession, tables_dir: str, station_prefix: str, as_of: dt.date, path: str) -> DataFrame:
+    obs = _obs(spark, tables_dir)
+    stations = obs.select("STATION").where(F.col("STATION").startswith(station_prefix))
+    write_feed(lookups.day_slice(obs, stations, as_of), path)
+    return scan_feed(spark, path)
+
+
+def feed_extract_day(spark: SparkSession, tables_dir: str, station_prefix: str = "000",
+                     as_of: dt.date = dt.date(2024, 3, 4)) -> DataFrame:
+    """The day's seven-column extract for the stations whose id starts with ``station_prefix``, read back from CSV."""
+    run = work_dir(spark, "feed_extract_day")
+    return _extract(spark, tables_dir, station_prefix, as_of, f"{run}/feed.csv")
+
+
+def feed_replay_messages(spark: SparkSession, tables_dir: str, station_prefix: str = "000",
+                         as_of: dt.date = dt.date(2024, 3, 4)) -> DataFrame:
+    """The day's extract as raw-topic messages in event-time order, published to a raw topic folder."""
+    run = work_dir(spark, "feed_replay_messages")
+    extract = _extract(spark, tables_dir, station_prefix, as_of, f"{run}/feed.csv")
+    ordered = with_sequence_number(extract, [F.col(c).asc_nulls_last() for c in FEED_COLUMNS])
+    replay = ordered.select("seq", messages.reading_json().alias("value"))
+    topic = ParquetTopic(f"{run}/{RAW_TOPIC}", RAW_TOPIC)
+    topic.write_batch(replay.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary"), "seq"),
+                      0, order=["seq"])
+    return replay

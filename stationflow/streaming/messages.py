@@ -69,10 +69,14 @@ def clean_readings(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "of
             .select(*keep, "STATION", "DATE", (t / 10).alias("temperature"), t.alias("tmp_tenths")))
 
 
+def reading_json() -> Column:
+    """A reading's compact JSON text: feed fields in order, NULL fields omitted, SOURCE a number."""
+    return F.to_json(F.struct(*FEED_COLUMNS), {"timestampFormat": FEED_TIME_FORMAT})
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
-    """One compact JSON ``value`` per reading, fields in feed order, NULL fields omitted."""
-    value = F.to_json(F.struct(*FEED_COLUMNS), {"timestampFormat": FEED_TIME_FORMAT})
-    return readings.select(F.lit(None).cast("binary").alias("key"), value.alias("value"))
+    """One unkeyed raw-topic record (``key``, ``value``) per reading."""
+    return readings.select(F.lit(None).cast("binary").alias("key"), reading_json().cast("binary").alias("value"))
 
 
 def encode_hourly(windows: DataFrame) -> DataFrame:

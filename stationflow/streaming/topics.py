@@ -78,7 +78,11 @@ class ParquetTopic:
         return spark.read.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def write_batch(self, records: DataFrame, batch_id: int, order: list[str] | None = None) -> None:
-        """Append one batch of (key, value) records; a replayed batch id replaces its own folder."""
+        """Append one batch of (key, value) records; a replayed batch id replaces its own folder.
+
+        ``order`` names columns of ``records`` that set the offset order
+        inside each topic partition.
+        """
         spread = records.repartition(self.partitions, "key") if self.partitions > 1 else records.coalesce(1)
         if order:
             spread = spread.sortWithinPartitions(*order)
