@@ -16,6 +16,8 @@ hot station adds no skew to any shuffle.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +112,13 @@ def tables_from_partials(p: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def publish_rollups(obs: DataFrame, store, partials_path: str) -> DataFrame:
+# Tables are small next to the partials; publishing several at once keeps
+# the cluster busy while each small job finishes.
+CONCURRENT_WRITES = 4
+
+
+def publish_rollups(obs: DataFrame, store, partials_path: str,
+                    concurrency: int = CONCURRENT_WRITES) -> DataFrame:
     """Compute the daily partials once, publish every table, and return (table_name, row_count).
 
     ``store`` is a result store with ``write(name, df)`` and ``read(name)``
@@ -121,8 +129,11 @@ def publish_rollups(obs: DataFrame, store, partials_path: str) -> DataFrame:
     daily_partials(obs).write.mode("overwrite").parquet(partials_path)
     partials = spark.read.parquet(partials_path)
     tables = tables_from_partials(partials)
-    counts = []
-    for name in PUBLISHED_TABLES:
+
+    def publish_one(name: str) -> tuple[str, int]:
         store.write(name, tables[name])
-        counts.append((name, store.read(name).count()))
+        return name, store.read(name).count()
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        counts = list(pool.map(publish_one, PUBLISHED_TABLES))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -13,9 +13,9 @@ fields, and its second field is a valid ``YYYY-MM-DDTHH:MM:SS`` time (UTC).
 Line 1 is the header.  Every other line is either a reading, blank, or a
 reject, so no line is silently lost.
 
-Parsing runs entirely in Spark expressions: a quote-aware ``split`` and a
-``transform`` over the fields, so it stays in the JVM and spreads over all
-tasks; a file with many lines is just many rows.
+Parsing runs entirely in Spark expressions (a linear field count and
+Spark's own CSV parser on each line), so it stays in the JVM and spreads
+over all tasks; a file with many lines is just many rows.
 """
 
 from __future__ import annotations
@@ -25,55 +25,67 @@ from pyspark.sql import functions as F
 
 from stationflow.schemas import CORE_COLUMNS
 
-# A comma outside quotes: followed by an even number of quotes up to the end.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A quoted field: an opening quote, any characters or doubled quotes, a closing quote.
+_QUOTED_FIELD = r'"(?:[^"]|"")*+"'
 _STRICT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 HEADER_LINE_NO = 1
 
+# CSV reading rules of an archive line: double quotes, doubled inside a quoted
+# field; an empty field, quoted or not, is NULL; blanks are kept.
+_CSV_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_CORE_TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in CORE_COLUMNS)
+
 
 def _text(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def _unquote(field: Column) -> Column:
-    """Remove enclosing quotes and undouble inner ones; an empty field is NULL."""
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.when(quoted, F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-                   ).otherwise(field)
-    return F.when(inner != "", inner)
-
-
 def _valid_time(text: Column) -> Column:
     return text.rlike(_STRICT_TIME) & F.try_to_timestamp(text, F.lit(_TIME_FORMAT)).isNotNull()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_fields`` (unquoted fields, or NULL when quotes do not balance) and ``_kind``.
+    """Add ``_fields`` (the first 16 fields as text) and ``_kind``.
 
-    ``_kind`` is ``header``, ``blank``, ``reading`` or ``reject``.
+    ``_kind`` is ``header``, ``blank``, ``reading`` or ``reject``.  Fields are
+    counted by removing the quoted segments and counting the commas left,
+    and bound with Spark's CSV parser; both are linear in the line length.
     """
     text = _text(F.col("line"))
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     balanced = (quotes % 2) == 0
-    fields = F.when(balanced, F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), _unquote))
-    with_fields = lines.withColumn("_fields", fields)
-    second = F.get(F.col("_fields"), 1)
-    well_formed = (F.col("_fields").isNotNull()
-                   & (F.size("_fields") >= len(CORE_COLUMNS))
-                   & F.coalesce(_valid_time(second), F.lit(False)))
+    unquoted = F.regexp_replace(text, _QUOTED_FIELD, "")
+    n_fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+    staged = lines.select(
+        "*",
+        balanced.alias("_balanced"),
+        n_fields.alias("_n_fields"),
+        F.from_csv(text, _CORE_TEXT_SCHEMA, _CSV_OPTIONS).alias("_fields"),
+        (text == "").alias("_blank"),
+    )
+    well_formed = (F.col("_balanced") & (F.col("_n_fields") >= len(CORE_COLUMNS))
+                   & F.coalesce(_valid_time(F.col("_fields.DATE")), F.lit(False)))
     kind = (F.when(F.col("line_no") == HEADER_LINE_NO, "header")
-            .when(text == "", "blank")
+            .when(F.col("_blank"), "blank")
             .when(well_formed, "reading")
             .otherwise("reject"))
-    return with_fields.withColumn("_kind", kind)
+    return staged.withColumn("_kind", kind).drop("_balanced", "_n_fields", "_blank")
 
 
 def _bind_core(fields: Column) -> list[Column]:
     out = []
-    for i, name in enumerate(CORE_COLUMNS):
-        raw = F.get(fields, i)
+    for name in CORE_COLUMNS:
+        raw = fields[name]
         if name == "DATE":
             value = F.try_to_timestamp(raw, F.lit(_TIME_FORMAT))
         elif name == "SOURCE":
