@@ -21,7 +21,7 @@ from stationflow.session import work_dir
 from stationflow.sources import archive, store
 from stationflow.sources.results import ParquetResults
 from stationflow.operators.sequence import with_sequence_number
-from stationflow.schemas import FEED_COLUMNS, HOURLY_TOPIC, RAW_TOPIC, TOPIC_RECORD_SCHEMA
+from stationflow.schemas import HOURLY_TOPIC, RAW_TOPIC, TOPIC_RECORD_SCHEMA
 from stationflow.sources.feed_files import scan_feed, write_feed
 from stationflow.sources.tables import (
     read_archive_lines,
@@ -384,6 +384,10 @@ def speed_layer_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Feed extracts and replay -----------------------------------------------------------
 
+# The replay publishes readings in event-time order; ties by the other fields.
+REPLAY_ORDER = ["DATE", "STATION", "SOURCE", "REPORT_TYPE", "CALL_SIGN", "QUALITY_CONTROL", "TMP"]
+
+
 def _extract(spark: SparkSession, tables_dir: str, station_prefix: str, as_of: dt.date, path: str) -> DataFrame:
     obs = _obs(spark, tables_dir)
     stations = obs.select("STATION").where(F.col("STATION").startswith(station_prefix))
@@ -403,7 +407,7 @@ def feed_replay_messages(spark: SparkSession, tables_dir: str, station_prefix: s
     """The day's extract as raw-topic messages in event-time order, published to a raw topic folder."""
     run = work_dir(spark, "feed_replay_messages")
     extract = _extract(spark, tables_dir, station_prefix, as_of, f"{run}/feed.csv")
-    ordered = with_sequence_number(extract, [F.col(c).asc_nulls_last() for c in FEED_COLUMNS])
+    ordered = with_sequence_number(extract, [F.col(c).asc_nulls_last() for c in REPLAY_ORDER])
     replay = ordered.select("seq", messages.reading_json().alias("value"))
     topic = ParquetTopic(f"{run}/{RAW_TOPIC}", RAW_TOPIC)
     topic.write_batch(replay.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary"), "seq"),

@@ -105,7 +105,9 @@ def start_archive_ingest(spark: SparkSession, landing_path: str, store_path: str
     and the store's path registry which archive paths were taken, so a stop
     and restart at any point resumes without loss or repeats.
     """
-    reader = spark.readStream.schema(ARCHIVE_LINE_SCHEMA).option("maxFileAge", "3650d")
+    reader = (spark.readStream.schema(ARCHIVE_LINE_SCHEMA)
+              .option("maxFileAge", "3650d")
+              .option("recursiveFileLookup", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -166,3 +166,80 @@ def upsert(store: list[dict], versions: list[dict]) -> dict[dt.datetime, tuple[f
     for hour, v in best.items():
         table[hour] = (f32(v["mean_tmp"]), f32(v["min_tmp"]), f32(v["max_tmp"]))
     return table
+
+
+# --- archive lines -----------------------------------------------------------------
+
+CORE = ["STATION", "DATE", "SOURCE", "LATITUDE", "LONGITUDE", "ELEVATION", "NAME", "REPORT_TYPE", "CALL_SIGN",
+        "QUALITY_CONTROL", "WND", "CIG", "VIS", "TMP", "DEW", "SLP"]
+_STRICT = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", re.ASCII)
+
+
+def split_outside_quotes(text: str) -> list[str]:
+    fields, cur, inside = [], [], False
+    for ch in text:
+        if ch == '"':
+            inside = not inside
+        if ch == "," and not inside:
+            fields.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    fields.append("".join(cur))
+    return fields
+
+
+def unquote(field: str) -> str | None:
+    if len(field) >= 2 and field[0] == '"' and field[-1] == '"':
+        field = field[1:-1].replace('""', '"')
+    return field or None
+
+
+def _strict_time(v):
+    if v is None or not _STRICT.match(v):
+        return None
+    try:
+        return dt.datetime.strptime(v, "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
+
+
+def _float(v):
+    if v is None:
+        return None
+    try:
+        return float(v)
+    except ValueError:
+        return None
+
+
+def classify(line_no: int, line: str):
+    text = line[:-1] if line.endswith("\r") else line
+    if line_no == 1:
+        return "header", None
+    if text == "":
+        return "blank", None
+    if text.count('"') % 2:
+        return "reject", None
+    fields = [unquote(f) for f in split_outside_quotes(text)]
+    if len(fields) < 16 or _strict_time(fields[1]) is None:
+        return "reject", None
+    return "reading", fields[:16]
+
+
+def typed(fields: list) -> dict:
+    out = dict(zip(CORE, fields))
+    out["DATE"] = _strict_time(out["DATE"])
+    out["SOURCE"] = _source(out["SOURCE"])
+    out["LATITUDE"] = _float(out["LATITUDE"])
+    out["LONGITUDE"] = _float(out["LONGITUDE"])
+    return out
+
+
+def chosen_versions(lines: list[dict], latest: bool) -> list[dict]:
+    pick: dict[str, dt.datetime] = {}
+    for r in lines:
+        cur = pick.get(r["path"])
+        if cur is None or (r["landed_at"] > cur if latest else r["landed_at"] < cur):
+            pick[r["path"]] = r["landed_at"]
+    return [r for r in lines if r["landed_at"] == pick[r["path"]]]
