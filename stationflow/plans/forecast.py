@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.plans.rollups import TENTHS, temperature_readings
+from stationflow.plans.rollups import TENTHS, mean_of, rollup, with_temperature_tenths
 
 CLIMATE_HALF_WINDOW_DAYS = 15
 _YEAR_DAYS = 366
@@ -35,10 +35,9 @@ _YEAR_DAYS = 366
 
 def daily_station_means(obs: DataFrame) -> DataFrame:
     """Each station's mean temperature per UTC day (exact tenths, divided once)."""
-    return (temperature_readings(obs)
-            .where(F.col("DATE").isNotNull())
-            .groupBy("STATION", F.to_date("DATE").alias("date"))
-            .agg((F.sum(TENTHS) / (F.count(TENTHS) * 10)).alias("mean_tmp")))
+    keys = [("STATION", F.col("STATION")), ("date", F.to_date("DATE"))]
+    daily = rollup(with_temperature_tenths(obs), keys, {"mean_tmp": mean_of(TENTHS)}, F.col(TENTHS))
+    return daily.where(F.col("date").isNotNull())
 
 
 def _doy(c: str) -> F.Column:

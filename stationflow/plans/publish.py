@@ -42,21 +42,26 @@ PUBLISHED_TABLES = [
 
 
 def daily_partials(obs: DataFrame) -> DataFrame:
-    """Per (STATION, NAME, day): the mergeable sums, counts and extremes of every rollup."""
+    """Per (STATION, NAME, day): the mergeable sums, counts and extremes of every rollup.
+
+    Rows are not filtered before the aggregation (a pushed-down filter would
+    decode every measure twice); the measures ignore unusable readings and
+    groups without a usable temperature are dropped afterwards.
+    """
     t = packed_tenths("TMP")
-    d = packed_tenths("DEW")
     rows = obs.select(
         "STATION", "NAME", "DATE", "LATITUDE", "LONGITUDE",
         F.to_date("DATE").alias("day"),
         t.alias("t"),
         is_present("ELEVATION").alias("has_elev"),
         decimal_value("ELEVATION").alias("elev"),
-        d.alias("d"),
-    ).where(F.col("t").isNotNull())
-    known = F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
-    with_elev = F.col("has_elev")
-    with_dew = F.col("d").isNotNull()
-    return rows.groupBy("STATION", "NAME", "day").agg(
+        packed_tenths("DEW").alias("d"),
+    )
+    usable = F.col("t").isNotNull()
+    known = usable & F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
+    with_elev = usable & F.col("has_elev")
+    with_dew = usable & F.col("d").isNotNull()
+    partials = rows.groupBy("STATION", "NAME", "day").agg(
         F.count("t").alias("n"),
         F.sum("t").alias("s"),
         F.min("t").alias("lo"),
@@ -65,11 +70,12 @@ def daily_partials(obs: DataFrame) -> DataFrame:
         F.sum(F.when(with_elev, F.col("t"))).alias("s_e"),
         F.count(F.when(with_elev, F.col("elev"))).alias("n_el"),
         F.sum(F.when(with_elev, F.col("elev"))).alias("s_el"),
-        F.count(F.when(with_dew, F.col("d"))).alias("n_d"),
+        F.count_if(with_dew).alias("n_d"),
         F.sum(F.when(with_dew, F.col("d"))).alias("s_d"),
         F.sum(F.when(with_dew, F.col("t"))).alias("s_td"),
         F.max(F.when(known, F.struct("DATE", "LATITUDE", "LONGITUDE"))).alias("pos"),
     )
+    return partials.where(F.col("n") > 0)
 
 
 def _mean(s: str, n: str) -> Column:

@@ -54,6 +54,7 @@ def grain_keys(grain: str, ts: str = "DATE") -> list[tuple[str, Column]]:
 
 TENTHS = "_tmp_tenths"
 DEW_TENTHS = "_dew_tenths"
+_PRESENT = "_present"
 
 
 def mean_of(tenths: str) -> Column:
@@ -69,23 +70,37 @@ def max_of(tenths: str) -> Column:
     return F.max(tenths) / 10
 
 
+def with_temperature_tenths(obs: DataFrame) -> DataFrame:
+    """Every reading with the integer tenths of its temperature, NULL where TMP is not usable."""
+    return obs.withColumn(TENTHS, packed_tenths("TMP"))
+
+
 def temperature_readings(obs: DataFrame) -> DataFrame:
     """Readings with a usable temperature, carrying its integer tenths."""
-    t = packed_tenths("TMP")
-    return obs.where(t.isNotNull()).withColumn(TENTHS, t)
+    return with_temperature_tenths(obs).where(F.col(TENTHS).isNotNull())
 
 
-def dew_readings(obs: DataFrame) -> DataFrame:
-    """Readings with a usable temperature and a usable dew point."""
-    d = packed_tenths("DEW")
-    return temperature_readings(obs).where(d.isNotNull()).withColumn(DEW_TENTHS, d)
+def _only_where(condition: Column, tenths: str = TENTHS) -> Column:
+    return F.when(condition, F.col(tenths))
 
 
 def rollup(readings: DataFrame, keys: Sequence[tuple[str, Column]],
-           measures: dict[str, Column]) -> DataFrame:
-    """Group readings by named key expressions and compute named measures."""
+           measures: dict[str, Column], present: Column | None = None) -> DataFrame:
+    """Group readings by named key expressions and compute named measures.
+
+    With ``present`` (a column that is non-NULL exactly on the rows that
+    belong to the rollup), rows are not filtered before the aggregation:
+    measures ignore NULL tenths and groups without a present row are
+    dropped afterwards.  The decoding expression is then evaluated once per
+    reading instead of once in a pushed-down filter and again in the
+    projection.
+    """
     grouped = readings.groupBy(*[expr.alias(name) for name, expr in keys])
-    return grouped.agg(*[expr.alias(name) for name, expr in measures.items()])
+    aggs = [expr.alias(name) for name, expr in measures.items()]
+    if present is None:
+        return grouped.agg(*aggs)
+    out = grouped.agg(*aggs, F.count(present).alias(_PRESENT))
+    return out.where(F.col(_PRESENT) > 0).drop(_PRESENT)
 
 
 def ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,8 +108,10 @@ def ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
-def _period_rollup(readings: DataFrame, grain: str, measures: dict[str, Column]) -> DataFrame:
-    return ordered(rollup(readings, grain_keys(grain), measures), list(GRAINS[grain]))
+def _period_rollup(readings: DataFrame, grain: str, measures: dict[str, Column],
+                   present: str = TENTHS) -> DataFrame:
+    out = rollup(readings, grain_keys(grain), measures, F.col(present))
+    return ordered(out, list(GRAINS[grain]))
 
 
 def _mean_tmp() -> dict[str, Column]:
@@ -105,42 +122,54 @@ def _min_max_tmp() -> dict[str, Column]:
     return {"min_tmp": min_of(TENTHS), "max_tmp": max_of(TENTHS)}
 
 
+def _tmp(obs: DataFrame) -> DataFrame:
+    return with_temperature_tenths(obs)
+
+
+def _dew(obs: DataFrame) -> DataFrame:
+    """Readings where both temperature and dew point are usable carry both tenths; others carry NULLs."""
+    with_t = with_temperature_tenths(obs)
+    d = F.when(F.col(TENTHS).isNotNull(), packed_tenths("DEW"))
+    both = with_t.withColumn(DEW_TENTHS, d)
+    return both.withColumn(TENTHS, F.when(F.col(DEW_TENTHS).isNotNull(), F.col(TENTHS)))
+
+
 def mean_tmp_by_year(obs: DataFrame) -> DataFrame:
-    return _period_rollup(temperature_readings(obs), "year", _mean_tmp())
+    return _period_rollup(_tmp(obs), "year", _mean_tmp())
 
 
 def mean_tmp_by_month(obs: DataFrame) -> DataFrame:
-    return _period_rollup(temperature_readings(obs), "month", _mean_tmp())
+    return _period_rollup(_tmp(obs), "month", _mean_tmp())
 
 
 def mean_tmp_by_day(obs: DataFrame) -> DataFrame:
-    return _period_rollup(temperature_readings(obs), "day", _mean_tmp())
+    return _period_rollup(_tmp(obs), "day", _mean_tmp())
 
 
 def mean_tmp_by_season(obs: DataFrame) -> DataFrame:
-    return _period_rollup(temperature_readings(obs), "season", _mean_tmp())
+    return _period_rollup(_tmp(obs), "season", _mean_tmp())
 
 
 def min_max_tmp_by_year(obs: DataFrame) -> DataFrame:
-    return _period_rollup(temperature_readings(obs), "year", _min_max_tmp())
+    return _period_rollup(_tmp(obs), "year", _min_max_tmp())
 
 
 def min_max_tmp_by_month(obs: DataFrame) -> DataFrame:
-    return _period_rollup(temperature_readings(obs), "month", _min_max_tmp())
+    return _period_rollup(_tmp(obs), "month", _min_max_tmp())
 
 
 def min_max_tmp_by_day(obs: DataFrame) -> DataFrame:
-    return _period_rollup(temperature_readings(obs), "day", _min_max_tmp())
+    return _period_rollup(_tmp(obs), "day", _min_max_tmp())
 
 
 def min_max_tmp_by_season(obs: DataFrame) -> DataFrame:
-    return _period_rollup(temperature_readings(obs), "season", _min_max_tmp())
+    return _period_rollup(_tmp(obs), "season", _min_max_tmp())
 
 
 def min_max_tmp_by_city_month(obs: DataFrame) -> DataFrame:
     """Extremes per (station name as ``ville``, station, year, month); NULL names kept."""
     keys = [("ville", F.col("NAME")), ("STATION", F.col("STATION"))] + grain_keys("month")
-    out = rollup(temperature_readings(obs), keys, _min_max_tmp())
+    out = rollup(_tmp(obs), keys, _min_max_tmp(), F.col(TENTHS))
     return ordered(out, ["ville", "STATION", "year", "month"])
 
 
@@ -151,52 +180,59 @@ def mean_tmp_elevation_by_station_year(obs: DataFrame) -> DataFrame:
     for ``mean_tmp``; ``mean_elevation`` is NULL when no elevation of the
     group reads.
     """
-    readings = temperature_readings(obs).where(is_present("ELEVATION"))
+    readings = _tmp(obs).withColumn(TENTHS, _only_where(is_present("ELEVATION")))
     keys = grain_keys("year") + [("STATION", F.col("STATION"))]
     out = rollup(readings, keys, {
         "mean_tmp": mean_of(TENTHS),
-        "mean_elevation": F.avg(decimal_value("ELEVATION")),
-    })
+        "mean_elevation": F.avg(F.when(F.col(TENTHS).isNotNull(), decimal_value("ELEVATION"))),
+    }, F.col(TENTHS))
     return ordered(out, ["year", "STATION"])
 
 
 def mean_dew_by_year(obs: DataFrame) -> DataFrame:
-    return _period_rollup(dew_readings(obs), "year", {"mean_dew": mean_of(DEW_TENTHS)})
+    return _period_rollup(_dew(obs), "year", {"mean_dew": mean_of(DEW_TENTHS)}, DEW_TENTHS)
 
 
 def mean_dew_by_month(obs: DataFrame) -> DataFrame:
-    return _period_rollup(dew_readings(obs), "month", {"mean_dew": mean_of(DEW_TENTHS)})
+    return _period_rollup(_dew(obs), "month", {"mean_dew": mean_of(DEW_TENTHS)}, DEW_TENTHS)
 
 
 def mean_dew_by_day(obs: DataFrame) -> DataFrame:
-    return _period_rollup(dew_readings(obs), "day", {"mean_dew": mean_of(DEW_TENTHS)})
+    return _period_rollup(_dew(obs), "day", {"mean_dew": mean_of(DEW_TENTHS)}, DEW_TENTHS)
 
 
 def mean_dew_by_season(obs: DataFrame) -> DataFrame:
-    return _period_rollup(dew_readings(obs), "season", {"mean_dew": mean_of(DEW_TENTHS)})
+    return _period_rollup(_dew(obs), "season", {"mean_dew": mean_of(DEW_TENTHS)}, DEW_TENTHS)
 
 
 def mean_tmp_dew_by_month(obs: DataFrame) -> DataFrame:
     """Mean temperature and dew point over the same readings (both measures usable)."""
-    return _period_rollup(dew_readings(obs), "month", {
+    return _period_rollup(_dew(obs), "month", {
         "mean_tmp": mean_of(TENTHS),
         "mean_dew": mean_of(DEW_TENTHS),
-    })
+    }, DEW_TENTHS)
 
 
-def latest_position() -> Column:
-    """Position of the latest reading with a known position; DATE ties go to the greater latitude, then longitude."""
+def latest_position(condition: Column | None = None) -> Column:
+    """Position of the latest reading with a known position; DATE ties go to the greater latitude, then longitude.
+
+    The maximum of a struct compares field by field, which is exactly that
+    order; Spark aggregates it sort-based, as struct buffers have no
+    fixed-width form.
+    """
     known = F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
+    if condition is not None:
+        known = known & condition
     return F.max(F.when(known, F.struct("DATE", "LATITUDE", "LONGITUDE")))
 
 
 def station_year_location(obs: DataFrame) -> DataFrame:
     """Mean temperature and latest position of every station in every year, for the station map."""
     keys = [("station_id", F.col("STATION"))] + grain_keys("year")
-    out = rollup(temperature_readings(obs), keys, {
+    out = rollup(_tmp(obs), keys, {
         "mean_tmp": mean_of(TENTHS),
-        "_pos": latest_position(),
-    })
+        "_pos": latest_position(F.col(TENTHS).isNotNull()),
+    }, F.col(TENTHS))
     return out.select(
         "station_id", "year", "mean_tmp",
         F.col("_pos.LATITUDE").alias("latitude"),
@@ -206,7 +242,7 @@ def station_year_location(obs: DataFrame) -> DataFrame:
 
 def tmp_rollup_known_elevation(obs: DataFrame, grain: str = "year") -> DataFrame:
     """Mean, lowest and highest temperature over readings that also have a present elevation."""
-    readings = temperature_readings(obs).where(is_present("ELEVATION"))
+    readings = _tmp(obs).withColumn(TENTHS, _only_where(is_present("ELEVATION")))
     return _period_rollup(readings, grain, {
         "mean_tmp": mean_of(TENTHS),
         "min_tmp": min_of(TENTHS),

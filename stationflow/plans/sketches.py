@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.plans.rollups import TENTHS, grain_keys, ordered, rollup, temperature_readings
+from stationflow.plans.rollups import TENTHS, grain_keys, ordered, rollup, with_temperature_tenths
 
 # Relative standard deviation of the distinct-count sketch: a 1% standard
 # error keeps estimates well inside a 5% bound.
@@ -25,17 +25,18 @@ MEDIAN_ACCURACY = 10_000
 
 def approx_station_count_by_year(obs: DataFrame, rsd: float = STATION_COUNT_RSD) -> DataFrame:
     """Estimated number of distinct stations with a usable temperature per non-NULL year."""
-    readings = temperature_readings(obs)
+    readings = with_temperature_tenths(obs)
+    usable = F.col(TENTHS).isNotNull()
     out = rollup(readings, grain_keys("year"),
-                 {"stations": F.approx_count_distinct("STATION", rsd)})
+                 {"stations": F.approx_count_distinct(F.when(usable, F.col("STATION")), rsd)}, F.col(TENTHS))
     return ordered(out.where(F.col("year").isNotNull()), ["year"])
 
 
 def approx_median_tmp_by_month(obs: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Approximate median temperature per (year, month) with non-NULL keys."""
-    readings = temperature_readings(obs)
+    readings = with_temperature_tenths(obs)
     out = rollup(readings, grain_keys("month"),
-                 {"_median_tenths": F.percentile_approx(TENTHS, 0.5, accuracy)})
+                 {"_median_tenths": F.percentile_approx(TENTHS, 0.5, accuracy)}, F.col(TENTHS))
     out = out.where(F.col("year").isNotNull() & F.col("month").isNotNull())
     return ordered(out.select("year", "month", (F.col("_median_tenths") / 10).alias("median_tmp")),
                    ["year", "month"])

@@ -252,8 +252,9 @@ def report_tmp_dew(spark: SparkSession, tables_dir: str, year: int | None = 2022
 
 def report_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Years and place names come from one aggregation of the readings, shared by both facets."""
-    pairs = (rollups.temperature_readings(_obs(spark, tables_dir))
-             .select(F.year("DATE").alias("year"), F.col("NAME").alias("ville")).distinct())
+    keys = [("year", F.year("DATE")), ("ville", F.col("NAME"))]
+    pairs = rollups.rollup(rollups.with_temperature_tenths(_obs(spark, tables_dir)), keys, {},
+                           F.col(rollups.TENTHS))
     return reports.report_facets(pairs.select("year"), pairs.select("ville"),
                                  read_hourly_store(spark, tables_dir))
 

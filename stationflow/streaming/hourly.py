@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.streaming.messages import clean_readings, decode_hourly, decode_readings, encode_hourly
+from stationflow.functions.measures import packed_tenths
+from stationflow.streaming.messages import decode_hourly, decode_readings, encode_hourly
 
 WINDOW = "60 minutes"
 LATENESS = "30 minutes"
@@ -34,18 +35,29 @@ def with_lateness(readings: DataFrame, delay: str = LATENESS) -> DataFrame:
 def hourly_stats(readings: DataFrame, width: str = WINDOW) -> DataFrame:
     """Tumbling ``[start, end)`` windows on DATE with mean, max and min temperature.
 
-    Expects ``tmp_tenths``; readings without an instant belong to no window.
+    Expects ``tmp_tenths``, NULL for readings without a usable temperature:
+    those count in no measure, and a window without any usable reading is
+    dropped after the aggregation.  Readings without an instant belong to no
+    window.
     """
-    return (readings.where(F.col("DATE").isNotNull())
-            .groupBy(F.window("DATE", width).alias("datetime"))
-            .agg((F.sum("tmp_tenths") / (F.count("tmp_tenths") * 10)).alias("mean_tmp"),
-                 (F.max("tmp_tenths") / 10).alias("max_tmp"),
-                 (F.min("tmp_tenths") / 10).alias("min_tmp")))
+    stats = (readings.groupBy(F.window("DATE", width).alias("datetime"))
+             .agg((F.sum("tmp_tenths") / (F.count("tmp_tenths") * 10)).alias("mean_tmp"),
+                  (F.max("tmp_tenths") / 10).alias("max_tmp"),
+                  (F.min("tmp_tenths") / 10).alias("min_tmp"),
+                  F.count("tmp_tenths").alias("_readings")))
+    return (stats.where(F.col("datetime").isNotNull() & (F.col("_readings") > 0))
+            .drop("_readings"))
 
 
 def hourly_stats_of_records(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Raw-topic records to hourly windows (decode, clean, watermark, aggregate)."""
-    readings = clean_readings(decode_readings(records))
+    """Raw-topic records to hourly windows (decode, watermark, aggregate).
+
+    Messages are decoded once; unusable temperatures become NULL tenths
+    rather than being filtered out before the aggregation, which would make
+    Spark parse every message twice.
+    """
+    decoded = decode_readings(records, keep=())
+    readings = decoded.select("DATE", packed_tenths("TMP").alias("tmp_tenths"))
     return hourly_stats(with_lateness(readings, lateness))
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.session import checkpoint_root
 from stationflow.streaming.messages import clean_readings, decode_readings
 
 ALLOWANCE = "30 minutes"
@@ -28,8 +29,14 @@ def late_readings(records: DataFrame, allowance: str = ALLOWANCE, bucket: str =
     """Readings whose event time is behind the watermark at their arrival."""
     keep = ("partition", "offset", "timestamp")
     readings = clean_readings(decode_readings(records, keep), keep)
-    readings = readings.where(F.col("DATE").isNotNull()).withColumn(
-        "_bucket", F.window("timestamp", bucket).start)
+    readings = readings.where(F.col("DATE").isNotNull()).select(
+        "partition", "offset", "timestamp", "STATION", "DATE",
+        F.window("timestamp", bucket).start.alias("_bucket"))
+    # Both the bucket maxima and the in-bucket running maxima read the decoded
+    # readings; checkpointing them (to the shared checkpoint folder) parses
+    # each message once instead of once per branch.
+    checkpoint_root(records.sparkSession)
+    readings = readings.checkpoint(eager=True)
     per_bucket = readings.groupBy("_bucket").agg(F.max("DATE").alias("_bucket_max"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(before).alias("_prior_max"))
