@@ -80,3 +80,9 @@ def union_feed_chunks(*chunks: DataFrame) -> DataFrame:
     for chunk in chunks[1:]:
         out = out.unionByName(chunk)
     return out
+
+
+def order_by_event_time(feed: DataFrame) -> DataFrame:
+    """Interleave all stations' readings by event time (ties by the other feed fields)."""
+    rest = [c for c in FEED_COLUMNS if c != "DATE"]
+    return feed.orderBy(F.col("DATE").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest])
