@@ -11,6 +11,7 @@ embedded quote doubled, an empty field NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow.schemas import CORE_SCHEMA
 from stationflow.session import use_utc
@@ -37,3 +38,31 @@ def scan_observations(spark: SparkSession, path_glob: str) -> DataFrame:
     """Typed core readings of every archive CSV file matching ``path_glob``."""
     use_utc(spark)
     return spark.read.schema(CORE_SCHEMA).options(**ARCHIVE_CSV_OPTIONS).csv(path_glob)
+
+
+def start_csv_ingest(spark: SparkSession, archive_root: str, store_path: str, checkpoint: str,
+                     available_now: bool = True, max_file_age: str = "3650d"):
+    """Take newly landed ``YEAR/STATION.csv`` files into a year-partitioned Parquet store.
+
+    Spark's file source records every file it has read, by path, in the
+    checkpoint, so a file is taken once: a later, longer version landing
+    under a path already read is not read again.  The Parquet file sink
+    commits each micro-batch through its metadata log, so a stop and restart
+    neither loses nor repeats a file.  ``max_file_age`` keeps old but unseen
+    files eligible (the default would skip files a week older than the
+    newest).  Read the store with ``spark.read.parquet(store_path)``, which
+    follows the sink's log.
+    """
+    use_utc(spark)
+    stream = (spark.readStream.schema(CORE_SCHEMA).options(**ARCHIVE_CSV_OPTIONS)
+              .option("pathGlobFilter", "*.csv")
+              .option("recursiveFileLookup", "true")
+              .option("maxFileAge", max_file_age)
+              .csv(archive_root))
+    rows = stream.withColumn("year", F.year("DATE"))
+    writer = (rows.writeStream.format("parquet")
+              .partitionBy("year")
+              .option("path", store_path)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -47,12 +47,14 @@ def write_year_partitions(readings: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the ``year=`` folders that
     the incoming rows touch; running it again with the same rows gives the
-    same store.  Rows are clustered by year before the write so each task
-    writes few files.
+    same store.  Rows are not shuffled by year first: that would send a
+    whole year to one task.  Each task writes the years it holds, and input
+    splits of an archive are already grouped by year, so each task writes
+    few files.
     """
     rows = readings if "year" in readings.columns else with_year(readings)
     rows = rows.select(*[f.name for f in STORE_SCHEMA.fields])
-    _dynamic_overwrite(rows.repartition("year"), path, "year")
+    _dynamic_overwrite(rows, path, "year")
 
 
 def read_year_store(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +92,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
     lines = batch.join(new_versions, ["path", "landed_at"], "left_semi")
     readings = readings_of(classify_lines(lines))
     rows = with_year(readings).withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
-    _dynamic_overwrite(rows.select(*[f.name for f in INGESTED_SCHEMA.fields]).repartition("year"),
+    _dynamic_overwrite(rows.select(*[f.name for f in INGESTED_SCHEMA.fields]),
                        store_path, "year", "ingest_batch")
     _dynamic_overwrite(new_versions.withColumn("ingest_batch", F.lit(batch_id).cast("bigint")),
                        registry_path, "ingest_batch")

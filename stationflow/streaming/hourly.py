@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.measures import packed_tenths
 from stationflow.streaming.messages import decode_hourly, decode_readings, encode_hourly
+from stationflow.streaming.topics import read_messages, write_messages
 
 WINDOW = "60 minutes"
 LATENESS = "30 minutes"
@@ -71,13 +72,9 @@ def start_hourly_stream(spark: SparkSession, source, sink, checkpoint: str,
     Offsets and window state live in ``checkpoint``; a restarted query
     resumes from it.  Malformed messages decode to NULL and add to no window.
     """
-    stats = hourly_stats_of_records(source.read_stream(spark), lateness)
-    writer = (encode_hourly(stats).writeStream
-              .outputMode(output_mode)
-              .foreachBatch(lambda df, batch_id: sink.write_batch(df, batch_id))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    return writer.start()
+    stats = hourly_stats_of_records(read_messages(spark, source), lateness)
+    return write_messages(encode_hourly(stats), sink, checkpoint, output_mode=output_mode,
+                          available_now=available_now, trigger_interval=trigger_interval)
 
 
 def last_emissions(records: DataFrame) -> DataFrame:

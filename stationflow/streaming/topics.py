@@ -96,3 +96,25 @@ class ParquetTopic:
             F.lit(0).alias("timestampType"),
         )
         out.write.mode("overwrite").parquet(f"{self.path}/{batch_id:020d}")
+
+
+def read_messages(spark: SparkSession, source) -> DataFrame:
+    """Subscribe to a topic as a stream of records, from its earliest retained offset."""
+    return source.read_stream(spark)
+
+
+def write_messages(messages: DataFrame, sink, checkpoint: str, output_mode: str = "append",
+                   available_now: bool = False, trigger_interval: str = "5 seconds"):
+    """Publish a streaming frame of (key, value) records to a topic, one write per micro-batch.
+
+    Offsets and any operator state live in ``checkpoint``; a restarted query
+    resumes from it.  Each micro-batch is handed to ``sink.write_batch`` with
+    its batch id, so a replayed batch replaces (Parquet topic) or repeats
+    (Kafka, at-least-once) its own records.
+    """
+    writer = (messages.writeStream
+              .outputMode(output_mode)
+              .foreachBatch(lambda df, batch_id: sink.write_batch(df, batch_id))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
+    return writer.start()

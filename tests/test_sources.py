@@ -95,3 +95,24 @@ def test_parquet_topic_offsets_grow_per_partition(spark, scratch_dir):
     assert all(len(p) == 1 for p in by_key.values())
     first = max(r.offset for r in rows if r.offset < (1 << 33))
     assert all(r.offset > first for r in rows if r.offset >= (1 << 33))
+
+
+def test_csv_ingest_takes_each_file_once_across_restarts(spark, scratch_dir):
+    # Made-up archive files landing over time; one lands again with two more lines.
+    from stationflow.sources.csv_archive import start_csv_ingest
+
+    def line(station, when, tmp):
+        return (f'"{station}","{when}","4","1.0","2.0","10.0","PLACE, XX","FM-12","99999","V020",'
+                f'"w","c","v","{tmp}","+0010,1","s"')
+
+    root, store_path, ck = f"{scratch_dir}/archive", f"{scratch_dir}/store", f"{scratch_dir}/ck"
+    _write(f"{root}/2021/A.csv", [HEADER_CORE, line("A", "2021-01-01T00:00:00", "+0010,1")])
+    _write(f"{root}/2022/B.csv", [HEADER_CORE, line("B", "2022-01-01T00:00:00", "+0020,1")])
+    start_csv_ingest(spark, root, store_path, ck).awaitTermination()
+    _write(f"{root}/2021/A.csv", [HEADER_CORE, line("A", "2021-01-01T00:00:00", "+0010,1"),
+                                  line("A", "2021-01-02T00:00:00", "+0099,1")])
+    _write(f"{root}/2023/C.csv", [HEADER_CORE + ',"REM"', line("C", "2023-05-01T00:00:00", "-0030,1") + ',"x"'])
+    start_csv_ingest(spark, root, store_path, ck).awaitTermination()
+    start_csv_ingest(spark, root, store_path, ck).awaitTermination()
+    rows = sorted((r.STATION, r.year, r.TMP) for r in spark.read.parquet(store_path).collect())
+    assert rows == [("A", 2021, "+0010,1"), ("B", 2022, "+0020,1"), ("C", 2023, "-0030,1")]
