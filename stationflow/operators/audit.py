@@ -36,15 +36,15 @@ def row_counts(obs: DataFrame) -> DataFrame:
 def repeated_readings(obs: DataFrame) -> DataFrame:
     """Station instants reported more than once, with how many distinct rows they hold.
 
-    Rows are shuffled once, on (STATION, DATE); both aggregations then run on
-    that partitioning: first collapsing exact copies (all columns, NULL equal
-    to NULL), then counting per station instant.  A station that holds a
-    large share of all rows spreads over many instants, so no task gets it whole.
+    Two aggregations, each combining map-side before its shuffle: exact
+    copies (all columns, NULL equal to NULL) collapse to one row with a
+    count, then the distinct rows are counted per station instant.  A huge
+    group of copies is thus reduced before it moves, and a station instant
+    with many distinct rows arrives as one partial row per task.
     """
     cols = [f.name for f in OBSERVATION_SCHEMA.fields]
     dated = obs.select(*cols).where(F.col("DATE").isNotNull())
-    copies = (dated.repartition("STATION", "DATE")
-              .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    copies = dated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_instant = copies.groupBy("STATION", "DATE").agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

@@ -22,7 +22,10 @@ from stationflow.session import checkpoint_root
 def with_sequence_number(df: DataFrame, order: Sequence[Column | str], name: str = "seq") -> DataFrame:
     """Add ``name``: each row's 1-based position when ``df`` is sorted by ``order``."""
     checkpoint_root(df.sparkSession)
-    tagged = (df.orderBy(*order)
+    # A unique last sort key lets the range partitioner split runs of equal
+    # keys (e.g. many identical rows) over several partitions.
+    tiebreak = F.monotonically_increasing_id().alias("_tiebreak")
+    tagged = (df.select("*", tiebreak).orderBy(*order, "_tiebreak").drop("_tiebreak")
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -202,3 +202,30 @@ def test_realtime_grid_has_24_hours_and_keeps_zero(spark, scratch_dir):
     assert len(grid) == 24
     assert grid[7].display_date == "07:00 - 07:59" and grid[7].mean_tmp == 0.0
     assert sum(r.mean_tmp is None for r in grid) == 23
+
+
+def test_lateness_with_a_burst_of_equal_arrival_times(spark):
+    # Made-up records: most arrive at one instant, event times jump back and forth.
+    rows, expected_input = [], []
+    base = dt.datetime(2025, 3, 1, 12, 0)
+    for i in range(400):
+        hour = (i * 7) % 24
+        value = json.dumps({"STATION": f"S{i % 3}", "DATE": f"2025-03-01 {hour:02d}:00:00", "TMP": "+0100,1"})
+        arrival = base if i % 10 else base + dt.timedelta(minutes=i)
+        rows.append((None, value.encode(), "raw_probes_results", i % 2, i, arrival, 0))
+        expected_input.append({"value": value.encode(), "partition": i % 2, "offset": i,
+                               "timestamp": arrival.replace(tzinfo=dt.timezone.utc)})
+    records = spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
+    from stationflow.streaming.lateness import late_readings
+    got = sorted((r.partition, r.offset, r.watermark) for r in late_readings(records, "30 minutes", buckets=5).collect())
+    want = sorted((p, o, w) for p, o, _, _, _, w in bf.late(expected_input, dt.timedelta(minutes=30)))
+    assert got == want and len(got) > 100
+
+
+def test_sequence_numbers_stay_dense_with_many_equal_rows(spark):
+    from stationflow.operators.sequence import with_sequence_number
+    df = spark.createDataFrame([(i % 3 if i % 5 else 7,) for i in range(1000)], "k int").repartition(6)
+    rows = with_sequence_number(df, ["k"]).collect()
+    assert sorted(r.seq for r in rows) == list(range(1, 1001))
+    by_seq = [r.k for r in sorted(rows, key=lambda r: r.seq)]
+    assert by_seq == sorted(by_seq)
