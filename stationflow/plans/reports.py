@@ -21,6 +21,36 @@ DAY_REPORT_MONTHS_BACK = 60
 REALTIME_LAG_DAYS = 3
 
 
+def _utc_midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
+def readings_in_year(obs: DataFrame, year: int | None) -> DataFrame:
+    """Readings of one UTC year, as an instant range the Parquet scan can prune row groups with.
+
+    The reports still test the rollup's year key, so this only narrows the
+    scan; ``None`` keeps every reading.
+    """
+    if year is None:
+        return obs
+    start, end = _utc_midnight(dt.date(year, 1, 1)), _utc_midnight(dt.date(year + 1, 1, 1))
+    return obs.where((F.col("DATE") >= F.lit(start)) & (F.col("DATE") < F.lit(end)))
+
+
+def readings_after_day(obs: DataFrame, day: dt.date) -> DataFrame:
+    """Readings dated after the UTC day ``day`` (from the next midnight on), as a pushable range."""
+    return obs.where(F.col("DATE") >= F.lit(_utc_midnight(day + dt.timedelta(days=1))))
+
+
+def five_years_before(as_of: dt.date) -> dt.date:
+    """``as_of`` minus 60 months, with 29 February mapped to 28 February."""
+    months = as_of.year * 12 + as_of.month - 1 - DAY_REPORT_MONTHS_BACK
+    year, month = divmod(months, 12)
+    month += 1
+    last = (dt.date(year + (month == 12), month % 12 + 1, 1) - dt.timedelta(days=1)).day
+    return dt.date(year, month, min(as_of.day, last))
+
+
 def _year_filter(df: DataFrame, year: int | None) -> DataFrame:
     df = df.where(F.col("year").isNotNull())
     return df if year is None else df.where(F.col("year") == F.lit(year))

@@ -200,7 +200,8 @@ def next_day_mean_forecast(spark: SparkSession, tables_dir: str, start: dt.date
 # Reports -------------------------------------------------------------------------
 
 def report_station_map(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
-    return reports.report_station_map(rollups.station_year_location(_obs(spark, tables_dir)), year)
+    obs = reports.readings_in_year(_obs(spark, tables_dir), year)
+    return reports.report_station_map(rollups.station_year_location(obs), year)
 
 
 def report_mean_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,12 +209,21 @@ def report_mean_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_mean_by_month(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
-    return reports.report_mean_by_month(rollups.mean_tmp_by_month(_obs(spark, tables_dir)), year)
+    obs = reports.readings_in_year(_obs(spark, tables_dir), year)
+    return reports.report_mean_by_month(rollups.mean_tmp_by_month(obs), year)
+
+
+def _day_report_readings(spark: SparkSession, tables_dir: str, year: int | None, as_of: dt.date) -> DataFrame:
+    obs = _obs(spark, tables_dir)
+    if year is not None:
+        return reports.readings_in_year(obs, year)
+    return reports.readings_after_day(obs, reports.five_years_before(as_of))
 
 
 def report_mean_by_day(spark: SparkSession, tables_dir: str, year: int | None = 2023,
                        as_of: dt.date = dt.date(2027, 6, 30)) -> DataFrame:
-    return reports.report_mean_by_day(rollups.mean_tmp_by_day(_obs(spark, tables_dir)), year, as_of)
+    return reports.report_mean_by_day(rollups.mean_tmp_by_day(_day_report_readings(spark, tables_dir, year, as_of)),
+                                      year, as_of)
 
 
 def report_mean_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,11 +236,13 @@ def report_min_max_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_min_max_by_day(spark: SparkSession, tables_dir: str, year: int | None = 2023,
                           as_of: dt.date = dt.date(2027, 6, 30)) -> DataFrame:
-    return reports.report_min_max_by_day(rollups.min_max_tmp_by_day(_obs(spark, tables_dir)), year, as_of)
+    return reports.report_min_max_by_day(
+        rollups.min_max_tmp_by_day(_day_report_readings(spark, tables_dir, year, as_of)), year, as_of)
 
 
 def report_min_max_by_month(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
-    return reports.report_min_max_by_month(rollups.min_max_tmp_by_month(_obs(spark, tables_dir)), year)
+    obs = reports.readings_in_year(_obs(spark, tables_dir), year)
+    return reports.report_min_max_by_month(rollups.min_max_tmp_by_month(obs), year)
 
 
 def report_min_max_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,15 +251,18 @@ def report_min_max_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_city(spark: SparkSession, tables_dir: str, city: str = "VARKOLA INTERNATIONAL AIRPORT, FI",
                 year: int | None = 2022) -> DataFrame:
-    return reports.report_city(rollups.min_max_tmp_by_city_month(_obs(spark, tables_dir)), city, year)
+    obs = reports.readings_in_year(_obs(spark, tables_dir), year)
+    return reports.report_city(rollups.min_max_tmp_by_city_month(obs), city, year)
 
 
 def report_elevation(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
-    return reports.report_elevation(rollups.mean_tmp_elevation_by_station_year(_obs(spark, tables_dir)), year)
+    obs = reports.readings_in_year(_obs(spark, tables_dir), year)
+    return reports.report_elevation(rollups.mean_tmp_elevation_by_station_year(obs), year)
 
 
 def report_tmp_dew(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
-    return reports.report_tmp_dew(rollups.mean_tmp_dew_by_month(_obs(spark, tables_dir)), year)
+    obs = reports.readings_in_year(_obs(spark, tables_dir), year)
+    return reports.report_tmp_dew(rollups.mean_tmp_dew_by_month(obs), year)
 
 
 def report_facets(spark: SparkSession, tables_dir: str) -> DataFrame:

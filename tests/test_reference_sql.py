@@ -66,3 +66,31 @@ def test_reports_keep_their_order(spark, data_root, name):
     assert [r[0] for r in actual] == [
         r[0].replace(tzinfo=None) if hasattr(r[0], "tzinfo") and r[0].tzinfo else r[0] for r in expected
     ]
+
+
+def test_five_years_before_maps_leap_day():
+    import datetime as dt
+
+    from stationflow.plans.reports import five_years_before
+    assert five_years_before(dt.date(2027, 6, 30)) == dt.date(2022, 6, 30)
+    assert five_years_before(dt.date(2024, 2, 29)) == dt.date(2019, 2, 28)
+    assert five_years_before(dt.date(2025, 1, 31)) == dt.date(2020, 1, 31)
+    assert five_years_before(dt.date(2025, 12, 15)) == dt.date(2020, 12, 15)
+
+
+def test_day_reports_without_a_year_use_the_five_year_window(spark, medium_dir):
+    import datetime as dt
+
+    from stationflow.plans import reports, rollups
+    from stationflow.sources.tables import read_observations
+    obs = read_observations(spark, medium_dir)
+    as_of = dt.date(2027, 6, 30)
+    direct = reports.report_mean_by_day(rollups.mean_tmp_by_day(obs), None, as_of).collect()
+    narrowed = queries.report_mean_by_day(spark, medium_dir, year=None, as_of=as_of).collect()
+    assert direct == narrowed
+    assert direct[0].date == "07/01/2022"
+
+
+def test_year_reports_prune_the_scan_by_date(spark, medium_dir):
+    plan = queries.report_mean_by_month(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(DATE" in plan and "LessThan(DATE" in plan
