@@ -269,3 +269,27 @@ def distinct_years(obs: DataFrame) -> DataFrame:
             .select(year_key("DATE").alias("year"))
             .where(F.col("year").isNotNull())
             .distinct())
+
+
+def station_inventory(obs: DataFrame) -> DataFrame:
+    """One row per station: its reporting span, report counts, names seen and latest position.
+
+    Readings carry the station's name and position on every row; this
+    gathers them into a station dimension.  ``names`` holds the distinct
+    non-NULL names, sorted (a renamed station lists both spellings); the
+    position is that of the latest report with a known position (ties to the
+    greater latitude, then longitude), whether or not its temperature is usable.
+    """
+    readings = with_temperature_tenths(obs)
+    out = readings.groupBy("STATION").agg(
+        F.min("DATE").alias("first_report"),
+        F.max("DATE").alias("last_report"),
+        F.count(F.lit(1)).alias("reports"),
+        F.count(TENTHS).alias("usable_tmp"),
+        F.sort_array(F.collect_set("NAME")).alias("names"),
+        latest_position().alias("_pos"),
+    )
+    return out.select(
+        "STATION", "first_report", "last_report", "reports", "usable_tmp", "names",
+        F.col("_pos.LATITUDE").alias("latitude"), F.col("_pos.LONGITUDE").alias("longitude"),
+    )

@@ -122,3 +122,14 @@ EARLIEST_DAYS_MIN_MAX_SQL = READINGS_SQL + """
 SELECT dy AS date, min(t) / 10 AS min_tmp, max(t) / 10 AS max_tmp
 FROM r GROUP BY dy ORDER BY dy NULLS FIRST LIMIT 10
 """
+
+STATION_INVENTORY_SQL = r"""
+SELECT STATION, min(DATE) AS first_report, max(DATE) AS last_report, count(*) AS reports,
+  count(*) FILTER (WHERE TMP IS NOT NULL AND NOT contains(TMP, '+9999')
+    AND TRY_CAST(NULLIF(regexp_extract(split_part(TMP, ',', 1), '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) IS NOT NULL)
+    AS usable_tmp,
+  coalesce(list_sort(list_distinct(list(NAME) FILTER (WHERE NAME IS NOT NULL))), []::VARCHAR[]) AS names,
+  arg_max(LATITUDE, (DATE, LATITUDE, LONGITUDE)) FILTER (WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) AS latitude,
+  arg_max(LONGITUDE, (DATE, LATITUDE, LONGITUDE)) FILTER (WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) AS longitude
+FROM observations GROUP BY STATION
+"""

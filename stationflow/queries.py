@@ -135,6 +135,10 @@ def station_year_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.station_year_location(_obs(spark, tables_dir))
 
 
+def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.station_inventory(_obs(spark, tables_dir))
+
+
 def known_elevation_tmp_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.known_elevation_tmp_by_year(_obs(spark, tables_dir))
 

@@ -27,6 +27,7 @@ ROLLUPS = [
     ("station_year_location", rollups_sql.STATION_YEAR_LOCATION_SQL),
     ("known_elevation_tmp_by_year", rollups_sql.KNOWN_ELEVATION_TMP_BY_YEAR_SQL),
     ("earliest_days_min_max", rollups_sql.EARLIEST_DAYS_MIN_MAX_SQL),
+    ("station_inventory", rollups_sql.STATION_INVENTORY_SQL),
 ]
 
 
