@@ -57,10 +57,11 @@ class KafkaTopic:
 class ParquetTopic:
     """A topic kept as Parquet record files below ``path``."""
 
-    def __init__(self, path: str, name: str, partitions: int = 1):
+    def __init__(self, path: str, name: str, partitions: int = 1, max_files_per_trigger: int | None = None):
         self.path = path.rstrip("/")
         self.name = name
         self.partitions = partitions
+        self.max_files_per_trigger = max_files_per_trigger
 
     def _ensure(self, spark: SparkSession) -> None:
         if not exists(spark, self.path):
@@ -68,10 +69,12 @@ class ParquetTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         self._ensure(spark)
-        return (spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .option("maxFileAge", "3650d")
-                .parquet(self.path))
+        reader = (spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+                  .option("recursiveFileLookup", "true")
+                  .option("maxFileAge", "3650d"))
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        return reader.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         self._ensure(spark)
