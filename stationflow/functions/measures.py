@@ -51,11 +51,16 @@ def malformed_packed(c: Column | str) -> Column:
     return is_present(c) & packed_tenths(c).isNull()
 
 
+# Elevations are summed as exact decimals so that means do not depend on the
+# order in which partial sums meet; 29 integer and 9 fraction digits.
+ELEVATION_DECIMAL = "decimal(38,9)"
+
+
 def decimal_value(c: Column | str) -> Column:
-    """A present elevation text read as a decimal number, or NULL if it does not read."""
+    """A present elevation text read as an exact decimal number, or NULL if it does not read."""
     c = _col(c)
     digits = F.regexp_extract(c, _DECIMAL_NUMBER, 1)
-    return F.when(is_present(c) & (digits != ""), digits.try_cast("double"))
+    return F.when(is_present(c) & (digits != ""), digits.try_cast(ELEVATION_DECIMAL))
 
 
 def malformed_decimal(c: Column | str) -> Column:

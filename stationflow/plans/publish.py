@@ -105,7 +105,7 @@ def tables_from_partials(p: DataFrame) -> dict[str, DataFrame]:
         F.col("NAME").alias("ville"), "STATION", *_keys("month")).agg(min_tmp, max_tmp)
     out["mean_tmp_elevation_by_year"] = p.where(F.col("n_e") > 0).groupBy(*_keys("year"), "STATION").agg(
         _mean("s_e", "n_e").alias("mean_tmp"),
-        F.try_divide(F.sum("s_el"), F.sum("n_el")).alias("mean_elevation"),
+        F.try_divide(F.sum("s_el"), F.sum("n_el")).cast("double").alias("mean_elevation"),
     )
     out["mean_dew_tmp_by_month"] = p.where(F.col("n_d") > 0).groupBy(*_keys("month")).agg(
         _mean("s_td", "n_d").alias("mean_tmp"),

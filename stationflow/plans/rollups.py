@@ -184,7 +184,7 @@ def mean_tmp_elevation_by_station_year(obs: DataFrame) -> DataFrame:
     keys = grain_keys("year") + [("STATION", F.col("STATION"))]
     out = rollup(readings, keys, {
         "mean_tmp": mean_of(TENTHS),
-        "mean_elevation": F.avg(F.when(F.col(TENTHS).isNotNull(), decimal_value("ELEVATION"))),
+        "mean_elevation": F.avg(F.when(F.col(TENTHS).isNotNull(), decimal_value("ELEVATION"))).cast("double"),
     }, F.col(TENTHS))
     return ordered(out, ["year", "STATION"])
 

@@ -57,8 +57,6 @@ def test_republishing_leaves_tables_unchanged(spark, medium_dir, scratch_dir):
     publish.publish_rollups(obs, results, f"{scratch_dir}/partials-2")
     second = {t: sorted(map(repr, spark_rows(results.read(t)))) for t in PUBLISHED_AS}
     for t in PUBLISHED_AS:
-        if t == "mean_tmp_elevation_by_year":
-            continue
         assert first[t] == second[t], t
 
 

@@ -50,7 +50,7 @@ def test_elevation_decoding_matches_plain_python(spark, values):
         if v is None or "+9999" in v or not _DECIMAL.match(v):
             assert e is None, v
         else:
-            assert e == float(_DECIMAL.match(v).group(1)), v
+            assert float(e) == float(_DECIMAL.match(v).group(1)), v
 
 
 def test_seasons_are_calendar_quarters(spark):
