@@ -7,6 +7,7 @@ import pytest
 from stationflow import queries
 from stationflow.operators import audit_sql, cleaning_sql, lookups_sql
 from stationflow.plans import reports_sql
+from stationflow.streaming import messages_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 OBS = ["observations"]
@@ -40,6 +41,13 @@ CASES = [
     ("report_facets", reports_sql.REPORT_FACETS_SQL, OBS + ["hourly_store"]),
     ("report_hourly", reports_sql.REPORT_HOURLY_SQL, ["hourly_store"]),
     ("realtime_day_grid", reports_sql.REALTIME_DAY_GRID_SQL, ["hourly_store"]),
+    ("decode_feed_messages", messages_sql.DECODE_FEED_MESSAGES_SQL, ["feed_messages"]),
+    ("clean_feed_readings", messages_sql.CLEAN_FEED_READINGS_SQL, ["feed_messages"]),
+    ("hourly_stream", messages_sql.HOURLY_STREAM_SQL, ["feed_messages"]),
+    ("late_feed_readings", messages_sql.LATE_FEED_READINGS_SQL, ["feed_messages"]),
+    ("decode_hourly_messages", messages_sql.DECODE_HOURLY_MESSAGES_SQL, ["hourly_messages"]),
+    ("hourly_upsert", messages_sql.HOURLY_UPSERT_SQL, ["hourly_messages", "hourly_store"]),
+    ("speed_layer_end_to_end", messages_sql.SPEED_LAYER_END_TO_END_SQL, ["feed_messages", "hourly_store"]),
 ]
 
 
