@@ -25,3 +25,22 @@ SELECT STATION, DATE, SOURCE, REPORT_TYPE, CALL_SIGN, QUALITY_CONTROL, TMP FROM
 WHERE starts_with(STATION, '000')
   AND DATE >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND DATE < TIMESTAMPTZ '2024-03-02 00:00:00+00'
 """
+
+# The day's extract as replay messages: dense positions in event-time order and
+# compact JSON with NULL fields left out.
+FEED_REPLAY_MESSAGES_SQL = """
+WITH extract AS (
+""" + FEED_EXTRACT_DAY_SQL + """
+)
+SELECT row_number() OVER (ORDER BY DATE NULLS LAST, STATION NULLS LAST, SOURCE NULLS LAST, REPORT_TYPE NULLS LAST,
+                                   CALL_SIGN NULLS LAST, QUALITY_CONTROL NULLS LAST, TMP NULLS LAST) AS seq,
+       '{' || concat_ws(',',
+         CASE WHEN STATION IS NOT NULL THEN '"STATION":' || to_json(STATION) END,
+         CASE WHEN DATE IS NOT NULL THEN '"DATE":"' || strftime(timezone('UTC', DATE), '%Y-%m-%d %H:%M:%S') || '"' END,
+         CASE WHEN SOURCE IS NOT NULL THEN '"SOURCE":' || CAST(SOURCE AS VARCHAR) END,
+         CASE WHEN REPORT_TYPE IS NOT NULL THEN '"REPORT_TYPE":' || to_json(REPORT_TYPE) END,
+         CASE WHEN CALL_SIGN IS NOT NULL THEN '"CALL_SIGN":' || to_json(CALL_SIGN) END,
+         CASE WHEN QUALITY_CONTROL IS NOT NULL THEN '"QUALITY_CONTROL":' || to_json(QUALITY_CONTROL) END,
+         CASE WHEN TMP IS NOT NULL THEN '"TMP":' || to_json(TMP) END) || '}' AS value
+FROM extract
+"""

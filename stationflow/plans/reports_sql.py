@@ -92,3 +92,13 @@ SELECT h.reported_hour, lpad(CAST(hour(timezone('UTC', h.reported_hour)) AS VARC
 FROM hours h LEFT JOIN hourly_store s ON s.reported_hour = h.reported_hour
 ORDER BY h.reported_hour
 """
+
+REPORT_DOCUMENT_SQL = READINGS_SQL + """,
+months AS (
+  SELECT yr, mo, sum(t) / (count(t) * 10) AS mean_tmp FROM r WHERE yr IS NOT NULL GROUP BY yr, mo
+)
+SELECT
+  coalesce((SELECT list({'date': CAST(mo AS VARCHAR) || '-' || CAST(yr AS VARCHAR), 'mean_tmp': mean_tmp} ORDER BY mo)
+            FROM months WHERE yr = 2022), []) AS _data,
+  {'distinct_years': coalesce((SELECT list(DISTINCT yr ORDER BY yr) FROM months), [])} AS _meta
+"""

@@ -133,3 +133,20 @@ SELECT STATION, min(DATE) AS first_report, max(DATE) AS last_report, count(*) AS
   arg_max(LONGITUDE, (DATE, LATITUDE, LONGITUDE)) FILTER (WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) AS longitude
 FROM observations GROUP BY STATION
 """
+
+# Row counts of the twelve published tables, each the row count of its rollup.
+PUBLISH_ROLLUPS_SQL = READINGS_SQL + r"""
+SELECT 'mean_temperatures_by_year' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT yr FROM r)) AS row_count
+UNION ALL SELECT 'mean_temperatures_by_month', (SELECT count(*) FROM (SELECT DISTINCT yr, mo FROM r))
+UNION ALL SELECT 'mean_temperatures_by_day', (SELECT count(*) FROM (SELECT DISTINCT dy FROM r))
+UNION ALL SELECT 'mean_temperatures_by_season', (SELECT count(*) FROM (SELECT DISTINCT yr, season FROM r))
+UNION ALL SELECT 'min_max_temperatures_by_year', (SELECT count(*) FROM (SELECT DISTINCT yr FROM r))
+UNION ALL SELECT 'min_max_temperatures_by_month', (SELECT count(*) FROM (SELECT DISTINCT yr, mo FROM r))
+UNION ALL SELECT 'min_max_temperatures_by_day', (SELECT count(*) FROM (SELECT DISTINCT dy FROM r))
+UNION ALL SELECT 'min_max_temperatures_by_season', (SELECT count(*) FROM (SELECT DISTINCT yr, season FROM r))
+UNION ALL SELECT 'min_max_temperatures_by_month_and_city', (SELECT count(*) FROM (SELECT DISTINCT NAME, STATION, yr, mo FROM r))
+UNION ALL SELECT 'mean_tmp_elevation_by_year', (SELECT count(*) FROM (SELECT DISTINCT yr, STATION FROM r
+    WHERE ELEVATION IS NOT NULL AND NOT contains(ELEVATION, '+9999')))
+UNION ALL SELECT 'mean_dew_tmp_by_month', (SELECT count(*) FROM (SELECT DISTINCT yr, mo FROM r WHERE d IS NOT NULL))
+UNION ALL SELECT 'grouped_by_year_by_stations', (SELECT count(*) FROM (SELECT DISTINCT STATION, yr FROM r))
+"""

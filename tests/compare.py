@@ -19,6 +19,12 @@ def duckdb_rows(sql: str, tables_dir: str, tables: list[str]) -> tuple[list[str]
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return ("seq", tuple(_norm(x) for x in v))
+    if isinstance(v, dict):
+        return ("seq", tuple(_norm(x) for x in v.values()))
+    if isinstance(v, (list, tuple)):
+        return ("seq", tuple(_norm(x) for x in v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -46,7 +52,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
         assert len(a) == len(e)
         for x, y in zip(a, e):
             nx, ny = _norm(x), _norm(y)
-            if nx[0] == "f" and ny[0] in ("f", "int") and nx[1] != "nan":
+            if nx[0] == "seq" or ny[0] == "seq":
+                assert _close_nested(nx, ny, rel), (a, e)
+            elif nx[0] == "f" and ny[0] in ("f", "int") and nx[1] != "nan":
                 assert math.isclose(nx[1], float(ny[1]), rel_tol=rel, abs_tol=1e-9), (a, e)
             elif ny[0] == "f" and nx[0] == "int":
                 assert math.isclose(float(nx[1]), ny[1], rel_tol=rel, abs_tol=1e-9), (a, e)
@@ -56,3 +64,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def _close_nested(x, y, rel):
+    if x[0] == "seq" and y[0] == "seq":
+        return len(x[1]) == len(y[1]) and all(_close_nested(a, b, rel) for a, b in zip(x[1], y[1]))
+    if x[0] == "f" and y[0] in ("f", "int"):
+        return math.isclose(x[1], float(y[1]), rel_tol=rel, abs_tol=1e-9)
+    return x == y

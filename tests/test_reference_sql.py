@@ -6,7 +6,7 @@ import pytest
 
 from stationflow import queries
 from stationflow.operators import audit_sql, cleaning_sql, lookups_sql
-from stationflow.plans import reports_sql
+from stationflow.plans import reports_sql, rollups_sql
 from stationflow.streaming import messages_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
@@ -41,6 +41,9 @@ CASES = [
     ("report_facets", reports_sql.REPORT_FACETS_SQL, OBS + ["hourly_store"]),
     ("report_hourly", reports_sql.REPORT_HOURLY_SQL, ["hourly_store"]),
     ("realtime_day_grid", reports_sql.REALTIME_DAY_GRID_SQL, ["hourly_store"]),
+    ("report_document", reports_sql.REPORT_DOCUMENT_SQL, OBS),
+    ("feed_replay_messages", lookups_sql.FEED_REPLAY_MESSAGES_SQL, OBS),
+    ("publish_rollups", rollups_sql.PUBLISH_ROLLUPS_SQL, OBS),
     ("decode_feed_messages", messages_sql.DECODE_FEED_MESSAGES_SQL, ["feed_messages"]),
     ("clean_feed_readings", messages_sql.CLEAN_FEED_READINGS_SQL, ["feed_messages"]),
     ("hourly_stream", messages_sql.HOURLY_STREAM_SQL, ["feed_messages"]),
