@@ -7,6 +7,7 @@ import pytest
 from stationflow import queries
 from stationflow.operators import audit_sql, cleaning_sql, lookups_sql
 from stationflow.plans import reports_sql, rollups_sql
+from stationflow.sources import archive_sql
 from stationflow.streaming import messages_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
@@ -44,6 +45,10 @@ CASES = [
     ("report_document", reports_sql.REPORT_DOCUMENT_SQL, OBS),
     ("feed_replay_messages", lookups_sql.FEED_REPLAY_MESSAGES_SQL, OBS),
     ("publish_rollups", rollups_sql.PUBLISH_ROLLUPS_SQL, OBS),
+    ("archive_scan", archive_sql.ARCHIVE_SCAN_SQL, ["archive_lines"]),
+    ("archive_rejects", archive_sql.ARCHIVE_REJECTS_SQL, ["archive_lines"]),
+    ("archive_ingest", archive_sql.ARCHIVE_INGEST_SQL, ["archive_lines"]),
+    ("year_partition_replace", archive_sql.YEAR_PARTITION_REPLACE_SQL, ["archive_lines", "observations"]),
     ("decode_feed_messages", messages_sql.DECODE_FEED_MESSAGES_SQL, ["feed_messages"]),
     ("clean_feed_readings", messages_sql.CLEAN_FEED_READINGS_SQL, ["feed_messages"]),
     ("hourly_stream", messages_sql.HOURLY_STREAM_SQL, ["feed_messages"]),
