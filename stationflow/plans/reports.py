@@ -183,8 +183,9 @@ def realtime_day_grid(hourly_table: DataFrame, as_of: dt.date, lag_days: int = R
     """All 24 hours of the UTC day ``as_of - lag_days`` with their stored statistics, gaps NULL.
 
     The hour grid is generated by Spark (``sequence``/``explode``) and
-    left-joined to that day's stored rows (at most 24, so the join is a
-    broadcast).  Stored rows of other days are ignored, and 0 is a value.
+    left-joined to that day's stored rows; the day filter reaches the scan,
+    and adaptive execution broadcasts the (one day) side after measuring it.
+    Stored rows of other days are ignored, and 0 is a value.
     """
     day = as_of - dt.timedelta(days=lag_days)
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
@@ -195,7 +196,7 @@ def realtime_day_grid(hourly_table: DataFrame, as_of: dt.date, lag_days: int = R
                              F.expr("INTERVAL 1 HOUR"))).alias("reported_hour"))
     day_rows = (hourly_table.where((F.col("reported_hour") >= F.lit(start)) & (F.col("reported_hour") < F.lit(end)))
                 .select("reported_hour", "mean_tmp", "min_tmp", "max_tmp"))
-    return (grid.join(F.broadcast(day_rows), "reported_hour", "left")
+    return (grid.join(day_rows, "reported_hour", "left")
             .orderBy("reported_hour")
             .select("reported_hour", hour_label(F.col("reported_hour")).alias("display_date"),
                     "mean_tmp", "min_tmp", "max_tmp"))
