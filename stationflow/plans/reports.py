@@ -185,7 +185,8 @@ def realtime_day_grid(hourly_table: DataFrame, as_of: dt.date, lag_days: int = R
     The hour grid is generated by Spark (``sequence``/``explode``) and
     left-joined to that day's stored rows; the day filter reaches the scan,
     and adaptive execution broadcasts the (one day) side after measuring it.
-    Stored rows of other days are ignored, and 0 is a value.
+    Stored rows of other days are ignored, 0 is a value, and an hour stored
+    twice shows its later insert (greater id).
     """
     day = as_of - dt.timedelta(days=lag_days)
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
@@ -194,8 +195,11 @@ def realtime_day_grid(hourly_table: DataFrame, as_of: dt.date, lag_days: int = R
     grid = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end - dt.timedelta(hours=1)),
                              F.expr("INTERVAL 1 HOUR"))).alias("reported_hour"))
-    day_rows = (hourly_table.where((F.col("reported_hour") >= F.lit(start)) & (F.col("reported_hour") < F.lit(end)))
-                .select("reported_hour", "mean_tmp", "min_tmp", "max_tmp"))
+    in_day = hourly_table.where((F.col("reported_hour") >= F.lit(start)) & (F.col("reported_hour") < F.lit(end)))
+    order = [F.col("id")] if "id" in hourly_table.columns else []
+    latest = in_day.groupBy("reported_hour").agg(
+        F.max(F.struct(*order, "mean_tmp", "min_tmp", "max_tmp")).alias("r"))
+    day_rows = latest.select("reported_hour", *[F.col(f"r.{m}").alias(m) for m in ("mean_tmp", "min_tmp", "max_tmp")])
     return (grid.join(day_rows, "reported_hour", "left")
             .orderBy("reported_hour")
             .select("reported_hour", hour_label(F.col("reported_hour")).alias("display_date"),

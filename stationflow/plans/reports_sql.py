@@ -89,7 +89,11 @@ WITH hours AS (
 SELECT h.reported_hour, lpad(CAST(hour(timezone('UTC', h.reported_hour)) AS VARCHAR), 2, '0') || ':00 - '
          || lpad(CAST(hour(timezone('UTC', h.reported_hour)) AS VARCHAR), 2, '0') || ':59' AS display_date,
        s.mean_tmp, s.min_tmp, s.max_tmp
-FROM hours h LEFT JOIN hourly_store s ON s.reported_hour = h.reported_hour
+FROM hours h LEFT JOIN (
+  SELECT reported_hour, arg_max(mean_tmp, id) AS mean_tmp, arg_max(min_tmp, id) AS min_tmp,
+         arg_max(max_tmp, id) AS max_tmp
+  FROM hourly_store GROUP BY reported_hour
+) s ON s.reported_hour = h.reported_hour
 ORDER BY h.reported_hour
 """
 

@@ -82,7 +82,16 @@ DECODE_HOURLY_MESSAGES_SQL = _DECODED_HOURLY + """
 SELECT "partition", "offset", reported_hour, window_end, mean_tmp, max_tmp, min_tmp FROM decoded
 """
 
-HOURLY_UPSERT_SQL = _DECODED_HOURLY + """,
+# The stored table with one row per hour (the later insert where an hour repeats).
+_STORE = """
+store AS (
+  SELECT reported_hour, arg_max(mean_tmp, id) AS mean_tmp, arg_max(min_tmp, id) AS min_tmp,
+         arg_max(max_tmp, id) AS max_tmp
+  FROM hourly_store GROUP BY reported_hour
+)
+"""
+
+HOURLY_UPSERT_SQL = _DECODED_HOURLY + """,""" + _STORE + """,
 winners AS (
   SELECT reported_hour,
          arg_max(mean_tmp, ("partition", "offset")) AS mean_tmp,
@@ -96,10 +105,10 @@ SELECT coalesce(w.reported_hour, s.reported_hour) AS reported_hour,
        CASE WHEN w.reported_hour IS NOT NULL THEN CAST(w.mean_tmp AS FLOAT) ELSE s.mean_tmp END AS mean_tmp,
        CASE WHEN w.reported_hour IS NOT NULL THEN CAST(w.min_tmp AS FLOAT) ELSE s.min_tmp END AS min_tmp,
        CASE WHEN w.reported_hour IS NOT NULL THEN CAST(w.max_tmp AS FLOAT) ELSE s.max_tmp END AS max_tmp
-FROM hourly_store s FULL OUTER JOIN winners w ON s.reported_hour = w.reported_hour
+FROM store s FULL OUTER JOIN winners w ON s.reported_hour = w.reported_hour
 """
 
-SPEED_LAYER_END_TO_END_SQL = _DECODED_FEED + """,
+SPEED_LAYER_END_TO_END_SQL = _DECODED_FEED + """,""" + _STORE + """,
 windows AS (
   SELECT date_trunc('hour', DATE) AS reported_hour,
          sum(t) / (count(t) * 10) AS mean_tmp, min(t) / 10 AS min_tmp, max(t) / 10 AS max_tmp
@@ -109,5 +118,5 @@ SELECT coalesce(w.reported_hour, s.reported_hour) AS reported_hour,
        CASE WHEN w.reported_hour IS NOT NULL THEN CAST(w.mean_tmp AS FLOAT) ELSE s.mean_tmp END AS mean_tmp,
        CASE WHEN w.reported_hour IS NOT NULL THEN CAST(w.min_tmp AS FLOAT) ELSE s.min_tmp END AS min_tmp,
        CASE WHEN w.reported_hour IS NOT NULL THEN CAST(w.max_tmp AS FLOAT) ELSE s.max_tmp END AS max_tmp
-FROM hourly_store s FULL OUTER JOIN windows w ON s.reported_hour = w.reported_hour
+FROM store s FULL OUTER JOIN windows w ON s.reported_hour = w.reported_hour
 """

@@ -72,6 +72,7 @@ def create_table(spark: SparkSession, path: str, initial: DataFrame | None = Non
     except AnalysisException:
         pass
     rows = initial if initial is not None else spark.createDataFrame([], HOURLY_TABLE_SCHEMA)
+    rows = latest_per_hour(rows)
     seeded = rows.select(
         F.col("id").cast("bigint"), "reported_hour",
         *[F.col(m).cast("float").alias(m) for m in _MEASURES],
@@ -82,6 +83,12 @@ def create_table(spark: SparkSession, path: str, initial: DataFrame | None = Non
     _write_months(seeded, path)
 
 
+def latest_per_hour(rows: DataFrame) -> DataFrame:
+    """One stored row per hour: where an hour appears twice, the later insert (greater id) wins."""
+    best = rows.groupBy("reported_hour").agg(F.max(F.struct("id", *_MEASURES)).alias("r"))
+    return best.select(F.col("r.id").alias("id"), "reported_hour", *[F.col(f"r.{m}").alias(m) for m in _MEASURES])
+
+
 def winners(messages: DataFrame) -> DataFrame:
     """Per hour, the newest complete version among aggregate messages."""
     decoded = decode_hourly(messages).where(

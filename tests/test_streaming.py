@@ -229,3 +229,14 @@ def test_sequence_numbers_stay_dense_with_many_equal_rows(spark):
     assert sorted(r.seq for r in rows) == list(range(1, 1001))
     by_seq = [r.k for r in sorted(rows, key=lambda r: r.seq)]
     assert by_seq == sorted(by_seq)
+
+
+def test_an_hour_stored_twice_keeps_its_later_insert(spark, scratch_dir):
+    from stationflow.plans.reports import realtime_day_grid
+    rows = [(1, dt.datetime(2025, 3, 9, 7), 1.0, 0.0, 2.0), (5, dt.datetime(2025, 3, 9, 7), 3.0, 2.0, 4.0)]
+    store = spark.createDataFrame(rows, "id bigint, reported_hour timestamp, mean_tmp float, min_tmp float, max_tmp float")
+    grid = realtime_day_grid(store, dt.date(2025, 3, 12)).collect()
+    assert len(grid) == 24 and grid[7].mean_tmp == 3.0
+    table = f"{scratch_dir}/hourly"
+    upsert.create_table(spark, table, store)
+    assert [(r.id, r.mean_tmp) for r in upsert.hourly_table(spark, table).collect()] == [(5, 3.0)]
