@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.plans.rollups import TENTHS, mean_of, rollup, with_temperature_tenths
+from stationflow.session import checkpoint_root
 
 CLIMATE_HALF_WINDOW_DAYS = 15
 _YEAR_DAYS = 366
@@ -72,8 +73,15 @@ def anomaly_persistence(history: DataFrame, clim: DataFrame) -> DataFrame:
 
 
 def next_day_mean_forecast(obs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Forecast of every (station, day) in ``[start, end]`` that has a daily mean on the day and the day before."""
-    daily = daily_station_means(obs)
+    """Forecast of every (station, day) in ``[start, end]`` that has a daily mean on the day and the day before.
+
+    The daily means (one row per station and day) are computed once and
+    checkpointed to the shared checkpoint folder; the climatology, the
+    persistence fit, the targets and the previous days all read that small
+    table instead of rescanning the readings.
+    """
+    checkpoint_root(obs.sparkSession)
+    daily = daily_station_means(obs).checkpoint(eager=True)
     history = daily.where(F.col("date") < F.lit(start))
     clim = climatology(history)
     phi = anomaly_persistence(history, clim)
