@@ -146,14 +146,22 @@ def report_hourly(hourly_table: DataFrame) -> DataFrame:
                     "mean_tmp", "max_tmp", "min_tmp"))
 
 
-def report_facets(mean_by_year: DataFrame, city_month: DataFrame, hourly_table: DataFrame) -> DataFrame:
-    """Filter values the pages offer, each over its whole unfiltered table."""
-    years = (mean_by_year.where(F.col("year").isNotNull())
-             .select(F.lit("distinct_years").alias("facet"), F.col("year").cast("string").alias("value")))
-    cities = city_month.select(F.lit("distinct_city").alias("facet"), F.col("ville").alias("value"))
+def report_facets(year_place_pairs: DataFrame, hourly_table: DataFrame) -> DataFrame:
+    """Filter values the pages offer, each over its whole unfiltered table.
+
+    ``year_place_pairs`` holds the distinct (``year``, ``ville``) pairs of the
+    readings with a usable temperature; both the year and the place facets
+    are read from it in one pass (one row per pair becomes up to two facet
+    rows), so the readings are aggregated once.
+    """
+    year_facet = F.when(F.col("year").isNotNull(),
+                        F.struct(F.lit("distinct_years").alias("facet"), F.col("year").cast("string").alias("value")))
+    city_facet = F.struct(F.lit("distinct_city").alias("facet"), F.col("ville").alias("value"))
+    from_readings = (year_place_pairs.select(F.explode(F.array(year_facet, city_facet)).alias("f"))
+                     .where(F.col("f").isNotNull()).select("f.facet", "f.value"))
     hours = hourly_table.select(F.lit("distinct_hours").alias("facet"),
                                 iso_text(F.col("reported_hour")).alias("value"))
-    return years.unionByName(cities).unionByName(hours).distinct()
+    return from_readings.unionByName(hours).distinct()
 
 
 def report_document(mean_by_month: DataFrame, year: int) -> DataFrame:

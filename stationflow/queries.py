@@ -274,8 +274,7 @@ def report_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = [("year", F.year("DATE")), ("ville", F.col("NAME"))]
     pairs = rollups.rollup(rollups.with_temperature_tenths(_obs(spark, tables_dir)), keys, {},
                            F.col(rollups.TENTHS))
-    return reports.report_facets(pairs.select("year"), pairs.select("ville"),
-                                 read_hourly_store(spark, tables_dir))
+    return reports.report_facets(pairs, read_hourly_store(spark, tables_dir))
 
 
 def report_document(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
