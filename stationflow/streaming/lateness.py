@@ -50,7 +50,8 @@ def late_readings(records: DataFrame, allowance: str = ALLOWANCE, buckets: int |
     order = Window.partitionBy("_bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(
         Window.unboundedPreceding, -1)
     with_inside = readings.withColumn("_inside_max", F.max("DATE").over(order))
-    joined = with_inside.join(prefix, "_bucket")
+    # One row per bucket, so the size is bounded by the bucket count.
+    joined = with_inside.join(F.broadcast(prefix), "_bucket")
     high = F.greatest(F.col("_prior_max"), F.col("_inside_max"))
     watermark = high - F.expr(f"INTERVAL {allowance}")
     return (joined.withColumn("watermark", watermark)
