@@ -28,10 +28,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_present(c: Column | str) -> Column:
-    """NULL-safe presence test: not NULL and without the ``+9999`` marker."""
+def present_filter(c: Column | str) -> Column:
+    """Presence as a filter predicate; its ``IsNotNull`` part reaches the Parquet scan."""
     c = _col(c)
-    return F.coalesce(c.isNotNull() & ~c.contains(MISSING_MARKER), F.lit(False))
+    return c.isNotNull() & ~c.contains(MISSING_MARKER)
+
+
+def is_present(c: Column | str) -> Column:
+    """NULL-safe presence test as a value: not NULL and without the ``+9999`` marker."""
+    return F.coalesce(present_filter(c), F.lit(False))
 
 
 def _packed_digits(c: Column) -> Column:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import month_key, season_of
 from stationflow.functions.measures import (
-    is_present,
     malformed_decimal,
     malformed_packed,
     packed_tenths,
+    present_filter,
 )
 from stationflow.schemas import CORE_COLUMNS
 
@@ -29,17 +29,17 @@ def core_columns(df: DataFrame) -> DataFrame:
 
 def valid_temperature(df: DataFrame) -> DataFrame:
     """Rows whose TMP is present (not NULL, no ``+9999``); nothing else is tested."""
-    return df.where(is_present("TMP"))
+    return df.where(present_filter("TMP"))
 
 
 def valid_elevation(df: DataFrame) -> DataFrame:
     """Rows whose ELEVATION is present; its text is not otherwise checked."""
-    return df.where(is_present("ELEVATION"))
+    return df.where(present_filter("ELEVATION"))
 
 
 def valid_dew(df: DataFrame) -> DataFrame:
     """Rows whose DEW is present; TMP is not tested."""
-    return df.where(is_present("DEW"))
+    return df.where(present_filter("DEW"))
 
 
 def with_tenths(df: DataFrame, source: str, name: str) -> DataFrame:
