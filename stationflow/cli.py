@@ -3,7 +3,8 @@
 Run with ``python -m stationflow.cli ...`` or ``spark-submit stationflow/cli.py ...``:
 
     query NAME --tables DIR [--out PATH] [--show N]   run one job of ``stationflow.queries``
-    publish --tables DIR --results DIR [--work DIR]   the batch job: publish every rollup table
+    publish --tables DIR (--results DIR | --jdbc-url URL [--jdbc-property K=V ...]) [--work DIR]
+                                                      the batch job: publish every rollup table
     ingest-csv --archive DIR --store DIR --checkpoint DIR
                                                       take newly landed YEAR/STATION.csv files
     ingest-lines --landing DIR --store DIR --checkpoint DIR
@@ -57,8 +58,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("publish", help="publish every rollup table")
     p.add_argument("--tables", required=True)
-    p.add_argument("--results", required=True, help="folder of published tables")
-    p.add_argument("--work", help="folder for the daily partials (default: under --results)")
+    target = p.add_mutually_exclusive_group(required=True)
+    target.add_argument("--results", help="folder of published tables")
+    target.add_argument("--jdbc-url", help="database to publish the tables to")
+    p.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
+                   help="JDBC connection property (user, password, driver, ...); repeatable")
+    p.add_argument("--work", help="folder for the daily partials (default: under --results; required with --jdbc-url)")
 
     c = sub.add_parser("ingest-csv", help="take newly landed archive CSV files into the year store")
     c.add_argument("--archive", required=True)
@@ -99,10 +104,17 @@ def run(args, spark: SparkSession) -> None:
             df.show(args.show, truncate=False)
     elif args.command == "publish":
         from stationflow.plans.publish import publish_rollups
-        from stationflow.sources.results import ParquetResults
+        from stationflow.sources.results import JdbcResults, ParquetResults
         from stationflow.sources.tables import read_observations
-        work = args.work or f"{args.results.rstrip('/')}/_daily_partials"
-        publish_rollups(read_observations(spark, args.tables), ParquetResults(spark, args.results), work).show()
+        if args.jdbc_url:
+            if not args.work:
+                raise SystemExit("--work is required with --jdbc-url")
+            properties = dict(item.split("=", 1) for item in args.jdbc_property)
+            target, work = JdbcResults(spark, args.jdbc_url, properties), args.work
+        else:
+            target = ParquetResults(spark, args.results)
+            work = args.work or f"{args.results.rstrip('/')}/_daily_partials"
+        publish_rollups(read_observations(spark, args.tables), target, work).show()
     elif args.command == "ingest-csv":
         from stationflow.sources.csv_archive import start_csv_ingest
         start_csv_ingest(spark, args.archive, args.store, args.checkpoint, available_now=args.once).awaitTermination()

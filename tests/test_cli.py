@@ -33,3 +33,13 @@ def test_publish_and_streaming_commands(spark, small_dir, scratch_dir):
 def test_every_job_is_offered(spark):
     names = cli._query_names()
     assert "publish_rollups" in names and "report_city" in names and "speed_layer_end_to_end" in names
+
+
+def test_publish_to_a_database_needs_a_work_folder():
+    import pytest
+    args = cli.build_parser().parse_args(
+        ["publish", "--tables", "t", "--jdbc-url", "jdbc:postgresql://db/x", "--jdbc-property", "user=u",
+         "--jdbc-property", "password=p=q"])
+    assert args.jdbc_url and dict(i.split("=", 1) for i in args.jdbc_property) == {"user": "u", "password": "p=q"}
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["publish", "--tables", "t"])
