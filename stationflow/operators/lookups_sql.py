@@ -16,7 +16,7 @@ SELECT {CORE_COLUMN_LIST} FROM (
   FROM observations
   WHERE STATION IS NOT NULL AND DATE IS NOT NULL
     AND DATE >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND DATE <= TIMESTAMPTZ '2023-01-01 00:00:00+00'
-    AND DATE = date_trunc('hour', DATE)
+    AND timezone('UTC', DATE) = date_trunc('hour', timezone('UTC', DATE))
 ) WHERE rn = 1
 """
 

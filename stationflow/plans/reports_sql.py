@@ -83,8 +83,8 @@ FROM hourly_store ORDER BY hourly_store.reported_hour
 
 REALTIME_DAY_GRID_SQL = """
 WITH hours AS (
-  SELECT unnest(generate_series(TIMESTAMPTZ '2025-03-09 00:00:00+00', TIMESTAMPTZ '2025-03-09 23:00:00+00',
-                                INTERVAL 1 HOUR)) AS reported_hour
+  SELECT timezone('UTC', h) AS reported_hour
+  FROM unnest(generate_series(TIMESTAMP '2025-03-09 00:00:00', TIMESTAMP '2025-03-09 23:00:00', INTERVAL 1 HOUR)) AS g(h)
 )
 SELECT h.reported_hour, lpad(CAST(hour(timezone('UTC', h.reported_hour)) AS VARCHAR), 2, '0') || ':00 - '
          || lpad(CAST(hour(timezone('UTC', h.reported_hour)) AS VARCHAR), 2, '0') || ':59' AS display_date,

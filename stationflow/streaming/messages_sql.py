@@ -44,17 +44,18 @@ SELECT "partition", "offset", STATION, DATE, t / 10 AS temperature FROM decoded
 """
 
 HOURLY_STREAM_SQL = _DECODED_FEED + """
-SELECT date_trunc('hour', DATE) AS window_start, date_trunc('hour', DATE) + INTERVAL 1 HOUR AS window_end,
+SELECT timezone('UTC', hour_utc) AS window_start, timezone('UTC', hour_utc + INTERVAL 1 HOUR) AS window_end,
        sum(t) / (count(t) * 10) AS mean_tmp, max(t) / 10 AS max_tmp, min(t) / 10 AS min_tmp
-FROM decoded WHERE t IS NOT NULL AND DATE IS NOT NULL
-GROUP BY date_trunc('hour', DATE)
+FROM (SELECT *, date_trunc('hour', timezone('UTC', DATE)) AS hour_utc FROM decoded)
+WHERE t IS NOT NULL AND DATE IS NOT NULL
+GROUP BY hour_utc
 """
 
 LATE_FEED_READINGS_SQL = _DECODED_FEED + """
 SELECT "partition", "offset", STATION, DATE, "timestamp", watermark FROM (
   SELECT "partition", "offset", STATION, DATE, arrival AS "timestamp",
          max(DATE) OVER (ORDER BY arrival, "partition", "offset"
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 MINUTE AS watermark
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - TO_MINUTES(30) AS watermark
   FROM decoded WHERE t IS NOT NULL AND DATE IS NOT NULL
 ) WHERE DATE < watermark
 """
@@ -110,9 +111,10 @@ FROM store s FULL OUTER JOIN winners w ON s.reported_hour = w.reported_hour
 
 SPEED_LAYER_END_TO_END_SQL = _DECODED_FEED + """,""" + _STORE + """,
 windows AS (
-  SELECT date_trunc('hour', DATE) AS reported_hour,
+  SELECT timezone('UTC', hour_utc) AS reported_hour,
          sum(t) / (count(t) * 10) AS mean_tmp, min(t) / 10 AS min_tmp, max(t) / 10 AS max_tmp
-  FROM decoded WHERE t IS NOT NULL AND DATE IS NOT NULL GROUP BY date_trunc('hour', DATE)
+  FROM (SELECT *, date_trunc('hour', timezone('UTC', DATE)) AS hour_utc FROM decoded)
+  WHERE t IS NOT NULL AND DATE IS NOT NULL GROUP BY hour_utc
 )
 SELECT coalesce(w.reported_hour, s.reported_hour) AS reported_hour,
        CASE WHEN w.reported_hour IS NOT NULL THEN CAST(w.mean_tmp AS FLOAT) ELSE s.mean_tmp END AS mean_tmp,

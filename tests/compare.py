@@ -8,9 +8,9 @@ import math
 import duckdb
 
 
-def duckdb_rows(sql: str, tables_dir: str, tables: list[str]) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, tables_dir: str, tables: list[str], zone: str = "UTC") -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     cur = con.execute(sql)

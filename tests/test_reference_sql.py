@@ -110,3 +110,13 @@ def test_day_reports_without_a_year_use_the_five_year_window(spark, medium_dir):
 def test_year_reports_prune_the_scan_by_date(spark, medium_dir):
     plan = queries.report_mean_by_month(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(DATE" in plan and "LessThan(DATE" in plan
+
+
+
+@pytest.mark.parametrize("name,sql,tables", CASES, ids=[c[0] for c in CASES])
+def test_reference_sql_does_not_depend_on_the_sql_session_zone(data_root, name, sql, tables):
+    tables_dir = f"{data_root}/sf0.001"
+    cols_utc, utc = duckdb_rows(sql, tables_dir, tables, "UTC")
+    cols_ist, ist = duckdb_rows(sql, tables_dir, tables, "Asia/Kolkata")
+    assert cols_utc == cols_ist
+    assert_same_rows(ist, utc, rel=0)

@@ -51,3 +51,11 @@ def test_no_python_evaluation_in_rollup_plans(spark, small_dir):
     for name, _ in ROLLUPS:
         plan = getattr(queries, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("name,sql", ROLLUPS, ids=[n for n, _ in ROLLUPS])
+def test_rollup_sql_does_not_depend_on_the_sql_session_zone(data_root, name, sql):
+    tables_dir = f"{data_root}/sf0.001"
+    _, utc = duckdb_rows(sql, tables_dir, ["observations"], "UTC")
+    _, ist = duckdb_rows(sql, tables_dir, ["observations"], "Asia/Kolkata")
+    assert_same_rows(ist, utc, rel=0)
