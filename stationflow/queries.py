@@ -42,108 +42,134 @@ def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cleaning and decoding -------------------------------------------------------
 
 def core_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with its sixteen core columns; the optional trailing ones are dropped."""
     return cleaning.core_columns(_obs(spark, tables_dir))
 
 
 def valid_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose temperature is present (the batch job's first cleaning rule)."""
     return cleaning.valid_temperature(cleaning.core_columns(_obs(spark, tables_dir)))
 
 
 def valid_elevation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose elevation is present (needed by the elevation rollup)."""
     return cleaning.valid_elevation(cleaning.core_columns(_obs(spark, tables_dir)))
 
 
 def valid_dew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose dew point is present (needed by the dew-point rollups)."""
     return cleaning.valid_dew(cleaning.core_columns(_obs(spark, tables_dir)))
 
 
 def decode_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with a usable temperature, decoded to degrees Celsius."""
     return cleaning.decode_temperature(cleaning.core_columns(_obs(spark, tables_dir)))
 
 
 def decode_dew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with a usable dew point, decoded to degrees Celsius."""
     return cleaning.decode_dew(cleaning.core_columns(_obs(spark, tables_dir)))
 
 
 def season_of_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading labelled with its calendar-quarter season."""
     return cleaning.season_of_reading(cleaning.core_columns(_obs(spark, tables_dir)))
 
 
 # Rollups ------------------------------------------------------------------------
 
 def mean_tmp_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature per UTC year over all stations."""
     return rollups.mean_tmp_by_year(_obs(spark, tables_dir))
 
 
 def mean_tmp_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature per year and month over all stations."""
     return rollups.mean_tmp_by_month(_obs(spark, tables_dir))
 
 
 def mean_tmp_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature per UTC calendar day over all stations."""
     return rollups.mean_tmp_by_day(_obs(spark, tables_dir))
 
 
 def mean_tmp_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature per year and season over all stations."""
     return rollups.mean_tmp_by_season(_obs(spark, tables_dir))
 
 
 def min_max_tmp_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest temperature per year."""
     return rollups.min_max_tmp_by_year(_obs(spark, tables_dir))
 
 
 def min_max_tmp_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest temperature per year and month."""
     return rollups.min_max_tmp_by_month(_obs(spark, tables_dir))
 
 
 def min_max_tmp_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest temperature per calendar day."""
     return rollups.min_max_tmp_by_day(_obs(spark, tables_dir))
 
 
 def min_max_tmp_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest temperature per year and season."""
     return rollups.min_max_tmp_by_season(_obs(spark, tables_dir))
 
 
 def min_max_tmp_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest temperature per place name, station, year and month."""
     return rollups.min_max_tmp_by_city_month(_obs(spark, tables_dir))
 
 
 def mean_tmp_elevation_by_station_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature and mean elevation per year and station."""
     return rollups.mean_tmp_elevation_by_station_year(_obs(spark, tables_dir))
 
 
 def mean_dew_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean dew point per year (readings with usable temperature and dew point)."""
     return rollups.mean_dew_by_year(_obs(spark, tables_dir))
 
 
 def mean_dew_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean dew point per year and month."""
     return rollups.mean_dew_by_month(_obs(spark, tables_dir))
 
 
 def mean_dew_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean dew point per calendar day."""
     return rollups.mean_dew_by_day(_obs(spark, tables_dir))
 
 
 def mean_dew_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean dew point per year and season."""
     return rollups.mean_dew_by_season(_obs(spark, tables_dir))
 
 
 def mean_tmp_dew_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature and mean dew point per month over the same readings."""
     return rollups.mean_tmp_dew_by_month(_obs(spark, tables_dir))
 
 
 def station_year_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature and latest position of every station in every year."""
     return rollups.station_year_location(_obs(spark, tables_dir))
 
 
 def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per station: reporting span, counts, names seen, latest position."""
     return rollups.station_inventory(_obs(spark, tables_dir))
 
 
 def known_elevation_tmp_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly mean, lowest and highest temperature over readings with a present elevation."""
     return rollups.known_elevation_tmp_by_year(_obs(spark, tables_dir))
 
 
 def earliest_days_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten days of the daily extremes table."""
     return rollups.earliest_days_min_max(_obs(spark, tables_dir))
 
 
@@ -157,14 +183,17 @@ def publish_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Audits and lookups ---------------------------------------------------------------
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of readings before and after each cleaning rule, for auditing a batch run."""
     return audit.row_counts(_obs(spark, tables_dir))
 
 
 def repeated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station instants reported more than once, and whether the repeats are exact copies."""
     return audit.repeated_readings(_obs(spark, tables_dir))
 
 
 def distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station id in the readings, before cleaning."""
     return audit.distinct_stations(_obs(spark, tables_dir))
 
 
@@ -176,22 +205,26 @@ def quarantine_bad_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_at(spark: SparkSession, tables_dir: str, station: str = "07777799999",
                instant: dt.datetime = dt.datetime(2023, 7, 1, 12, 0, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """All reports of one station at one exact instant."""
     return lookups.station_at(_obs(spark, tables_dir), station, instant)
 
 
 def hourly_snapshot(spark: SparkSession, tables_dir: str,
                     start: dt.datetime = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc),
                     days: int = 365) -> DataFrame:
+    """One report per station for every exact hour of a period, for the hourly replay."""
     return lookups.hourly_snapshot(_obs(spark, tables_dir), start, days)
 
 
 # Sketches ------------------------------------------------------------------------
 
 def approx_station_count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of reporting stations per year (HyperLogLog)."""
     return sketches.approx_station_count_by_year(_obs(spark, tables_dir))
 
 
 def approx_median_tmp_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median temperature per month (quantile sketch)."""
     return sketches.approx_median_tmp_by_month(_obs(spark, tables_dir))
 
 
@@ -204,15 +237,18 @@ def next_day_mean_forecast(spark: SparkSession, tables_dir: str, start: dt.date
 # Reports -------------------------------------------------------------------------
 
 def report_station_map(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
+    """The station map for one year: mean temperature and position per station."""
     obs = reports.readings_in_year(_obs(spark, tables_dir), year)
     return reports.report_station_map(rollups.station_year_location(obs), year)
 
 
 def report_mean_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature by year, labelled for the chart."""
     return reports.report_mean_by_year(rollups.mean_tmp_by_year(_obs(spark, tables_dir)))
 
 
 def report_mean_by_month(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
+    """Mean temperature by month, optionally for one year, labelled 'M-YYYY'."""
     obs = reports.readings_in_year(_obs(spark, tables_dir), year)
     return reports.report_mean_by_month(rollups.mean_tmp_by_month(obs), year)
 
@@ -226,45 +262,54 @@ def _day_report_readings(spark: SparkSession, tables_dir: str, year: int | None,
 
 def report_mean_by_day(spark: SparkSession, tables_dir: str, year: int | None = 2023,
                        as_of: dt.date = dt.date(2027, 6, 30)) -> DataFrame:
+    """Mean temperature by day for one year or the last five years, labelled 'MM/DD/YYYY'."""
     return reports.report_mean_by_day(rollups.mean_tmp_by_day(_day_report_readings(spark, tables_dir, year, as_of)),
                                       year, as_of)
 
 
 def report_mean_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature by year and season, labelled 'Season YYYY'."""
     return reports.report_mean_by_season(rollups.mean_tmp_by_season(_obs(spark, tables_dir)))
 
 
 def report_min_max_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature extremes by year and season, labelled 'Season YYYY'."""
     return reports.report_min_max_by_season(rollups.min_max_tmp_by_season(_obs(spark, tables_dir)))
 
 
 def report_min_max_by_day(spark: SparkSession, tables_dir: str, year: int | None = 2023,
                           as_of: dt.date = dt.date(2027, 6, 30)) -> DataFrame:
+    """Temperature extremes by day for one year or the last five years."""
     return reports.report_min_max_by_day(
         rollups.min_max_tmp_by_day(_day_report_readings(spark, tables_dir, year, as_of)), year, as_of)
 
 
 def report_min_max_by_month(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
+    """Temperature extremes by month, optionally for one year."""
     obs = reports.readings_in_year(_obs(spark, tables_dir), year)
     return reports.report_min_max_by_month(rollups.min_max_tmp_by_month(obs), year)
 
 
 def report_min_max_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature extremes by year, labelled for the chart."""
     return reports.report_min_max_by_year(rollups.min_max_tmp_by_year(_obs(spark, tables_dir)))
 
 
 def report_city(spark: SparkSession, tables_dir: str, city: str = "VARKOLA INTERNATIONAL AIRPORT, FI",
                 year: int | None = 2022) -> DataFrame:
+    """Monthly temperature extremes of one place, optionally for one year."""
     obs = reports.readings_in_year(_obs(spark, tables_dir), year)
     return reports.report_city(rollups.min_max_tmp_by_city_month(obs), city, year)
 
 
 def report_elevation(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
+    """Yearly mean temperature against mean elevation per station, optionally for one year."""
     obs = reports.readings_in_year(_obs(spark, tables_dir), year)
     return reports.report_elevation(rollups.mean_tmp_elevation_by_station_year(obs), year)
 
 
 def report_tmp_dew(spark: SparkSession, tables_dir: str, year: int | None = 2022) -> DataFrame:
+    """Monthly mean temperature with mean dew point, optionally for one year."""
     obs = reports.readings_in_year(_obs(spark, tables_dir), year)
     return reports.report_tmp_dew(rollups.mean_tmp_dew_by_month(obs), year)
 
@@ -278,14 +323,17 @@ def report_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_document(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
+    """The month report of one year nested with every year on offer, as one response row."""
     return reports.report_document(rollups.mean_tmp_by_month(_obs(spark, tables_dir)), year)
 
 
 def report_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hourly table in time order, for the real-time page."""
     return reports.report_hourly(read_hourly_store(spark, tables_dir))
 
 
 def realtime_day_grid(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 3, 12)) -> DataFrame:
+    """The 24 hours of the real-time page's day with their stored statistics, gaps empty."""
     return reports.realtime_day_grid(read_hourly_store(spark, tables_dir), as_of)
 
 
@@ -298,6 +346,7 @@ def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the current archive files that cannot be read, written to a quarantine and read back."""
     run = work_dir(spark, "archive_rejects")
     return archive.quarantine_rejects(read_archive_lines(spark, tables_dir), f"{run}/quarantine")
 
@@ -337,19 +386,23 @@ class _LandedTopic:
 
 
 def decode_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw reading messages decoded to the seven feed fields, broken messages as NULLs."""
     return messages.decode_readings(read_feed_messages(spark, tables_dir))
 
 
 def clean_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw readings with a usable temperature, decoded as the batch cleaning does."""
     readings = messages.clean_readings(messages.decode_readings(read_feed_messages(spark, tables_dir)))
     return readings.drop("tmp_tenths")
 
 
 def decode_hourly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly aggregate messages decoded to window bounds and measures, every version kept."""
     return messages.decode_hourly(read_hourly_messages(spark, tables_dir))
 
 
 def late_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that arrive behind a 30-minute watermark on event time."""
     return lateness.late_readings(read_feed_messages(spark, tables_dir))
 
 
