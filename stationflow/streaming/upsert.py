@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from stationflow.schemas import HOURLY_TABLE_SCHEMA
-from stationflow.sources.fs import delete
+from stationflow.sources.fs import delete, exists
 from stationflow.streaming.messages import decode_hourly
 
 TABLE_SCHEMA = StructType(
@@ -103,9 +103,25 @@ def winners(messages: DataFrame) -> DataFrame:
     )
 
 
+def _apply_staged(spark: SparkSession, staging: str, path: str) -> None:
+    _write_months(spark.read.schema(TABLE_SCHEMA).parquet(staging), path)
+    delete(spark, staging)
+
+
 def merge_batch(messages: DataFrame, batch_id: int, path: str) -> None:
-    """Merge one batch of aggregate-topic records into the table at ``path``."""
+    """Merge one batch of aggregate-topic records into the table at ``path``.
+
+    The merged rows of the touched months are first written completely to a
+    staging folder of this batch, and only then swapped into the table.  If
+    a replay of the batch finds that staging folder committed, it re-applies
+    it instead of recomputing, so a failure while months are being replaced
+    cannot lose stored hours.
+    """
     spark = messages.sparkSession
+    staging = f"{path}/_staging/{batch_id:020d}"
+    if exists(spark, f"{staging}/_SUCCESS"):
+        _apply_staged(spark, staging, path)
+        return
     new = winners(messages).withColumn("month", _month_of(F.col("reported_hour")))
     new = new.persist()
     try:
@@ -133,10 +149,8 @@ def merge_batch(messages: DataFrame, batch_id: int, path: str) -> None:
             (F.lit(max_id) + F.row_number().over(Window.orderBy("reported_hour"))).cast("bigint").alias("id"),
             *values)
         merged = kept.unionByName(added)
-        staging = f"{path}/_staging/{batch_id:020d}"
         merged.write.mode("overwrite").parquet(staging)
-        _write_months(spark.read.schema(TABLE_SCHEMA).parquet(staging), path)
-        delete(spark, staging)
+        _apply_staged(spark, staging, path)
     finally:
         new.unpersist()
 

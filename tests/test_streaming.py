@@ -240,3 +240,34 @@ def test_an_hour_stored_twice_keeps_its_later_insert(spark, scratch_dir):
     table = f"{scratch_dir}/hourly"
     upsert.create_table(spark, table, store)
     assert [(r.id, r.mean_tmp) for r in upsert.hourly_table(spark, table).collect()] == [(5, 3.0)]
+
+
+def test_a_merge_interrupted_while_replacing_months_is_completed_by_its_replay(spark, medium_dir, scratch_dir,
+                                                                              monkeypatch):
+    import pathlib
+
+    from stationflow.sources.tables import read_hourly_messages, read_hourly_store
+    msgs = read_hourly_messages(spark, medium_dir)
+    clean = f"{scratch_dir}/clean"
+    upsert.create_table(spark, clean, read_hourly_store(spark, medium_dir))
+    upsert.merge_batch(msgs, 0, clean)
+    expected = sorted(tuple(r) for r in upsert.hourly_table(spark, clean).collect())
+
+    table = f"{scratch_dir}/interrupted"
+    upsert.create_table(spark, table, read_hourly_store(spark, medium_dir))
+    real = upsert._write_months
+
+    def crash_midway(df, path):
+        # Simulated failure: one touched month is removed and the job dies.
+        victim = sorted(p for p in pathlib.Path(path).iterdir() if p.name.startswith("month=2025-03"))[0]
+        for f in victim.iterdir():
+            f.unlink()
+        victim.rmdir()
+        raise RuntimeError("made-up failure while replacing months")
+
+    monkeypatch.setattr(upsert, "_write_months", crash_midway)
+    with pytest.raises(RuntimeError):
+        upsert.merge_batch(msgs, 0, table)
+    monkeypatch.setattr(upsert, "_write_months", real)
+    upsert.merge_batch(msgs, 0, table)
+    assert sorted(tuple(r) for r in upsert.hourly_table(spark, table).collect()) == expected
