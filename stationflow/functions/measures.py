@@ -57,8 +57,8 @@ def malformed_packed(c: Column | str) -> Column:
 
 
 # Elevations are summed as exact decimals so that means do not depend on the
-# order in which partial sums meet; 29 integer and 9 fraction digits.
-ELEVATION_DECIMAL = "decimal(38,9)"
+# order in which partial sums meet; 20 integer and 18 fraction digits.
+ELEVATION_DECIMAL = "decimal(38,18)"
 
 
 def decimal_value(c: Column | str) -> Column:
