@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, packing, quality, secret_scan, tokens
+from stationflow.llm import language, packing, passages, quality, secret_scan, tokens
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -68,3 +68,10 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(joined(F.filter("findings", lambda f: f.kind != "entropy")), 256).alias("base_sha256"),
         joined(F.col("findings")).alias("spans"), count("entropy").alias("n_entropy"))
+
+
+def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 13 words or more that an earlier one has."""
+    cut = passages.cut_repeated_passages(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.size("passages").alias("n_passages"))
