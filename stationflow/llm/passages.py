@@ -65,19 +65,6 @@ def joined(words: Words, kept: np.ndarray) -> pa.Array:
                     pa.string())
 
 
-def passages_of(covered: np.ndarray, first: np.ndarray) -> pa.Array:
-    """Maximal runs of covered words in each text, as word numbers with the end not included."""
-    edge = np.zeros(len(covered) + 1, dtype=bool)
-    edge[first] = True
-    before = np.concatenate([[False], covered[:-1]]) & ~edge[:-1] if len(covered) else covered
-    after = np.concatenate([covered[1:], [False]]) & ~edge[1:] if len(covered) else covered
-    start, end = np.flatnonzero(covered & ~before), np.flatnonzero(covered & ~after) + 1
-    offsets = np.searchsorted(start, first)
-    base = first[np.searchsorted(first, start, side="right") - 1]
-    spans = pa.StructArray.from_arrays([pa.array(start - base), pa.array(end - base)], ["start", "end"])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
-
-
 def cut_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Cut every passage of at least ``least_words`` words that a document with a smaller id has too.
 
@@ -115,7 +102,7 @@ def cut_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
         covered = np.cumsum(depth[:-1]) > 0
         removed = np.diff(np.concatenate([[0], np.cumsum(covered)])[words.first])
         return pa.table({"doc_id": table.column("doc_id"), "n_words": np.diff(words.first), "n_removed": removed,
-                         "passages": passages_of(covered, words.first), "kept": joined(words, ~covered)})
+                         "passages": shards.spans_of(covered, words.first), "kept": joined(words, ~covered)})
 
     asked = shards.per_shard(texts, seeds, shards.MESSAGE)
     compared = shards.per_shard_with(texts, shards.found_elsewhere(asked), extended, shards.MESSAGE)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, packing, passages, quality, secret_scan, tokens
+from stationflow.llm import language, packing, passages, quality, secret_scan, suffixes, tokens
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -75,3 +75,10 @@ def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = passages.cut_repeated_passages(table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"),
                       F.size("passages").alias("n_passages"))
+
+
+def unrepeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes or more that an earlier one has."""
+    cut = suffixes.cut_repeated_strings(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

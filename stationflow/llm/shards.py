@@ -112,6 +112,19 @@ def answered(table: pa.Table) -> np.ndarray:
     return np.sort(np.frombuffer(b"".join(table.column("hashes").to_pylist()), dtype=np.uint64))
 
 
+def spans_of(covered: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Maximal runs of covered items in each text, numbered from its first item, with the end not included."""
+    edge = np.zeros(len(covered) + 1, dtype=bool)
+    edge[first] = True
+    before = np.concatenate([[False], covered[:-1]]) & ~edge[:-1] if len(covered) else covered
+    after = np.concatenate([covered[1:], [False]]) & ~edge[1:] if len(covered) else covered
+    start, end = np.flatnonzero(covered & ~before), np.flatnonzero(covered & ~after) + 1
+    offsets = np.searchsorted(start, first)
+    base = first[np.searchsorted(first, start, side="right") - 1]
+    spans = pa.StructArray.from_arrays([pa.array(start - base), pa.array(end - base)], ["start", "end"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
+
+
 def found_elsewhere(asked: DataFrame) -> DataFrame:
     """To each shard, those of its hashes that another shard has sent too."""
     def compare(table: pa.Table) -> pa.Table:
