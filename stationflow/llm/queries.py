@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, packing, passages, quality, secret_scan, suffixes, tokens
+from stationflow.llm import language, packing, passages, quality, secret_scan, similar, suffixes, tokens
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -82,3 +82,8 @@ def unrepeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = suffixes.cut_repeated_strings(table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near duplicates: each with the first of its group."""
+    return similar.similar_documents(table(spark, tables_dir, "documents"))
