@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, packing, passages, quality, secret_scan, similar, suffixes, tokens
+from stationflow.llm import language, packing, passages, quality, secret_scan, similar, suffixes, tokens, vectors
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -87,3 +87,8 @@ def unrepeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near duplicates: each with the first of its group."""
     return similar.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which embeddings are near duplicates: links of each, and the first of its group."""
+    return vectors.similar_vectors(table(spark, tables_dir, "embeddings"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm import shards
 from stationflow.llm.batches import id_and_text
-from stationflow.llm.bpe import ragged
+from stationflow.llm.blocks import in_block_pairs
 from stationflow.llm.components import connected_components
 from stationflow.llm.hashing import mixed, run_hashes, split_words, word_hashes
 from stationflow.session import checkpoint_root
@@ -227,16 +227,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     met = (entered.where("range is not null").select("range", "shard", "hashes", "ids")
            .groupBy("range").applyInArrow(candidates, "a bigint, b bigint"))
     groups = connected_components(met).withColumnRenamed("component_id", "candidates")
-    blocks = groups.groupBy("candidates").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (sets.where("shared is not null").dropDuplicates(["doc_id"])
-               .join(groups.withColumnRenamed("id", "doc_id"), "doc_id").join(blocks, "candidates")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("candidates", "doc_id", "n_shingles", "shared",
-                       F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("candidates"), F.lit(count * 4)))
-                       .otherwise(F.col("candidates")).alias("task"),
-                       F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
-                       (F.col("blocks") > 1).alias("large")))
+    members = in_block_pairs(
+        sets.where("shared is not null").dropDuplicates(["doc_id"]).join(groups.withColumnRenamed("id", "doc_id"), "doc_id"),
+        "candidates", "doc_id", BLOCK)
+    # Small groups share a task with others.
+    members = members.select(
+        "candidates", "doc_id", "n_shingles", "shared", "one", "two", (F.col("blocks") > 1).alias("large"),
+        F.when(F.col("blocks") > 1, F.col("candidates")).otherwise(F.pmod(F.xxhash64("candidates"), F.lit(4 * count))).alias("task"))
     links = members.groupBy("task", "large", "one", "two").applyInArrow(compare, "a bigint, b bigint")
     copies = sets.where("same_as <> doc_id").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
     found = connected_components(links.union(copies)).withColumnRenamed("id", "doc_id")
