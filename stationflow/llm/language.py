@@ -78,6 +78,16 @@ def best_language(text: str, encoders: dict[str, zstandard.ZstdCompressor]) -> t
     return sizes[0][1], margin
 
 
+def encoders_of(samples: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
+    return {lang: zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=prepared(sample))
+            for lang, sample in samples.items()}
+
+
+def identified(text: str | None, encoders: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
+    """Language and margin of a text, or ``und`` and 0 if there is no telling."""
+    return best_language(text, encoders) if text and encoders and LETTER.search(text) else (UNDETERMINED, 0.0)
+
+
 def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     """The language of every whole text, by dictionaries from ``learn_languages``.
 
@@ -88,11 +98,8 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     null ids stay apart; other columns are not read.
     """
     def work(_, texts: pa.Array) -> dict:
-        encoders = {
-            lang: zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=prepared(sample))
-            for lang, sample in samples.items()}
-        found = [best_language(t, encoders) if t and encoders and LETTER.search(t) else (UNDETERMINED, 0.0)
-                 for t in texts.to_pylist()]
+        encoders = encoders_of(samples)
+        found = [identified(t, encoders) for t in texts.to_pylist()]
         return {"lang_pred": pa.array([lang for lang, _ in found], pa.string()),
                 "score": pa.array([margin / (margin + LEAST_MARGIN) for _, margin in found], pa.float64()),
                 "accepted": pa.array([margin >= LEAST_MARGIN for _, margin in found], pa.bool_())}
@@ -111,3 +118,20 @@ def prepared(sample: bytes) -> zstandard.ZstdCompressionDict:
         known = _prepared[key] = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         known.precompute_compress(level=LEVEL)
     return known
+
+
+def keep_identified(docs: DataFrame, samples: dict[str, bytes], text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is plain, with all their columns.
+
+    What ``identify_languages`` does not accept goes: null texts, texts without
+    a letter, and those that two languages' dictionaries fit almost equally well.
+    """
+    column = docs.columns.index(text_column)
+
+    def run(batches):
+        encoders = encoders_of(samples)
+        for batch in batches:
+            kept = [identified(t, encoders)[1] >= LEAST_MARGIN for t in batch.column(column).to_pylist()]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, packing, passages, quality, secret_scan, similar, suffixes, tokens, vectors
+from stationflow.llm import language, lines, packing, passages, quality, secret_scan, similar, suffixes, tokens, vectors
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -92,3 +92,10 @@ def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which embeddings are near duplicates: links of each, and the first of its group."""
     return vectors.similar_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the lines that occur earlier, up to an edit."""
+    left = lines.drop_repeated_lines(table(spark, tables_dir, "documents"))
+    return left.select("row.doc_id", "n_lines", F.size("dropped").cast("bigint").alias("n_dropped"), "dropped",
+                       F.sha2(F.coalesce("row.text", F.lit("")), 256).alias("kept_sha256"))
