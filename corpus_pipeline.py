@@ -26,8 +26,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that occur earlier; those of which nothing is left go."""
-    left = lines.drop_repeated_lines(docs)
-    return recounted(left.where((F.size("dropped") == 0) | (F.trim("row.text") != "")).select("row.*"))
+    shortened = (lines.drop_repeated_lines(docs).where("n_dropped > 0").dropDuplicates(["doc_id", "text_hash"])
+                 .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("text").alias("_text")))
+    left = docs.join(shortened, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    return recounted(left.where("_hash is null or trim(_text) <> ''")
+                     .withColumn("text", F.coalesce("_text", "text")).select(docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

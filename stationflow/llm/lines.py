@@ -1,10 +1,10 @@
-"""Line deduplication: lines that an earlier document, or the same one, has already, up to a few edits.
+"""Line deduplication: lines that an earlier document has already, up to a few edits.
 
 A line that is within EDITS edits of another has one of its EDITS + 1 segments
 in common with it, at nearly the same place.  So every distinct line is entered
 under its segments, and looked up under those of its own substrings that can be
 a segment of a line of its length or a little less.  Only lines that meet this
-way are fetched and compared, by an edit distance that looks at the diagonals
+way and have about the same letters are fetched and compared, by an edit distance that looks at the diagonals
 within the limit alone.
 
 Everything is an expression or a join: lines are known by hashes, and texts are
@@ -14,14 +14,19 @@ distinct line after the first aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.session import checkpoint_root
+from stationflow.llm.batches import id_and_text
 
 EDITS = 1
 #: Shorter lines are left alone: they recur by chance, and an edit makes another line of them.
 LEAST_CHARACTERS = 20
+NULL_ID = 2**63 - 1
+#: Frequent letters, at most eight.
+LETTERS = "eai"
 
 
 def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -55,60 +60,71 @@ def wanted_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return keys
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Drop every line that is within ``edits`` edits of an earlier one.
+def letter_counts(line: Column) -> Column:
+    """How often each of the LETTERS occurs, a byte for each."""
+    counts = [F.shiftleft((F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))).cast("bigint").bitwiseAND(255), 8 * i)
+              for i, letter in enumerate(LETTERS)]
+    return reduce(Column.bitwiseOR, counts)
+
+
+def letters_apart(one: str, other: str) -> Column:
+    """By how much letter counts differ at least.  An edit changes two of them by one at most."""
+    byte = lambda counts, i: F.shiftrightunsigned(counts, 8 * i).bitwiseAND(255)
+    apart = [F.pmod(byte(one, i) - byte(other, i), F.lit(256)) for i in range(len(LETTERS))]
+    return reduce(Column.__add__, [F.least(a, 256 - a) for a in apart])
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    """Drop every line that is within ``edits`` edits of a line of a document with a smaller id.
 
-    Lines are ordered by document id and then by place; they are judged on the
-    input, not on what is left.  Returns the rows and columns of ``docs`` in a
-    struct ``row``, with its text shortened, n_lines, and dropped, the numbers
-    of the lines dropped, from 0 and ascending.  A null text stays null and has
-    no lines; an empty one has one, which is too short to be dropped.  A null id
-    comes after all others.  Rows with equal id and text count as one document.
+    Lines are judged on the input, not on what is left.  Returns one row for
+    each row of ``docs``: doc_id, n_lines, n_dropped, the text left, and
+    text_hash, which tells by the text given which of several rows with one id
+    it is.  A null text stays null and has no lines.  A null id counts as larger than all
+    others; rows with equal ids never drop lines of each other, and repeats
+    within a document stay.  Other columns are not read.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.coalesce(F.col(id_column).cast("bigint"), F.lit(2**63 - 1)).alias("doc"), F.col(text_column).alias("text"))
-    rows = rows.withColumn("document", F.xxhash64("doc", "text"))
-    lines = (rows.select("doc", "document", F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
+    texts = id_and_text(docs).select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc"), "text")
+    lines = (texts.select("doc", F.explode(F.split("text", "\n", -1)).alias("line"))
              .withColumn("length", F.length("line")).where(F.col("length") >= LEAST_CHARACTERS)
-             .withColumn("hash", F.xxhash64("line", F.hash("line"))))
-    place = F.struct("doc", "document", "number")
+             .withColumn("hash", F.xxhash64("line")))
 
     own, wanted = own_keys(F.col("line"), F.col("length"), edits), wanted_keys(F.col("line"), F.col("length"), edits)
-    distinct = (lines.groupBy("hash").agg(F.min(F.struct("doc", "document", "number", "length")).alias("first"),
-                                          F.min(F.struct(F.array(*own).alias("own"), F.array(*wanted).alias("wanted"))).alias("keys"),
-                                          F.count("*").alias("times"))
-                .checkpoint())
-    entered = distinct.select("hash", "first", F.explode("keys.own").alias("key"))
-    sought = distinct.select(F.col("hash").alias("other"), F.col("first").alias("other_first"), F.explode("keys.wanted").alias("key"))
-    pairs = (entered.join(sought, "key").where("hash <> other")
-             .select(F.least("first", "other_first").alias("early"), F.greatest("first", "other_first").alias("late"),
-                     F.when(F.col("first") > F.col("other_first"), F.col("hash")).otherwise(F.col("other")).alias("hash"))
-             .distinct().checkpoint())
-
-    texts = rows.repartition("document")
-    needed = (pairs.select(F.explode(F.array("early", "late")).alias("at"))
-              .groupBy("at.document").agg(F.collect_set("at.number").alias("numbers")))
-    found = (texts.join(needed, "document")
-             .select("document", F.explode("numbers").alias("number"), F.split("text", "\n", -1).alias("lines"))
-             .select("document", "number", F.get("lines", "number").alias("line")).distinct())
-    side = lambda name: found.select(F.col("document").alias(f"{name}_document"), F.col("number").alias(f"{name}_number"),
-                                     F.col("line").alias(f"{name}_line"))
-    near = (pairs.select("hash", F.col("early.document").alias("early_document"), F.col("early.number").alias("early_number"),
-                         F.col("late.document").alias("late_document"), F.col("late.number").alias("late_number"))
-            .join(side("early"), ["early_document", "early_number"]).join(side("late"), ["late_document", "late_number"])
-            .where(F.levenshtein("early_line", "late_line", edits) >= 0)
+    keys = {f"own{i}": k for i, k in enumerate(own)} | {f"wanted{i}": k for i, k in enumerate(wanted)}
+    distinct = (lines.select("doc", "hash", letter_counts(F.col("line")).alias("letters"),
+                             *[k.alias(name) for name, k in keys.items()])
+                .groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("times"), F.first("letters").alias("letters"),
+                                     *[F.first(name).alias(name) for name in keys]))
+    among = lambda kind: F.explode(F.array(*[name for name in keys if name.startswith(kind)])).alias("key")
+    entered = distinct.select("hash", "first", "letters", among("own"))
+    sought = distinct.select(F.col("hash").alias("other"), F.col("first").alias("other_first"),
+                             F.col("letters").alias("other_letters"), among("wanted"))
+    later = F.col("first") > F.col("other_first")
+    pairs = (entered.join(sought, "key").where("hash <> other and first <> other_first")
+             .where(letters_apart("letters", "other_letters") <= 2 * edits)
+             .select(F.when(later, F.struct("hash", "first")).otherwise(F.struct(F.col("other").alias("hash"), F.col("other_first").alias("first"))).alias("late"),
+                     F.when(later, F.struct(F.col("other").alias("hash"), F.col("other_first").alias("first"))).otherwise(F.struct("hash", "first")).alias("early"))
+             .distinct())
+
+    dealt = texts.repartition("doc")
+    needed = (pairs.select(F.explode(F.array("late", "early")).alias("line"))
+              .groupBy(F.col("line.first").alias("doc")).agg(F.collect_set("line.hash").alias("hashes")))
+    found = (dealt.join(needed, "doc").select("hashes", F.explode(F.split("text", "\n", -1)).alias("line"))
+             .withColumn("hash", F.xxhash64("line")).where(F.array_contains("hashes", F.col("hash")))
+             .select("hash", "line").distinct())
+    near = (pairs.select(F.col("late.hash").alias("hash"), F.col("early.hash").alias("early"))
+            .join(found, "hash").join(found.select(F.col("hash").alias("early"), F.col("line").alias("early_line")), "early")
+            .where(F.levenshtein("line", "early_line", edits) >= 0)
             .select("hash", F.lit(True).alias("near")).distinct())
 
-    repeated = (distinct.join(near, "hash", "left").where("near or times > 1")
-                .select("hash", F.struct("first.doc", "first.document", "first.number").alias("first"), "near"))
-    dropped = (lines.select("hash", place.alias("place")).join(repeated, "hash")
-               .where(F.coalesce("near", F.lit(False)) | (F.col("place") > F.col("first")))
-               .groupBy("place.document").agg(F.sort_array(F.collect_set("place.number")).alias("dropped")))
-    left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("dropped", i))
-    return (texts.join(dropped, "document", "left")
-            .withColumn("text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .select(F.col("row").withField(f"`{text_column}`", F.col("text")).alias("row"),
-                    F.when(F.col(f"row.`{text_column}`").isNull(), 0).otherwise(F.size(F.split(f"row.`{text_column}`", "\n", -1))).cast("bigint").alias("n_lines"),
-                    F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")))
+    repeated = distinct.select("hash", "first", "times").join(near, "hash", "left").where("near or times > 1")
+    dropped = (lines.select("hash", "doc").join(repeated, "hash").where("near or doc > first")
+               .groupBy("doc").agg(F.collect_set("hash").alias("dropped")))
+    split = F.split("text", "\n", -1)
+    kept = F.filter(split, lambda line: (F.length(line) < LEAST_CHARACTERS) | ~F.array_contains("dropped", F.xxhash64(line)))
+    left = (dealt.join(dropped, "doc", "left")
+            .withColumn("lines", F.when(F.col("dropped").isNotNull(), kept).otherwise(split)))
+    count = lambda lines: F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("bigint")
+    return left.select(F.nullif("doc", F.lit(NULL_ID)).alias("doc_id"), count(split).alias("n_lines"),
+                       (count(split) - count("lines")).alias("n_dropped"), F.array_join("lines", "\n").alias("text"),
+                       F.xxhash64("text").alias("text_hash"))

@@ -97,5 +97,4 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the lines that occur earlier, up to an edit."""
     left = lines.drop_repeated_lines(table(spark, tables_dir, "documents"))
-    return left.select("row.doc_id", "n_lines", F.size("dropped").cast("bigint").alias("n_dropped"), "dropped",
-                       F.sha2(F.coalesce("row.text", F.lit("")), 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
