@@ -4,12 +4,26 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.session import checkpoint_root
 
 
+def least_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first item that each item reaches along the pairs."""
+    label = np.arange(count)
+    while True:
+        before = label.copy()
+        least = np.minimum(label[left], label[right])
+        np.minimum.at(label, left, least)
+        np.minimum.at(label, right, least)
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The least id reachable from each id that has an edge.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from stationflow.llm import shards
 from stationflow.llm.batches import id_and_text
 from stationflow.llm.bpe import ragged
-from stationflow.llm.hashing import Words, run_hashes, sliding, split_words, word_hashes
+from stationflow.llm.hashing import Words, mixed, run_hashes, sliding, split_words, word_hashes
 
 LEAST_WORDS = 13
 SEED_WORDS = 6
@@ -45,7 +45,9 @@ class Runs:
 
     def seeds(self) -> np.ndarray:
         seed_words = min(SEED_WORDS, self._length)
-        return sliding(np.minimum, run_hashes(self._hashes, seed_words), self._length - seed_words + 1)[self.first]
+        lowest = sliding(np.minimum, run_hashes(self._hashes, seed_words), self._length - seed_words + 1)
+        # Lowest hashes are low numbers; mixed again, they spread over all ranges.
+        return mixed(lowest[self.first])
 
     def hashes(self) -> np.ndarray:
         return run_hashes(self._hashes, self._length)[self.first]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from stationflow.llm import shards
 from stationflow.llm.batches import id_and_text
 from stationflow.llm.blocks import in_block_pairs
-from stationflow.llm.components import connected_components
+from stationflow.llm.components import connected_components, least_reached
 from stationflow.llm.hashing import mixed, run_hashes, split_words, word_hashes
 from stationflow.session import checkpoint_root
 
@@ -193,7 +193,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         shared = elsewhere | inside
         hashes, entered = entries(shingles, offsets, rarity, shared, stands)
         order = np.argsort(hashes)
-        sent = shards.messages(shard, hashes[order], ids[entered[order]], count)
+        sent = shards.messages(shard, hashes[order], ids[entered[order]], max(1, count // 4))
         candidate = np.zeros(len(size), dtype=bool)
         candidate[entered] = True
         sets = pa.table({
@@ -204,11 +204,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             ["doc_id", "n_shingles", "same_as", "shared", "range", "shard", "hashes", "ids"])
 
     def candidates(table: pa.Table) -> pa.Table:
+        # All members of a list lead to its first one; of what is connected within the range, one link each is enough.
         hashes, ids, _ = shards.received(table)
         starts = shards.starts_of_equals(hashes)
-        least = np.repeat(np.minimum.reduceat(ids, starts), np.diff(starts, append=len(ids)))
-        pairs = np.unique(np.stack([ids, least])[:, ids != least], axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+        known, which = np.unique(ids, return_inverse=True)
+        label = least_reached(len(known), which, np.repeat(which[starts], np.diff(starts, append=len(ids))))
+        linked = label != np.arange(len(known))
+        return pa.table({"a": known[linked], "b": known[label[linked]]})
 
     def compare(table: pa.Table) -> pa.Table:
         order = np.argsort(np.asarray(table.column("candidates")), kind="stable")

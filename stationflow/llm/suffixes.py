@@ -35,8 +35,11 @@ LEAST_BYTES = 50
 SEED_BYTES = 16
 #: Windows in a run at most: the first and the last of them then cover it, and a bit for each fits a 64-bit mask.
 RUN_WINDOWS = 48
-#: Bytes of text in a shard, on average; every byte takes part in several arrays of 64-bit values.
-SHARD_BYTES = 2 << 20
+#: Bytes of text in a shard, on average.
+SHARD_BYTES = 3 << 20
+BLOCK_BYTES = 1 << 17
+#: Suffix arrays made for the text that one task gets, dealt by seed; a byte takes up to a hundred in the making.
+PARTS = 16
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 SCHEMA = ("doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
@@ -57,35 +60,44 @@ class Runs:
 
     def __init__(self, texts: pa.Array):
         self.data, self.offsets = utf8_bytes(texts)
-        keys = eight_bytes(self.data)
-        windows = len(self.data) - LEAST_BYTES + 1
-        if windows <= 0:
-            nothing = np.zeros(0, dtype=np.int64)
-            self.start, self.count, self.document = nothing, nothing, nothing
-            self.seed = self.hash = nothing.astype(np.uint64)
-            return
-        seeds = sliding(np.minimum, mixed(keys[:-8] * _FACTOR + keys[8:])[:len(self.data) - SEED_BYTES + 1],
-                        LEAST_BYTES - SEED_BYTES + 1)
-        # A window is whole if it ends within the document in which it starts.
-        whole = np.ones(windows + 1, dtype=bool)
-        for at in self.offsets[1:].tolist():
-            whole[max(0, at - LEAST_BYTES + 1):at] = False
-        whole[-1] = False
-        new = whole[:-1].copy()
-        new[1:] &= (seeds[1:] != seeds[:-1]) | ~whole[:-2]
-        start = np.flatnonzero(new)
-        stops = np.flatnonzero(~whole)
-        end = np.minimum(np.append(start[1:], windows), stops[np.searchsorted(stops, start)])
-        parts = -(-(end - start) // RUN_WINDOWS)
-        self.start = np.repeat(start, parts) + RUN_WINDOWS * ragged(np.zeros(len(parts), np.int64), parts)
-        self.count = np.minimum(RUN_WINDOWS, np.repeat(end, parts) - self.start)
-        self.seed = seeds[self.start]
+        # A few documents at a time, so that the arrays with a number for each byte stay in the processor's cache.
+        blocks = self.offsets // BLOCK_BYTES
+        cuts = self.offsets[np.flatnonzero(np.diff(blocks, prepend=-1))].tolist() + [len(self.data)]
+        parts = [runs_of(self.data[a:b], self.offsets[(self.offsets >= a) & (self.offsets <= b)] - a) for a, b in zip(cuts, cuts[1:])]
+        join = lambda i, kind: np.concatenate([np.zeros(0, dtype=kind), *(part[i] for part in parts)])
+        sizes = [len(part[0]) for part in parts]
+        self.start = join(0, np.int64) + np.repeat(np.array(cuts[:-1], dtype=np.int64), sizes)
+        self.count, self.seed, self.hash = join(1, np.int64), join(2, np.uint64), join(3, np.uint64)
         self.document = np.searchsorted(self.offsets, self.start, side="right") - 1
-        self.hash = np.zeros(len(self.start), dtype=np.uint64)
-        for at in (self.start, self.start + self.count - 1):
-            for step in (*range(0, LEAST_BYTES - 8, 8), LEAST_BYTES - 8):
-                self.hash = mixed(self.hash * _FACTOR + keys[at + step])
-        self.hash = mixed(self.hash + self.count.astype(np.uint64))
+
+
+def runs_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, number of windows, seed and hash of each run of some documents."""
+    windows = len(data) - LEAST_BYTES + 1
+    if windows <= 0:
+        return tuple(np.zeros(0, dtype=kind) for kind in (np.int64, np.int64, np.uint64, np.uint64))
+    keys = eight_bytes(data)
+    seeds = sliding(np.minimum, mixed(keys[:-8] * _FACTOR + keys[8:])[:len(data) - SEED_BYTES + 1],
+                    LEAST_BYTES - SEED_BYTES + 1)
+    # A window is whole if it ends within the document in which it starts.
+    whole = np.ones(windows + 1, dtype=bool)
+    for at in offsets[1:].tolist():
+        whole[max(0, at - LEAST_BYTES + 1):at] = False
+    whole[-1] = False
+    new = whole[:-1].copy()
+    new[1:] &= (seeds[1:] != seeds[:-1]) | ~whole[:-2]
+    start = np.flatnonzero(new)
+    stops = np.flatnonzero(~whole)
+    end = np.minimum(np.append(start[1:], windows), stops[np.searchsorted(stops, start)])
+    parts = -(-(end - start) // RUN_WINDOWS)
+    first = np.repeat(start, parts) + RUN_WINDOWS * ragged(np.zeros(len(parts), np.int64), parts)
+    count = np.minimum(RUN_WINDOWS, np.repeat(end, parts) - first)
+    hashes = np.zeros(len(first), dtype=np.uint64)
+    for at in (first, first + count - 1):
+        for step in (*range(0, LEAST_BYTES - 8, 8), LEAST_BYTES - 8):
+            hashes = mixed(hashes * _FACTOR + keys[at + step])
+    # Lowest hashes are low numbers; mixed again, they spread over all ranges.
+    return first, count, mixed(seeds[first]), mixed(hashes + count.astype(np.uint64))
 
 
 def ranks_of(data: np.ndarray) -> np.ndarray:
@@ -170,7 +182,12 @@ def compare_texts(table: pa.Table) -> pa.Table:
     hashes, ids = unpacked(table, "hashes"), unpacked(table, "ids", np.int64)
     length = unpacked(table, "lengths", np.uint8).astype(np.int64)
     senders = np.repeat(np.asarray(table.column("shard")), [len(h) // 8 for h in table.column("hashes").to_pylist()])
-    masks = repeated_windows(unpacked(table, "texts", np.uint8), length, ids)
+    data, begin = unpacked(table, "texts", np.uint8), np.cumsum(length) - length
+    part, masks = unpacked(table, "parts", np.uint8), np.zeros(len(ids), dtype=np.uint64)
+    for i in range(PARTS):
+        own = np.flatnonzero(part == i)
+        if len(own):
+            masks[own] = repeated_windows(data[ragged(begin[own], length[own])], length[own], ids[own])
     found = masks > 0
     return replies(PARTLY, senders[found], hashes[found], masks[found])
 
@@ -197,10 +214,12 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     def seeds(shard: int, table: pa.Table) -> pa.Table:
         return shards.messages(shard, shards.distinct(Runs(shards.one_array(table.column("text"))).seed), None, count)
 
-    def distinct_runs(runs: Runs, ids: np.ndarray) -> np.ndarray:
-        """One run for each text that occurs, that of the least id, sorted by seed."""
-        order = np.lexsort((ids, runs.hash, runs.seed))
-        return order[shards.starts_of_equals(runs.hash[order])]
+    def distinct_runs(runs: Runs, ids: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """One run for each text among the chosen ones, that of the least id, sorted by seed."""
+        chosen = np.flatnonzero(among)
+        order = chosen[np.lexsort((ids[chosen], runs.hash[chosen]))]
+        one = order[shards.starts_of_equals(runs.hash[order])]
+        return one[np.argsort(runs.seed[one])]
 
     def run_hashes(shard: int, table: pa.Table, reply: pa.Table) -> pa.Table:
         runs = Runs(shards.one_array(table.column("text")))
@@ -212,8 +231,7 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
             several = np.minimum.reduceat(ids[order], starts) < np.maximum.reduceat(ids[order], starts)
             inside[order] = np.repeat(several, np.diff(starts, append=len(order)))
         shared = inside | shards.contained(runs.seed, shards.answered(reply))
-        one = distinct_runs(runs, ids)
-        one = one[shared[one]]
+        one = distinct_runs(runs, ids, shared)
         which, cuts, ends = by_range(runs.seed[one])
         packed = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())
         return pa.table({"range": which, "shard": np.full(len(cuts), shard, np.int32), "seeds": packed(runs.seed[one]),
@@ -222,14 +240,15 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
     def run_texts(shard: int, table: pa.Table, reply: pa.Table) -> pa.Table:
         runs = Runs(shards.one_array(table.column("text")))
         ids = shards.ids_of(table.column("doc_id"))[runs.document]
-        one = distinct_runs(runs, ids)
-        one = one[shards.contained(runs.hash[one], shards.answered(reply.filter(pc.equal(reply["kind"], WANTED))))]
+        wanted = shards.answered(reply.filter(pc.equal(reply["kind"], WANTED)))
+        one = distinct_runs(runs, ids, shards.contained(runs.hash, wanted))
         which, cuts, ends = by_range(runs.seed[one])
         length = runs.count[one] + LEAST_BYTES - 1
         data, bounds = runs.data[ragged(runs.start[one], length)], np.concatenate([[0], np.cumsum(length)])
         packed = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())
         return pa.table({"range": which, "shard": np.full(len(cuts), shard, np.int32), "hashes": packed(runs.hash[one]),
                          "ids": packed(ids[one]), "lengths": packed(length.astype(np.uint8)),
+                         "parts": packed((runs.seed[one] % np.uint64(PARTS)).astype(np.uint8)),
                          "texts": pa.array([data[bounds[a]:bounds[b]].tobytes() for a, b in zip(cuts, ends)], pa.binary())})
 
     def cut(_, table: pa.Table, reply: pa.Table) -> pa.Table:
@@ -254,7 +273,7 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
             at = runs.start[some[(masks[some] >> np.uint64(bit) & np.uint64(1)).astype(bool)]] + bit
             depth[at] += 1
             depth[at + LEAST_BYTES] -= 1
-        covered = np.cumsum(depth[:-1]) > 0
+        covered = np.cumsum(depth[:-1], dtype=np.int32) > 0
         return pa.table({
             "doc_id": table.column("doc_id"), "n_bytes": np.diff(runs.offsets),
             "n_removed": np.diff(np.concatenate([[0], np.cumsum(covered)])[runs.offsets]),
@@ -267,6 +286,6 @@ def cut_repeated_strings(docs: DataFrame) -> DataFrame:
                                    "range int, shard int, seeds binary, hashes binary, ids binary")
     compared = hashed.groupBy("range").applyInArrow(compare_runs, REPLY)
     sent = shards.per_shard_with(texts, compared, run_texts,
-                                 "range int, shard int, hashes binary, ids binary, lengths binary, texts binary")
+                                 "range int, shard int, hashes binary, ids binary, lengths binary, parts binary, texts binary")
     partly = sent.groupBy("range").applyInArrow(compare_texts, REPLY)
     return shards.per_shard_with(texts, compared.unionByName(partly), cut, SCHEMA)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.blocks import in_block_pairs
-from stationflow.llm.components import connected_components
+from stationflow.llm.components import connected_components, least_reached
 from stationflow.session import checkpoint_root
 
 LEAST_COSINE = 0.9
@@ -92,19 +92,6 @@ def linked_pairs(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([nothing, *left]), np.concatenate([nothing, *right])
 
 
-def least_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The first item that each item reaches along the pairs."""
-    label = np.arange(count)
-    while True:
-        before = label.copy()
-        least = np.minimum(label[left], label[right])
-        np.minimum.at(label, left, least)
-        np.minimum.at(label, right, least)
-        label = label[label]
-        if (label == before).all():
-            return label
-
-
 def similar_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                     cosine: float = LEAST_COSINE) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``.
