@@ -4,6 +4,7 @@ from stationflow.functions.calendar import day_key, month_key, season_of, year_k
 from stationflow.functions.labels import day_label, hour_label, iso_text, month_label, season_label
 from stationflow.functions.measures import (
     decimal_value,
+    number_value,
     is_present,
     malformed_decimal,
     malformed_packed,
@@ -13,5 +14,5 @@ from stationflow.functions.measures import (
 __all__ = [
     "day_key", "month_key", "season_of", "year_key",
     "day_label", "hour_label", "iso_text", "month_label", "season_label",
-    "decimal_value", "is_present", "malformed_decimal", "malformed_packed", "packed_tenths",
+    "decimal_value", "number_value", "is_present", "malformed_decimal", "malformed_packed", "packed_tenths",
 ]

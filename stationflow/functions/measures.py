@@ -8,8 +8,9 @@ number of tenths of a degree, a comma, then a quality flag that is ignored.
 * well-formed: the text before the first comma (all of it if there is none),
   trimmed of white space, is an optional sign followed by ASCII digits only.
 
-Decoded values are kept as integer tenths (``bigint``) so that sums are exact
-and means do not depend on how rows fall into partitions; a degree value is
+Decoded values are kept as whole tenths in doubles, which hold any number of
+digits.  Sums of whole numbers are exact up to 2**53, so means do not depend on
+how rows fall into partitions; a degree value is
 ``tenths / 10`` and a mean is ``sum(tenths) / (count * 10)``.
 """
 
@@ -44,10 +45,10 @@ def _packed_digits(c: Column) -> Column:
 
 
 def packed_tenths(c: Column | str) -> Column:
-    """Integer tenths of a present, well-formed packed measure; NULL otherwise."""
+    """Whole tenths of a present, well-formed packed measure; NULL otherwise."""
     c = _col(c)
     digits = _packed_digits(c)
-    return F.when(is_present(c) & (digits != ""), digits.try_cast("bigint"))
+    return F.when(is_present(c) & (digits != ""), digits.cast("double") + F.lit(0.0))
 
 
 def malformed_packed(c: Column | str) -> Column:
@@ -57,7 +58,8 @@ def malformed_packed(c: Column | str) -> Column:
 
 
 # Elevations are summed as exact decimals so that means do not depend on the
-# order in which partial sums meet; 20 integer and 18 fraction digits.
+# order in which partial sums meet; 20 integer and 18 fraction digits.  Groups
+# with a number beyond that are summed as doubles instead.
 ELEVATION_DECIMAL = "decimal(38,18)"
 
 
@@ -68,7 +70,14 @@ def decimal_value(c: Column | str) -> Column:
     return F.when(is_present(c) & (digits != ""), digits.try_cast(ELEVATION_DECIMAL))
 
 
+def number_value(c: Column | str) -> Column:
+    """A present elevation text read as a double, whatever its size, or NULL if it does not read."""
+    c = _col(c)
+    digits = F.regexp_extract(c, _DECIMAL_NUMBER, 1)
+    return F.when(is_present(c) & (digits != ""), digits.try_cast("double"))
+
+
 def malformed_decimal(c: Column | str) -> Column:
     """True for a present elevation text that is not a decimal number."""
     c = _col(c)
-    return is_present(c) & decimal_value(c).isNull()
+    return is_present(c) & number_value(c).isNull()

@@ -55,19 +55,22 @@ def hourly_snapshot(obs: DataFrame, start: dt.datetime | dt.date, days: int = 36
     return chosen.select("STATION", "DATE", *[F.col(f"_first.{c}").alias(c) for c in rest])
 
 
-def day_slice(obs: DataFrame, stations: DataFrame | Iterable[str], as_of: dt.date,
+def day_slice(obs: DataFrame, stations: DataFrame | Iterable[str] | None, as_of: dt.date,
               lag_days: int = 3) -> DataFrame:
     """The seven feed columns of the listed stations on the UTC day ``as_of - lag_days``.
 
     ``stations`` is a list of ids or a one-column DataFrame of them; a
     DataFrame is applied as a semi-join, which the adaptive planner
-    broadcasts when the list turns out small and shuffles otherwise.
+    broadcasts when the list turns out small and shuffles otherwise.  None
+    takes all stations.
     """
     day = as_of - dt.timedelta(days=lag_days)
     lo = _utc(day)
     hi = lo + dt.timedelta(days=1)
     in_day = obs.where((F.col("DATE") >= F.lit(lo)) & (F.col("DATE") < F.lit(hi)))
-    if isinstance(stations, DataFrame):
+    if stations is None:
+        picked = in_day
+    elif isinstance(stations, DataFrame):
         picked = in_day.join(stations.select("STATION").distinct(), "STATION", "left_semi")
     else:
         picked = in_day.where(F.col("STATION").isin(list(stations)))

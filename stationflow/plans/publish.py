@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import month_key, season_of, year_key
-from stationflow.functions.measures import decimal_value, is_present, packed_tenths
+from stationflow.functions.measures import decimal_value, is_present, number_value, packed_tenths
 
 # Published table names and the rollups whose rows they hold.
 PUBLISHED_TABLES = [
@@ -55,6 +55,7 @@ def daily_partials(obs: DataFrame) -> DataFrame:
         t.alias("t"),
         is_present("ELEVATION").alias("has_elev"),
         decimal_value("ELEVATION").alias("elev"),
+        number_value("ELEVATION").alias("elev_number"),
         packed_tenths("DEW").alias("d"),
     )
     usable = F.col("t").isNotNull()
@@ -68,8 +69,10 @@ def daily_partials(obs: DataFrame) -> DataFrame:
         F.max("t").alias("hi"),
         F.count_if(with_elev).alias("n_e"),
         F.sum(F.when(with_elev, F.col("t"))).alias("s_e"),
-        F.count(F.when(with_elev, F.col("elev"))).alias("n_el"),
-        F.sum(F.when(with_elev, F.col("elev"))).alias("s_el"),
+        F.count(F.when(with_elev, F.col("elev"))).alias("n_exact"),
+        F.try_sum(F.when(with_elev, F.col("elev"))).alias("s_exact"),
+        F.count(F.when(with_elev, F.col("elev_number"))).alias("n_el"),
+        F.sum(F.when(with_elev, F.col("elev_number"))).alias("s_el"),
         F.count_if(with_dew).alias("n_d"),
         F.sum(F.when(with_dew, F.col("d"))).alias("s_d"),
         F.sum(F.when(with_dew, F.col("t"))).alias("s_td"),
@@ -105,7 +108,10 @@ def tables_from_partials(p: DataFrame) -> dict[str, DataFrame]:
         F.col("NAME").alias("ville"), "STATION", *_keys("month")).agg(min_tmp, max_tmp)
     out["mean_tmp_elevation_by_year"] = p.where(F.col("n_e") > 0).groupBy(*_keys("year"), "STATION").agg(
         _mean("s_e", "n_e").alias("mean_tmp"),
-        F.try_divide(F.sum("s_el"), F.sum("n_el")).cast("double").alias("mean_elevation"),
+        # Exact where every elevation, and their sum, fits a decimal.
+        F.coalesce(F.when(F.sum(F.when(F.col("s_exact").isNotNull(), F.col("n_exact"))) == F.sum("n_el"),
+                          F.try_divide(F.try_sum("s_exact"), F.sum("n_el")).cast("double")),
+                   F.try_divide(F.sum("s_el"), F.sum("n_el"))).alias("mean_elevation"),
     )
     out["mean_dew_tmp_by_month"] = p.where(F.col("n_d") > 0).groupBy(*_keys("month")).agg(
         _mean("s_td", "n_d").alias("mean_tmp"),

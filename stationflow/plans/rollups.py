@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import day_key, month_key, season_of, year_key
-from stationflow.functions.measures import decimal_value, is_present, packed_tenths
+from stationflow.functions.measures import decimal_value, is_present, number_value, packed_tenths
 
 # Period keys of each grain: output names and the date part each is taken from.
 GRAINS: dict[str, tuple[str, ...]] = {
@@ -182,9 +182,11 @@ def mean_tmp_elevation_by_station_year(obs: DataFrame) -> DataFrame:
     """
     readings = _tmp(obs).withColumn(TENTHS, _only_where(is_present("ELEVATION")))
     keys = grain_keys("year") + [("STATION", F.col("STATION"))]
+    exact, number = _only_where(F.col(TENTHS).isNotNull(), "_exact"), _only_where(F.col(TENTHS).isNotNull(), "_number")
+    readings = readings.withColumns({"_exact": decimal_value("ELEVATION"), "_number": number_value("ELEVATION")})
     out = rollup(readings, keys, {
         "mean_tmp": mean_of(TENTHS),
-        "mean_elevation": F.avg(F.when(F.col(TENTHS).isNotNull(), decimal_value("ELEVATION"))).cast("double"),
+        "mean_elevation": F.coalesce(F.when(F.count(exact) == F.count(number), F.try_avg(exact).cast("double")), F.avg(number)),
     }, F.col(TENTHS))
     return ordered(out, ["year", "STATION"])
 

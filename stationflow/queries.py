@@ -23,8 +23,10 @@ from stationflow.session import work_dir
 from stationflow.sources import archive, store
 from stationflow.sources.feed_files import scan_feed, write_feed
 from stationflow.sources.results import ParquetResults
+from stationflow.sources.fs import is_directory
 from stationflow.sources.tables import (
     read_archive_lines,
+    table_path,
     read_feed_messages,
     read_hourly_messages,
     read_hourly_store,
@@ -354,8 +356,10 @@ def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed archive lines into the year-partitioned store and return its contents."""
     run = work_dir(spark, "archive_ingest")
-    query = store.start_archive_ingest(spark, tables_dir, f"{run}/store", f"{run}/checkpoint",
-                                       glob="archive_lines.parquet")
+    landing = table_path(tables_dir, "archive_lines")
+    whole_folder = is_directory(spark, landing)
+    query = store.start_archive_ingest(spark, landing if whole_folder else tables_dir, f"{run}/store", f"{run}/checkpoint",
+                                       glob=None if whole_folder else "archive_lines.parquet")
     query.awaitTermination()
     return store.read_ingested(spark, f"{run}/store")
 
@@ -462,8 +466,7 @@ REPLAY_ORDER = ["DATE", "STATION", "SOURCE", "REPORT_TYPE", "CALL_SIGN", "QUALIT
 
 def _extract(spark: SparkSession, tables_dir: str, station_prefix: str, as_of: dt.date, path: str) -> DataFrame:
     obs = _obs(spark, tables_dir)
-    stations = obs.select("STATION").where(F.col("STATION").startswith(station_prefix))
-    write_feed(lookups.day_slice(obs, stations, as_of), path)
+    write_feed(lookups.day_slice(obs.where(F.col("STATION").startswith(station_prefix)), None, as_of), path)
     return scan_feed(spark, path)
 
 

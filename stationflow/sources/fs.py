@@ -22,6 +22,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what a folder holds; none if it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [str(status.getPath().toString()) for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from stationflow.functions.calendar import year_key
 from stationflow.schemas import ARCHIVE_LINE_SCHEMA, CORE_SCHEMA
+from stationflow.session import use_utc
 from stationflow.sources.archive import classify_lines, readings_of
 
 STORE_SCHEMA = StructType(CORE_SCHEMA.fields + [StructField("year", IntegerType(), True)])
@@ -73,23 +74,29 @@ def _registry_path(store_path: str) -> str:
 def ingest_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
     """Ingest one micro-batch of landed lines into the store, idempotently.
 
-    A path is taken once, in its earliest landed version; paths recorded by
-    earlier batches are skipped.  The batch's rows go to the partitions
+    A path is taken in one landed version: the one that an earlier batch has
+    recorded, or else the earliest in this batch.  Lines of that version may
+    arrive over several batches; those already stored are skipped.  The batch's rows go to the partitions
     ``year=Y/ingest_batch=<id>`` by dynamic overwrite, and its paths to the
     registry the same way, store first.  A replay of the same batch id after
     a failure recomputes the same rows and overwrites the same partitions,
     so no line is ever stored twice.
     """
-    spark = batch.sparkSession
+    spark = use_utc(batch.sparkSession)
     registry_path = _registry_path(store_path)
     try:
         seen = (spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path)
-                .where(F.col("ingest_batch") < F.lit(batch_id)).select("path"))
+                .where(F.col("ingest_batch") < F.lit(batch_id)).select("path", F.col("landed_at").alias("taken")))
     except AnalysisException:
-        seen = spark.createDataFrame([], "path string")
+        seen = spark.createDataFrame([], "path string, taken timestamp")
     first = batch.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
     new_versions = first.join(seen, "path", "left_anti")
-    lines = batch.join(new_versions, ["path", "landed_at"], "left_semi")
+    continued = batch.select("path", "landed_at").distinct().join(seen, "path").where("landed_at = taken").select("path", "landed_at")
+    lines = batch.join(new_versions.unionByName(continued), ["path", "landed_at"], "left_semi")
+    if not continued.isEmpty():
+        stored = (spark.read.schema(INGESTED_SCHEMA).parquet(store_path)
+                  .where(F.col("ingest_batch") < F.lit(batch_id)).select("path", "line_no"))
+        lines = lines.join(stored, ["path", "line_no"], "left_anti")
     readings = readings_of(classify_lines(lines))
     rows = with_year(readings).withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
     _dynamic_overwrite(rows.select(*[f.name for f in INGESTED_SCHEMA.fields]),
@@ -107,6 +114,7 @@ def start_archive_ingest(spark: SparkSession, landing_path: str, store_path: str
     and the store's path registry which archive paths were taken, so a stop
     and restart at any point resumes without loss or repeats.
     """
+    use_utc(spark)
     reader = (spark.readStream.schema(ARCHIVE_LINE_SCHEMA)
               .option("maxFileAge", "3650d")
               .option("recursiveFileLookup", "true"))

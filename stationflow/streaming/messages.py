@@ -24,6 +24,7 @@ _CORRUPT = "_corrupt"
 _FEED_TEXT_SCHEMA = ", ".join(f"{c} string" for c in FEED_COLUMNS) + f", {_CORRUPT} string"
 _HOURLY_TEXT_SCHEMA = (f"datetime struct<start: string, end: string>, mean_tmp string, "
                        f"max_tmp string, min_tmp string, {_CORRUPT} string")
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _FEED_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Time format of readings on the raw topic.
 FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -32,8 +33,21 @@ FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def _json_object(value: Column, schema: str) -> Column:
     """Parse a binary message value as one JSON object of text fields; NULL when it is not one."""
     text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return F.when(parsed.isNotNull() & parsed[_CORRUPT].isNull(), parsed)
+    parsed = F.from_json(text, schema, _STRICT | {"columnNameOfCorruptRecord": _CORRUPT})
+    # Parsing stops after the first object; as an array, a value with more than one, or with trailing text, shows.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)) == 1
+    return F.when(parsed.isNotNull() & parsed[_CORRUPT].isNull() & alone & text.rlike(r"\}\s*$"), parsed)
+
+
+def _number(name: str) -> Column:
+    """A field as a double if the message has it as a JSON number, not as text."""
+    written = F.col("value").cast("string").rlike(rf'"{name}"\s*:\s*-?[0-9]')
+    return F.when(written, F.col(f"j.{name}").try_cast("double"))
+
+
+def _instant(text: Column) -> Column:
+    """A full date and time as an instant; a time of day alone would be taken as today's."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}"), text.try_cast("timestamp"))
 
 
 def parse_feed_time(text: Column) -> Column:
@@ -94,11 +108,9 @@ def decode_hourly(records: DataFrame) -> DataFrame:
     window is kept.
     """
     j = _json_object(F.col("value"), _HOURLY_TEXT_SCHEMA).alias("j")
-    return records.select("partition", "offset", j).select(
+    return records.select("partition", "offset", "value", j).select(
         "partition", "offset",
-        F.col("j.datetime.start").try_cast("timestamp").alias("reported_hour"),
-        F.col("j.datetime.end").try_cast("timestamp").alias("window_end"),
-        F.col("j.mean_tmp").try_cast("double").alias("mean_tmp"),
-        F.col("j.max_tmp").try_cast("double").alias("max_tmp"),
-        F.col("j.min_tmp").try_cast("double").alias("min_tmp"),
+        _instant(F.col("j.datetime.start")).alias("reported_hour"),
+        _instant(F.col("j.datetime.end")).alias("window_end"),
+        *[_number(name).alias(name) for name in ("mean_tmp", "max_tmp", "min_tmp")],
     )

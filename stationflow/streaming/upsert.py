@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from stationflow.schemas import HOURLY_TABLE_SCHEMA
-from stationflow.sources.fs import delete, exists
+from stationflow.sources.fs import children, delete, exists
 from stationflow.streaming.messages import decode_hourly
 
 TABLE_SCHEMA = StructType(
@@ -112,16 +112,17 @@ def merge_batch(messages: DataFrame, batch_id: int, path: str) -> None:
     """Merge one batch of aggregate-topic records into the table at ``path``.
 
     The merged rows of the touched months are first written completely to a
-    staging folder of this batch, and only then swapped into the table.  If
-    a replay of the batch finds that staging folder committed, it re-applies
-    it instead of recomputing, so a failure while months are being replaced
-    cannot lose stored hours.
+    staging folder of this batch, and only then swapped into the table.  A
+    committed staging folder that an interrupted merge has left, of whatever
+    batch, is applied first, so a failure while months are being replaced
+    cannot lose stored hours.  The batch is then merged as usual: the stored
+    versions make a repeat harmless.
     """
     spark = messages.sparkSession
     staging = f"{path}/_staging/{batch_id:020d}"
-    if exists(spark, f"{staging}/_SUCCESS"):
-        _apply_staged(spark, staging, path)
-        return
+    for left in sorted(children(spark, f"{path}/_staging")):
+        if exists(spark, f"{left}/_SUCCESS"):
+            _apply_staged(spark, left, path)
     new = winners(messages).withColumn("month", _month_of(F.col("reported_hour")))
     new = new.persist()
     try:
