@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.session import checkpoint_root
+from stationflow.session import work_dir
 
 
 def least_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -24,33 +22,41 @@ def least_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
             return label
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared work folder and read again: no lineage, and a size the planner knows."""
+    path = work_dir(rows.sparkSession, "components")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The least id reachable from each id that has an edge.
 
     ``edges`` has two id columns; direction, repeats and loops do not matter.
-    Returns id and component_id.  In each round every id joins its smallest
-    neighbour, and what then is one id becomes one; half of the ids or more that
-    still have neighbours go each time.  Minima are formed before any shuffle,
-    so an id with very many edges is no burden.
+    Returns id and component_id.  In each round every node joins the lowest of
+    its neighbours and itself, and what then is one node becomes one.  Nodes
+    are ordered by a hash that is different for every id, so that a share of
+    them goes each time, also on a long chain of ascending ids.  Minima are
+    formed before any shuffle, so a node with very many edges is no burden.
     """
-    checkpoint_root(edges.sparkSession)
     a, b = edges.columns[:2]
-    edges = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct().checkpoint()
+    ids = stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).distinct())
+    nodes = ids.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.xxhash64("id").alias("node"))
+    edges = stored(ids.where("a <> b").select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b")))
     joins: list[DataFrame] = []
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        parent = both.groupBy("a").agg(F.min("b").alias("b")).select(
-            F.col("a").alias("id"), F.least("a", "b").alias("parent")).checkpoint()
+        parent = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(
+            F.col("a").alias("node"), F.least("a", "b").alias("parent")))
         joins.append(parent)
         for side in ("a", "b"):
-            edges = (edges.join(parent.withColumnRenamed("id", side), side)
+            edges = (edges.join(parent.withColumnRenamed("node", side), side)
                      .drop(side).withColumnRenamed("parent", side))
-        edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    if not joins:
-        return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
-
-    def through(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        later = later.select(F.col("id").alias("parent"), F.col("parent").alias("next"))
-        return earlier.join(later, "parent", "left").select("id", F.coalesce("next", "parent").alias("parent"))
-
-    return reduce(through, reversed(joins)).withColumnRenamed("parent", "component_id")
+        edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+    roots = nodes.withColumn("root", F.col("node"))
+    for parent in joins:
+        roots = (roots.join(parent.select(F.col("node").alias("root"), "parent"), "root", "left")
+                 .select("id", F.coalesce("parent", "root").alias("root")))
+    roots = stored(roots)
+    return roots.join(roots.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("id", "component_id")
