@@ -60,18 +60,26 @@ def random_spans(text: str) -> list[tuple[int, int]]:
     return spans
 
 
+def within(start: int, end: int, spans: list[tuple[int, int, str]]) -> bool:
+    """Whether spans, given by start, leave nothing of a stretch uncovered."""
+    for a, b, _ in spans:
+        if a <= start < b:
+            start = b
+    return start >= end
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every finding, by start and then in the order of KINDS."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGNED.finditer(text) if m.end(1) - m.start(1) >= LEAST_ASSIGNED]
     found += [(m.start(), m.end(), "access") for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= LEAST_ACCESS_KEY]
     found += [(m.start(), m.end(), "hex") for m in HEXADECIMAL.finditer(text)]
-    base = list(found)
+    base = sorted(found)
     for m in CANDIDATE.finditer(text):
         if any(kind.fullmatch(m[0]) for kind in ALLOWED):
             continue
         for start, end in random_spans(m[0]):
             start, end = start + m.start(), end + m.start()
-            if not any(a < end and start < b for a, b, _ in base):
+            if not within(start, end, base):
                 found.append((start, end, "entropy"))
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2])))
 
@@ -81,9 +89,10 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Returns one row for each row of ``docs``: doc_id and findings, an array of
     kind, start and end in characters, the end not included, sorted by start.
-    A null or empty text has none.  A string found by its form is not reported
-    again for its entropy.  Rows with equal or null ids stay apart; other
-    columns are not read.
+    A null or empty text has none.  What lies wholly in strings found by their
+    form is not reported again for its entropy; what reaches beyond them is, as
+    another secret may be joined to them.  Rows with equal or null ids stay
+    apart; other columns are not read.
     """
     finding = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
