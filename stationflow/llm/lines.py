@@ -1,11 +1,15 @@
 """Line deduplication: lines that an earlier document has already, up to a few edits.
 
-A line that is within EDITS edits of another has one of its EDITS + 1 segments
-in common with it, at nearly the same place.  So every distinct line is entered
-under its segments, and looked up under those of its own substrings that can be
-a segment of a line of its length or a little less.  Only lines that meet this
-way and have about the same letters are fetched and compared, by an edit distance that looks at the diagonals
-within the limit alone.
+How many edits still make a near copy depends on the length class of the
+shorter line.  Of two lines with at most 2h + 1 edits between them, either the
+left or the right half has h at most.  If that half is cut into h + 1 segments,
+the edits leave one of them whole, and as many edits lie before it, seen from
+the line's end, as segments; so it has moved by no more places than that.  Every
+distinct line is entered under a few neighbouring substrings of each segment
+and looked up under substrings as many places apart, so that for every such
+move two of them meet.  Only lines that meet this way and have about the same
+length and letters are fetched and compared, by an edit distance that looks at
+the diagonals within the limit alone.
 
 Everything is an expression or a join: lines are known by hashes, and texts are
 shuffled once, by document.  A line that very many documents share is one
@@ -14,50 +18,66 @@ distinct line after the first aggregation.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.batches import id_and_text
 
-EDITS = 1
 #: Shorter lines are left alone: they recur by chance, and an edit makes another line of them.
 LEAST_CHARACTERS = 20
+#: Least length of each class, and the edits up to which its lines are near copies: about one in 40
+#: characters, and from 400 characters on in proportion to the square root of the length.  Classes
+#: with the same edits are apart because lines of about one length have longer segments in common.
+CLASSES = ((LEAST_CHARACTERS, 1), (24, 1), (30, 1), (36, 1), (44, 1), (54, 1), (66, 1), (80, 1), (100, 3), (125, 3), (150, 3),
+           (180, 5), (225, 5), (280, 7), (335, 7), (400, 9), (800, 13), (1600, 19), (3200, 25), (6400, 37), (12800, 51),
+           (25600, 73), (51200, 101))
 NULL_ID = 2**63 - 1
 #: Frequent letters, at most eight.
 LETTERS = "eai"
 
 
-def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start, from 0, and length of a segment of a line of this length; all differ by one character at most."""
-    start = F.floor(length * number / (edits + 1)).cast("int")
-    return start, F.floor(length * (number + 1) / (edits + 1)).cast("int") - start
+def substrings(number: int, least: int, edits: int) -> tuple[list[list[int]], list[list[int]]]:
+    """What lines of a class are entered and looked up under: tag, start and size of substrings, for ``substr``."""
+    own, wanted = [], []
+    most = edits // 2
+    size = least // 2 // (most + 1)
+    for i in range(most + 1):
+        near = min(isqrt(2 * i + 1), size)
+        length = size - near + 1
+        apart = [near * j + near - 1 - i for j in range(ceil((2 * i + 1) / near))]
+        for places, moves in ((own, range(near)), (wanted, apart)):
+            for at in (size * i + move for move in moves):
+                places.append([2 * (1000 * number + i), at + 1, length])
+                places.append([2 * (1000 * number + i) + 1, -at - length, length])
+    return own, wanted
 
 
-def key(line: Column, length: Column, number: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(number), line.substr(start + 1, size))
-
-
-def own_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """What a line is entered under."""
-    return [key(line, length, i, *segment(length, i, edits)) for i in range(edits + 1)]
+def line_keys(line: Column, classes: tuple[tuple[int, int], ...]) -> tuple[Column, Column]:
+    """Hashes of the substrings that a line is entered under, and of those it is looked up under.
 
+    A line that is hardly longer than those of the class below is looked up there too.
+    """
+    own, wanted = F.lit(None), F.lit(None)
+    table = lambda places: F.from_json(F.lit(json.dumps(places)), "array<array<int>>")
+    below: list[list[int]] = []
+    for number, (least, edits) in enumerate(classes):
+        entered, sought = substrings(number, least, edits)
+        own = F.when(F.length(line) >= least, table(entered)).otherwise(own)
+        wanted = F.when(F.length(line) >= least, table(sought + below)).otherwise(wanted)
+        if below:
+            wanted = F.when(F.length(line) >= least + classes[number - 1][1], table(sought)).otherwise(wanted)
+        below = sought
+    hashed = lambda places: F.transform(places, lambda p: F.xxhash64(p[0], line.substr(p[1], p[2])))
+    return hashed(own), hashed(wanted)
 
-def wanted_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """What a line is looked up under: substrings that can be a segment of a line at most ``edits`` shorter.
 
-    With i segments before it, a shared segment has moved by at most i places if
-    all edits before it count, and by the difference of lengths, give or take
-    the edits left, if those after it count.
-    """
-    keys = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            start, size = segment(length - shorter, i, edits)
-            for moved in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(key(line, length - shorter, i, start + moved, size))
-    return keys
+def edits_allowed(length: Column, classes: tuple[tuple[int, int], ...]) -> Column:
+    """The edits up to which a line of this length is a near copy of one that is no shorter."""
+    return reduce(lambda below, c: F.when(length >= c[0], c[1]).otherwise(below), classes, F.lit(0))
 
 
 def letter_counts(line: Column) -> Column:
@@ -74,47 +94,51 @@ def letters_apart(one: str, other: str) -> Column:
     return reduce(Column.__add__, [F.least(a, 256 - a) for a in apart])
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Drop every line that is within ``edits`` edits of a line of a document with a smaller id.
+def drop_repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
+    """Drop every line of LEAST_CHARACTERS or more that is a near copy of a line of a document with a smaller id.
 
-    Lines are judged on the input, not on what is left.  Returns one row for
-    each row of ``docs``: doc_id, n_lines, n_dropped, the text left, and
-    text_hash, which tells by the text given which of several rows with one id
-    it is.  A null text stays null and has no lines.  A null id counts as larger than all
-    others; rows with equal ids never drop lines of each other, and repeats
-    within a document stay.  Other columns are not read.
+    Near copies are as many edits apart as CLASSES allows the shorter line, or
+    ``edits`` if given.  Lines are judged on the input, not on what is left.
+    Returns one row for each row of ``docs``: doc_id, n_lines, n_dropped, the
+    text left, and text_hash, which tells by the text given which of several
+    rows with one id it is.  A null text stays null and has no lines.  A null id
+    counts as larger than all others; rows with equal ids never drop lines of
+    each other, and repeats within a document stay.  Other columns are not read.
     """
+    classes = CLASSES if edits is None else ((LEAST_CHARACTERS, edits),)
     texts = id_and_text(docs).select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc"), "text")
     lines = (texts.select("doc", F.explode(F.split("text", "\n", -1)).alias("line"))
              .withColumn("length", F.length("line")).where(F.col("length") >= LEAST_CHARACTERS)
              .withColumn("hash", F.xxhash64("line")))
-
-    own, wanted = own_keys(F.col("line"), F.col("length"), edits), wanted_keys(F.col("line"), F.col("length"), edits)
-    keys = {f"own{i}": k for i, k in enumerate(own)} | {f"wanted{i}": k for i, k in enumerate(wanted)}
-    distinct = (lines.select("doc", "hash", letter_counts(F.col("line")).alias("letters"),
-                             *[k.alias(name) for name, k in keys.items()])
-                .groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("times"), F.first("letters").alias("letters"),
-                                     *[F.first(name).alias(name) for name in keys]))
-    among = lambda kind: F.explode(F.array(*[name for name in keys if name.startswith(kind)])).alias("key")
-    entered = distinct.select("hash", "first", "letters", among("own"))
-    sought = distinct.select(F.col("hash").alias("other"), F.col("first").alias("other_first"),
-                             F.col("letters").alias("other_letters"), among("wanted"))
-    later = F.col("first") > F.col("other_first")
-    pairs = (entered.join(sought, "key").where("hash <> other and first <> other_first")
-             .where(letters_apart("letters", "other_letters") <= 2 * edits)
-             .select(F.when(later, F.struct("hash", "first")).otherwise(F.struct(F.col("other").alias("hash"), F.col("other_first").alias("first"))).alias("late"),
-                     F.when(later, F.struct(F.col("other").alias("hash"), F.col("other_first").alias("first"))).otherwise(F.struct("hash", "first")).alias("early"))
-             .distinct())
-
+    distinct = (lines.select("doc", "hash", "length", letter_counts(F.col("line")).alias("letters"))
+                .groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("times"),
+                                     F.first("length").alias("length"), F.first("letters").alias("letters")))
     dealt = texts.repartition("doc")
-    needed = (pairs.select(F.explode(F.array("late", "early")).alias("line"))
-              .groupBy(F.col("line.first").alias("doc")).agg(F.collect_set("line.hash").alias("hashes")))
-    found = (dealt.join(needed, "doc").select("hashes", F.explode(F.split("text", "\n", -1)).alias("line"))
-             .withColumn("hash", F.xxhash64("line")).where(F.array_contains("hashes", F.col("hash")))
-             .select("hash", "line").distinct())
-    near = (pairs.select(F.col("late.hash").alias("hash"), F.col("early.hash").alias("early"))
+
+    def fetched(wanted: DataFrame) -> DataFrame:
+        """The lines with the given hashes, each from the first document that has it."""
+        needed = wanted.groupBy(F.col("first").alias("doc")).agg(F.collect_set("hash").alias("hashes"))
+        return (dealt.join(needed, "doc").select("hashes", F.explode(F.array_distinct(F.split("text", "\n", -1))).alias("line"))
+                .withColumn("hash", F.xxhash64("line")).where(F.array_contains("hashes", F.col("hash"))).select("hash", "line"))
+
+    own, wanted = line_keys(F.col("line"), classes)
+    single = fetched(distinct)
+    entered = single.select("hash", F.explode(own).alias("key"))
+    sought = single.select(F.col("hash").alias("other"), F.explode(wanted).alias("key"))
+    met = (entered.join(sought, "key").where("hash <> other")
+           .select(F.least("hash", "other").alias("one"), F.greatest("hash", "other").alias("two")).distinct())
+    known = lambda name: distinct.select(F.col("hash").alias(name), F.struct("first", "hash", "length", "letters").alias(f"{name}_line"))
+    pairs = (met.join(known("one"), "one").join(known("two"), "two")
+             .where("one_line.first <> two_line.first")
+             .withColumn("edits", edits_allowed(F.least("one_line.length", "two_line.length"), classes))
+             .where(F.abs(F.col("one_line.length") - F.col("two_line.length")) <= F.col("edits"))
+             .where(letters_apart("one_line.letters", "two_line.letters") <= 2 * F.col("edits"))
+             .select("edits", F.greatest("one_line", "two_line").alias("late"), F.least("one_line", "two_line").alias("early")))
+
+    found = fetched(pairs.select(F.explode(F.array("late", "early")).alias("line")).select("line.first", "line.hash")).distinct()
+    near = (pairs.select("edits", F.col("late.hash").alias("hash"), F.col("early.hash").alias("early"))
             .join(found, "hash").join(found.select(F.col("hash").alias("early"), F.col("line").alias("early_line")), "early")
-            .where(F.levenshtein("line", "early_line", edits) >= 0)
+            .where(F.expr("levenshtein(line, early_line, edits) >= 0"))
             .select("hash", F.lit(True).alias("near")).distinct())
 
     repeated = distinct.select("hash", "first", "times").join(near, "hash", "left").where("near or times > 1")
