@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.batches import id_and_text, map_texts
 
-#: Texts that a dictionary is made of, the characters taken from each, and the languages learned at most (the most frequent).
+#: Texts that a dictionary is made of, and the characters taken from each.
 TEXTS_PER_LANGUAGE = 64
 CHARACTERS_PER_TEXT = 1500
-LANGUAGES = 200
+#: Texts that all dictionaries together are made of: with more than 200 languages each gets fewer, but one at least.
+TEXTS = 200 * TEXTS_PER_LANGUAGE
 
 CHUNK_BYTES = 2048
 LEVEL = 6
@@ -44,15 +45,17 @@ def folded(text: str) -> str:
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each language of ``labelled`` (doc_id, text, lang); rows with a null are passed over.
 
-    Takes at most TEXTS_PER_LANGUAGE texts a language, spread evenly by a hash
-    of their ids: first the ids are chosen, then only their texts are read.
+    Takes at most TEXTS_PER_LANGUAGE texts a language, or an equal share of
+    TEXTS if there are many languages, spread evenly by a hash of their ids:
+    first the ids are chosen, then only their texts are read.
     """
     known = labelled.where("doc_id is not null and text is not null and lang is not null")
+    languages = known.select("lang").distinct().count()
+    most = max(1, min(TEXTS_PER_LANGUAGE, TEXTS // max(1, languages)))
     ranked = known.select("lang", "doc_id", F.xxhash64("doc_id").alias("mixed"))
-    chosen = (ranked.groupBy("lang", F.pmod("mixed", F.lit(TEXTS_PER_LANGUAGE)).alias("slot"))
-              .agg(F.min("mixed").alias("mixed"), F.count("*").alias("rows"))
-              .groupBy("lang").agg(F.collect_list("mixed").alias("mixed"), F.sum("rows").alias("rows"))
-              .orderBy(F.desc("rows"), "lang").limit(LANGUAGES).collect())
+    chosen = (ranked.groupBy("lang", F.pmod("mixed", F.lit(most)).alias("slot"))
+              .agg(F.min("mixed").alias("mixed"))
+              .groupBy("lang").agg(F.collect_list("mixed").alias("mixed")).collect())
     wanted = [value for row in chosen for value in row.mixed]
     if not wanted:
         return {}
