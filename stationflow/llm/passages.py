@@ -1,12 +1,12 @@
 """Substring deduplication: passages of many words that an earlier document has too.
 
-Seed and extend: in every run of LEAST_WORDS words, the six-word string of the
+Search by seeds: in every run of LEAST_WORDS words, the six-word string of the
 lowest hash is its seed.  Equal runs have equal seeds, and neighbouring runs
 mostly share one, so there are far fewer seeds than words.
 
 1. Shards compare their seeds; only those found elsewhere matter from here on.
-2. From such a seed a match is extended both ways: every run around it is
-   compared, with the least id that has it.
+2. All runs with such a seed are looked up by their hashes, with the least id
+   that has each.
 3. Runs found earlier are joined where they overlap, which gives the maximal
    repeated passages; their words are cut out.
 
