@@ -22,7 +22,7 @@ SELECT {CORE_COLUMN_LIST} FROM (
 
 FEED_EXTRACT_DAY_SQL = """
 SELECT STATION, DATE, SOURCE, REPORT_TYPE, CALL_SIGN, QUALITY_CONTROL, TMP FROM observations
-WHERE starts_with(STATION, '000')
+WHERE STATION IN (SELECT STATION FROM observations WHERE year(timezone('UTC', DATE)) = 2022)
   AND DATE >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND DATE < TIMESTAMPTZ '2024-03-02 00:00:00+00'
 """
 

@@ -20,7 +20,7 @@ FROM r WHERE yr = 2022 GROUP BY yr, mo ORDER BY yr, mo
 
 REPORT_MEAN_BY_DAY_SQL = READINGS_SQL + """
 SELECT strftime(dy, '%m/%d/%Y') AS date, sum(t) / (count(t) * 10) AS mean_tmp
-FROM r WHERE dy IS NOT NULL AND year(dy) = 2023 GROUP BY dy ORDER BY dy
+FROM r WHERE dy > DATE '2022-06-30' GROUP BY dy ORDER BY dy
 """
 
 REPORT_MEAN_BY_SEASON_SQL = READINGS_SQL + """
@@ -35,7 +35,7 @@ FROM r WHERE yr IS NOT NULL GROUP BY yr, season ORDER BY yr, season
 
 REPORT_MIN_MAX_BY_DAY_SQL = READINGS_SQL + """
 SELECT strftime(dy, '%m/%d/%Y') AS date, min(t) / 10 AS min_tmp, max(t) / 10 AS max_tmp
-FROM r WHERE dy IS NOT NULL AND year(dy) = 2023 GROUP BY dy ORDER BY dy
+FROM r WHERE dy > DATE '2022-06-30' GROUP BY dy ORDER BY dy
 """
 
 REPORT_MIN_MAX_BY_MONTH_SQL = READINGS_SQL + """
@@ -50,7 +50,7 @@ SELECT yr AS date, min(t) / 10 AS min_tmp, max(t) / 10 AS max_tmp FROM r WHERE y
 REPORT_CITY_SQL = READINGS_SQL + """
 SELECT NAME AS city, STATION AS station, CAST(mo AS VARCHAR) || '-' || CAST(yr AS VARCHAR) AS date,
        min(t) / 10 AS min_tmp, max(t) / 10 AS max_tmp
-FROM r WHERE NAME = 'VARKOLA INTERNATIONAL AIRPORT, FI' AND yr = 2022
+FROM r WHERE NAME = 'VARKOLA INTERNATIONAL AIRPORT, FI' AND yr IS NOT NULL
 GROUP BY NAME, STATION, yr, mo ORDER BY STATION, yr, mo
 """
 

@@ -16,11 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import audit, cleaning, lookups
-from stationflow.operators.sequence import with_sequence_number
-from stationflow.plans import forecast, publish, reports, rollups, sketches
-from stationflow.schemas import HOURLY_TOPIC, RAW_TOPIC, TOPIC_RECORD_SCHEMA
+from stationflow.plans import (
+    anomalies,
+    forecast,
+    hourly_forecast,
+    outages,
+    plausibility,
+    publish,
+    refresh,
+    reports,
+    rollups,
+    serving,
+    sketches,
+)
+from stationflow.schemas import HOURLY_TOPIC, RAW_TOPIC, RAW_TOPIC_PARTITIONS, TOPIC_RECORD_SCHEMA
 from stationflow.session import work_dir
-from stationflow.sources import archive, store
+from stationflow.sources import archive, csv_archive, store
 from stationflow.sources.feed_files import scan_feed, write_feed
 from stationflow.sources.results import ParquetResults
 from stationflow.sources.fs import is_directory
@@ -33,7 +44,7 @@ from stationflow.sources.tables import (
     read_observations,
     table_stream,
 )
-from stationflow.streaming import hourly, lateness, messages, upsert
+from stationflow.streaming import hourly, lateness, messages, replay, upsert
 from stationflow.streaming.topics import ParquetTopic
 
 
@@ -262,7 +273,7 @@ def _day_report_readings(spark: SparkSession, tables_dir: str, year: int | None,
     return reports.readings_after_day(obs, reports.five_years_before(as_of))
 
 
-def report_mean_by_day(spark: SparkSession, tables_dir: str, year: int | None = 2023,
+def report_mean_by_day(spark: SparkSession, tables_dir: str, year: int | None = None,
                        as_of: dt.date = dt.date(2027, 6, 30)) -> DataFrame:
     """Mean temperature by day for one year or the last five years, labelled 'MM/DD/YYYY'."""
     return reports.report_mean_by_day(rollups.mean_tmp_by_day(_day_report_readings(spark, tables_dir, year, as_of)),
@@ -279,7 +290,7 @@ def report_min_max_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_min_max_by_season(rollups.min_max_tmp_by_season(_obs(spark, tables_dir)))
 
 
-def report_min_max_by_day(spark: SparkSession, tables_dir: str, year: int | None = 2023,
+def report_min_max_by_day(spark: SparkSession, tables_dir: str, year: int | None = None,
                           as_of: dt.date = dt.date(2027, 6, 30)) -> DataFrame:
     """Temperature extremes by day for one year or the last five years."""
     return reports.report_min_max_by_day(
@@ -298,7 +309,7 @@ def report_min_max_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_city(spark: SparkSession, tables_dir: str, city: str = "VARKOLA INTERNATIONAL AIRPORT, FI",
-                year: int | None = 2022) -> DataFrame:
+                year: int | None = None) -> DataFrame:
     """Monthly temperature extremes of one place, optionally for one year."""
     obs = reports.readings_in_year(_obs(spark, tables_dir), year)
     return reports.report_city(rollups.min_max_tmp_by_city_month(obs), city, year)
@@ -444,13 +455,12 @@ def hourly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _served(upsert.hourly_table(spark, table))
 
 
-def speed_layer_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw topic to hourly stream to aggregate topic to merge into the stored table."""
-    run = work_dir(spark, "speed_layer_end_to_end")
+def _through_speed_layer(spark: SparkSession, tables_dir: str, raw_topic, run: str) -> DataFrame:
+    """Everything on a raw topic taken to a copy of the stored hourly table, by way of the aggregate topic."""
     agg_topic = ParquetTopic(f"{run}/{HOURLY_TOPIC}", HOURLY_TOPIC)
     table = f"{run}/real_time_tmp_by_hour"
     upsert.create_table(spark, table, read_hourly_store(spark, tables_dir))
-    stream = hourly.start_hourly_stream(spark, _LandedTopic(tables_dir, "feed_messages"), agg_topic,
+    stream = hourly.start_hourly_stream(spark, raw_topic, agg_topic,
                                         f"{run}/checkpoint_stats", available_now=True)
     stream.awaitTermination()
     merge = upsert.start_hourly_upsert(spark, agg_topic, table, f"{run}/checkpoint_merge", available_now=True)
@@ -458,33 +468,115 @@ def speed_layer_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _served(upsert.hourly_table(spark, table))
 
 
+def speed_layer_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw topic to hourly stream to aggregate topic to merge into the stored table."""
+    return _through_speed_layer(spark, tables_dir, _LandedTopic(tables_dir, "feed_messages"),
+                                work_dir(spark, "speed_layer_end_to_end"))
+
+
 # Feed extracts and replay -----------------------------------------------------------
 
 # The replay publishes readings in event-time order; ties by the other fields.
 REPLAY_ORDER = ["DATE", "STATION", "SOURCE", "REPORT_TYPE", "CALL_SIGN", "QUALITY_CONTROL", "TMP"]
 
 
-def _extract(spark: SparkSession, tables_dir: str, station_prefix: str, as_of: dt.date, path: str) -> DataFrame:
+def _extract(spark: SparkSession, tables_dir: str, stations_of_year: int, as_of: dt.date, path: str) -> DataFrame:
+    """The day's extract for every station that reported in a year, written as CSV and read back.
+
+    The stations are taken in two lists, those whose id is a plain number and
+    the others, as the feed requests them; their extracts become one.
+    """
     obs = _obs(spark, tables_dir)
-    write_feed(lookups.day_slice(obs.where(F.col("STATION").startswith(station_prefix)), None, as_of), path)
+    stations = reports.readings_in_year(obs, stations_of_year).select("STATION").distinct()
+    numbered = F.col("STATION").rlike("^[0-9]+$")
+    chunks = [lookups.day_slice(obs, stations.where(part), as_of) for part in (numbered, ~numbered)]
+    write_feed(lookups.union_feed_chunks(*chunks), path)
     return scan_feed(spark, path)
 
 
-def feed_extract_day(spark: SparkSession, tables_dir: str, station_prefix: str = "000",
+def feed_extract_day(spark: SparkSession, tables_dir: str, stations_of_year: int = 2022,
                      as_of: dt.date = dt.date(2024, 3, 4)) -> DataFrame:
-    """The day's seven-column extract for the stations whose id starts with ``station_prefix``, read back from CSV."""
+    """One day's seven-column extract for the stations that reported in a year, read back from CSV."""
     run = work_dir(spark, "feed_extract_day")
-    return _extract(spark, tables_dir, station_prefix, as_of, f"{run}/feed.csv")
+    return _extract(spark, tables_dir, stations_of_year, as_of, f"{run}/feed.csv")
 
 
-def feed_replay_messages(spark: SparkSession, tables_dir: str, station_prefix: str = "000",
+def feed_replay_messages(spark: SparkSession, tables_dir: str, stations_of_year: int = 2022,
                          as_of: dt.date = dt.date(2024, 3, 4)) -> DataFrame:
     """The day's extract as raw-topic messages in event-time order, published to a raw topic folder."""
     run = work_dir(spark, "feed_replay_messages")
-    extract = _extract(spark, tables_dir, station_prefix, as_of, f"{run}/feed.csv")
-    ordered = with_sequence_number(extract, [F.col(c).asc_nulls_last() for c in REPLAY_ORDER])
-    replay = ordered.select("seq", messages.reading_json().alias("value"))
-    topic = ParquetTopic(f"{run}/{RAW_TOPIC}", RAW_TOPIC)
-    topic.write_batch(replay.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary"), "seq"),
-                      0, order=["seq"])
-    return replay
+    messages_ = replay.replay_messages(_extract(spark, tables_dir, stations_of_year, as_of, f"{run}/feed.csv"), REPLAY_ORDER)
+    replay.publish_replay(messages_, ParquetTopic(f"{run}/{RAW_TOPIC}", RAW_TOPIC, partitions=RAW_TOPIC_PARTITIONS))
+    return messages_
+
+
+def archive_replay_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the whole archive through the speed layer into a copy of the stored hourly table; the table afterwards."""
+    run = work_dir(spark, "archive_replay_backfill")
+    dated = _obs(spark, tables_dir).where(F.col("DATE").isNotNull())
+    raw_topic = ParquetTopic(f"{run}/{RAW_TOPIC}", RAW_TOPIC, partitions=RAW_TOPIC_PARTITIONS)
+    replay.publish_replay(replay.replay_messages(dated, ["DATE"]), raw_topic)
+    return _through_speed_layer(spark, tables_dir, raw_topic, run)
+
+
+# Stations ----------------------------------------------------------------------------
+
+def implausible_temperatures(spark: SparkSession, tables_dir: str, limit: float = 30) -> DataFrame:
+    """Readings more than ``limit`` degrees from what their station usually reports in that month."""
+    return plausibility.implausible_temperatures(_obs(spark, tables_dir), limit)
+
+
+def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The times when a station stayed silent for more than a day."""
+    return outages.station_outages(_obs(spark, tables_dir))
+
+
+def station_month_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much warmer or colder each station's month was than is normal for it."""
+    return anomalies.station_month_anomalies(_obs(spark, tables_dir))
+
+
+# Both layers -------------------------------------------------------------------------
+
+def station_days_batch_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperatures per station: from the archive where it reaches, from live readings elsewhere."""
+    return serving.station_days(_obs(spark, tables_dir), read_feed_messages(spark, tables_dir))
+
+
+def hourly_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hourly table compared with what the raw topic's readings give."""
+    return serving.audit_hourly_table(read_feed_messages(spark, tables_dir), read_hourly_store(spark, tables_dir))
+
+
+def next_day_hourly_forecast(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2025, 3, 2),
+                             end: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
+    """Forecasts for every hour of a period, each from the days before, stored in a table of their own."""
+    results = ParquetResults(spark, f"{work_dir(spark, 'next_day_hourly_forecast')}/results")
+    hourly_means = hourly_forecast.hourly_means(read_feed_messages(spark, tables_dir))
+    results.write("hourly_forecasts", hourly_forecast.next_day_hourly_forecast(hourly_means, start, end))
+    return results.read("hourly_forecasts")
+
+
+# Landing archive files ---------------------------------------------------------------
+
+def archive_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the landed lines as the archive's CSV files and read all of them back as typed readings."""
+    root = f"{work_dir(spark, 'archive_csv_scan')}/archive"
+    csv_archive.land_files(read_archive_lines(spark, tables_dir), root)
+    return csv_archive.scan_observations(spark, csv_archive.archive_glob(root))
+
+
+def rollup_refresh_on_landing(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
+    """Keep a table of station months current over the time in which files landed.
+
+    As a regular job would, it runs after each of ``runs`` equal parts of that
+    time and takes what has landed since; returns the table after the last run.
+    """
+    lines = read_archive_lines(spark, tables_dir)
+    folder = work_dir(spark, "rollup_refresh_on_landing")
+    first, last = lines.agg(F.min("landed_at"), F.max("landed_at")).first()
+    for run in range(1, runs):
+        if first is not None:
+            refresh.refresh_station_months(lines, folder, until=first + (last - first) * run / runs)
+    refresh.refresh_station_months(lines, folder)
+    return refresh.station_months(spark, folder)

@@ -79,4 +79,5 @@ HOURLY_TABLE_SCHEMA = StructType([
 ])
 
 RAW_TOPIC = "raw_probes_results"
+RAW_TOPIC_PARTITIONS = 6
 HOURLY_TOPIC = "agg_probes_results"

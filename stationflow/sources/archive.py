@@ -13,41 +13,47 @@ fields, and its second field is a valid ``YYYY-MM-DDTHH:MM:SS`` time (UTC).
 Line 1 is the header.  Every other line is either a reading, blank, or a
 reject, so no line is silently lost.
 
-Parsing runs entirely in Spark expressions (a linear field count and
-Spark's own CSV parser on each line), so it stays in the JVM and spreads
-over all tasks; a file with many lines is just many rows.
+Parsing runs entirely in Spark expressions, each linear in the length of the
+line, so it stays in the JVM and spreads over all tasks; a file with many
+lines is just many rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.schemas import CORE_COLUMNS
 
-# A quoted field: an opening quote, any characters or doubled quotes, a closing quote.
-_QUOTED_FIELD = r'"(?:[^"]|"")*+"'
+# A field after its comma: text in quotes, of which the inside is kept, or any text, with the commas between quotes.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|$)|((?:[^",]++|"[^"]*+")*+))'
+# Stands between the fields after that; a code point that no text may hold.
+_SEPARATOR = "\uffff"
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _STRICT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 HEADER_LINE_NO = 1
 
-# CSV reading rules of an archive line: double quotes, doubled inside a quoted
-# field; an empty field, quoted or not, is NULL; blanks are kept.
-_CSV_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_CORE_TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in CORE_COLUMNS)
-
 
 def _text(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _split(text: Column) -> Column:
+    """The fields of a line as a list, after an empty first element.
+
+    The whole line is rewritten at once, which is much faster than to unquote
+    one field after the other.
+    """
+    separated = F.regexp_replace(F.concat(F.lit(","), text), _FIELD, f"{_SEPARATOR}$1$2")
+    return F.split(F.replace(separated, F.lit('""'), F.lit('"')), _SEPARATOR)
+
+
+def _core_field(name: str) -> Column:
+    return F.nullif(F.col("_fields")[CORE_COLUMNS.index(name) + 1], F.lit(""))
 
 
 def _valid_time(text: Column) -> Column:
@@ -55,53 +61,43 @@ def _valid_time(text: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_fields`` (the first 16 fields as text) and ``_kind``.
+    """Add ``_fields`` (all fields as text) and ``_kind``.
 
-    ``_kind`` is ``header``, ``blank``, ``reading`` or ``reject``.  Fields are
-    counted by removing the quoted segments and counting the commas left,
-    and bound with Spark's CSV parser; both are linear in the line length.
+    ``_kind`` is ``header``, ``blank``, ``reading`` or ``reject``.
     """
     text = _text(F.col("line"))
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    balanced = (quotes % 2) == 0
-    unquoted = F.regexp_replace(text, _QUOTED_FIELD, "")
-    n_fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
-    staged = lines.select(
-        "*",
-        balanced.alias("_balanced"),
-        n_fields.alias("_n_fields"),
-        F.from_csv(text, _CORE_TEXT_SCHEMA, _CSV_OPTIONS).alias("_fields"),
-        (text == "").alias("_blank"),
-    )
-    well_formed = (F.col("_balanced") & (F.col("_n_fields") >= len(CORE_COLUMNS))
-                   & F.coalesce(_valid_time(F.col("_fields.DATE")), F.lit(False)))
+    # Exploding the one list of fields keeps filters on them above it, so that a line is split once.
+    staged = lines.select("*", F.explode(F.array(_split(text))).alias("_fields"))
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    well_formed = ((quotes % 2 == 0) & (F.size("_fields") > len(CORE_COLUMNS))
+                   & F.coalesce(_valid_time(_core_field("DATE")), F.lit(False)))
     kind = (F.when(F.col("line_no") == HEADER_LINE_NO, "header")
-            .when(F.col("_blank"), "blank")
+            .when(text == "", "blank")
             .when(well_formed, "reading")
             .otherwise("reject"))
-    return staged.withColumn("_kind", kind).drop("_balanced", "_n_fields", "_blank")
+    return staged.withColumn("_kind", kind)
 
 
-def _bind_core(fields: Column) -> list[Column]:
+def _bind_core() -> list[Column]:
     out = []
     for name in CORE_COLUMNS:
-        raw = fields[name]
+        raw = _core_field(name)
         if name == "DATE":
             value = F.try_to_timestamp(raw, F.lit(_TIME_FORMAT))
         elif name == "SOURCE":
             value = raw.try_cast("int")
         elif name in ("LATITUDE", "LONGITUDE"):
-            value = raw.try_cast("double")
+            value = F.when(raw.rlike(_NUMBER), raw.try_cast("double"))
         else:
             value = raw
         out.append(value.alias(name))
     return out
 
 
-def readings_of(classified: DataFrame) -> DataFrame:
-    """Typed readings of the well-formed lines: path, line_no and the 16 core columns."""
+def readings_of(classified: DataFrame, keep: Sequence[str] = ("path", "line_no")) -> DataFrame:
+    """Typed readings of the well-formed lines: the ``keep`` columns and the 16 core columns."""
     return (classified.where(F.col("_kind") == "reading")
-            .select("path", "line_no", *_bind_core(F.col("_fields"))))
+            .select(*keep, *_bind_core()))
 
 
 def rejects_of(classified: DataFrame) -> DataFrame:
@@ -120,12 +116,6 @@ def current_versions(lines: DataFrame) -> DataFrame:
     return lines.join(latest, ["path", "landed_at"], "left_semi")
 
 
-def earliest_versions(lines: DataFrame) -> DataFrame:
-    """For each path only its first landed version."""
-    first = lines.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
-    return lines.join(first, ["path", "landed_at"], "left_semi")
-
-
 def scan_archive(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Typed readings of the current archive files; rejected lines go to the quarantine.
 

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for archive lines, over a view named ``archive_lines``.
 
-Fields are tokenised as quoted fields (doubled quotes inside) or runs of
-characters other than commas; a field is unquoted and an empty one is NULL.
+Fields are runs of characters other than commas, or of quoted text, which may
+hold commas.  A field in quotes is unquoted, and an empty one is NULL.
 """
 
 # Every line of the chosen file versions, classified, with its fields.
@@ -18,14 +18,13 @@ prepared AS (
 ),
 split AS (
   SELECT *, (length(text) - length(replace(text, '"', ''))) % 2 = 0 AS balanced,
-         regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw_fields
+         regexp_extract_all(text, '(?:^|,)((?:[^",]|"[^"]*")*)', 1) AS raw_fields
   FROM prepared
 ),
 fields AS (
   SELECT *, list_transform(raw_fields, lambda f: CASE
-             WHEN length(f) >= 2 AND starts_with(f, '"') AND suffix(f, '"')
-               THEN nullif(replace(f[2:length(f) - 1], '""', '"'), '')
-             ELSE nullif(f, '') END) AS f
+             WHEN regexp_full_match(f, '"(?:[^"]|"")*"') THEN nullif(replace(f[2:length(f) - 1], '""', '"'), '')
+             ELSE nullif(replace(f, '""', '"'), '') END) AS f
   FROM split
 ),
 classified AS (
@@ -72,3 +71,17 @@ WHERE CAST(year(timezone('UTC', DATE)) AS INTEGER) IS NULL
 UNION ALL
 SELECT * FROM incoming
 """
+
+# The same readings as read from files, which do not number their lines.
+ARCHIVE_CSV_SCAN_SQL = _LINES.format(pick="max") + "SELECT * EXCLUDE (line_no) FROM readings"
+
+ROLLUP_REFRESH_ON_LANDING_SQL = _LINES.format(pick="max") + r""",
+measured AS (
+  SELECT STATION, CAST(year(timezone('UTC', DATE)) AS INTEGER) AS year, CAST(month(timezone('UTC', DATE)) AS INTEGER) AS month,
+         TRY_CAST(NULLIF(regexp_extract(split_part(TMP, ',', 1), '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS t
+  FROM readings WHERE TMP IS NOT NULL AND NOT contains(TMP, '+9999')
+)
+SELECT STATION, year, month, count(*) AS n_readings, sum(t) / (count(*) * 10) AS mean_tmp, min(t) / 10 AS min_tmp,
+       max(t) / 10 AS max_tmp
+FROM measured WHERE t IS NOT NULL GROUP BY STATION, year, month
+"""

@@ -5,7 +5,7 @@ is read, with nested ``CASE`` so that no JSON function sees invalid text.
 """
 
 # Raw-topic records decoded to the seven feed fields, plus the arrival time.
-_DECODED_FEED = r"""
+DECODED_FEED_SQL = r"""
 WITH raw AS (
   SELECT "partition", "offset", "timestamp" AS arrival, try(decode(value)) AS v FROM feed_messages
 ),
@@ -35,15 +35,15 @@ decoded AS (
 )
 """
 
-DECODE_FEED_MESSAGES_SQL = _DECODED_FEED + """
+DECODE_FEED_MESSAGES_SQL = DECODED_FEED_SQL + """
 SELECT "partition", "offset", STATION, DATE, SOURCE, REPORT_TYPE, CALL_SIGN, QUALITY_CONTROL, TMP FROM decoded
 """
 
-CLEAN_FEED_READINGS_SQL = _DECODED_FEED + """
+CLEAN_FEED_READINGS_SQL = DECODED_FEED_SQL + """
 SELECT "partition", "offset", STATION, DATE, t / 10 AS temperature FROM decoded WHERE t IS NOT NULL
 """
 
-HOURLY_STREAM_SQL = _DECODED_FEED + """
+HOURLY_STREAM_SQL = DECODED_FEED_SQL + """
 SELECT timezone('UTC', hour_utc) AS window_start, timezone('UTC', hour_utc + INTERVAL 1 HOUR) AS window_end,
        sum(t) / (count(t) * 10) AS mean_tmp, max(t) / 10 AS max_tmp, min(t) / 10 AS min_tmp
 FROM (SELECT *, date_trunc('hour', timezone('UTC', DATE)) AS hour_utc FROM decoded)
@@ -51,7 +51,7 @@ WHERE t IS NOT NULL AND DATE IS NOT NULL
 GROUP BY hour_utc
 """
 
-LATE_FEED_READINGS_SQL = _DECODED_FEED + """
+LATE_FEED_READINGS_SQL = DECODED_FEED_SQL + """
 SELECT "partition", "offset", STATION, DATE, "timestamp", watermark FROM (
   SELECT "partition", "offset", STATION, DATE, arrival AS "timestamp",
          max(DATE) OVER (ORDER BY arrival, "partition", "offset"
@@ -109,7 +109,7 @@ SELECT coalesce(w.reported_hour, s.reported_hour) AS reported_hour,
 FROM store s FULL OUTER JOIN winners w ON s.reported_hour = w.reported_hour
 """
 
-SPEED_LAYER_END_TO_END_SQL = _DECODED_FEED + """,""" + _STORE + """,
+SPEED_LAYER_END_TO_END_SQL = DECODED_FEED_SQL + """,""" + _STORE + """,
 windows AS (
   SELECT timezone('UTC', hour_utc) AS reported_hour,
          sum(t) / (count(t) * 10) AS mean_tmp, min(t) / 10 AS min_tmp, max(t) / 10 AS max_tmp

@@ -3,29 +3,42 @@
 Both deliver records as ``key, value, topic, partition, offset, timestamp,
 timestampType``.  ``ParquetTopic`` serves deployments without a broker (and
 local runs): each micro-batch is written to its own sub-folder (replaced if
-the batch is replayed), records are spread over topic partitions by a hash
-of their key, like Kafka's default partitioner, and offsets grow with the
-batch within each partition (they are not contiguous, as on a compacted
-topic).
+the batch is replayed), and offsets grow with the batch within each partition
+(they are not contiguous, as on a compacted topic).
+
+Records are spread over the topic's partitions by a hash of their key, like
+Kafka's default partitioner, or of their value if they have none.  Records
+that have a place in an order are dealt to the partitions in turn instead, so
+that all partitions move through the order together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.schemas import TOPIC_RECORD_SCHEMA
 from stationflow.sources.fs import exists, make_dirs
 
+# A batch has 2**33 offsets in each partition.
 _OFFSET_BITS = 33
 
 
+def _in_turn(position: str, partitions: int) -> Column:
+    """The partition of a record at a 1-based place of the order."""
+    return F.pmod(F.col(position) - 1, F.lit(partitions)).cast("int")
+
+
 class KafkaTopic:
-    """A Kafka topic (needs the spark-sql-kafka connector on the classpath)."""
+    """A Kafka topic (needs the spark-sql-kafka connector on the classpath).
 
-    def __init__(self, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None):
+    ``partitions`` is the topic's number of partitions, needed to publish in order.
+    """
+
+    def __init__(self, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None, partitions: int = 1):
         self.servers = bootstrap_servers
         self.topic = topic
+        self.partitions = partitions
         self.options = dict(options or {})
 
     def read_stream(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
@@ -47,8 +60,14 @@ class KafkaTopic:
             reader = reader.option(k, v)
         return reader.load()
 
-    def write_batch(self, records: DataFrame, batch_id: int) -> None:
-        (records.select("key", "value").write.format("kafka")
+    def write_batch(self, records: DataFrame, batch_id: int, position: str | None = None) -> None:
+        """Append (key, value) records; ``position`` names the column with their place in the order to keep."""
+        columns = ["key", "value"]
+        if position:
+            columns.append("partition")
+            records = (records.withColumn("partition", _in_turn(position, self.partitions))
+                       .repartition(self.partitions, "partition").sortWithinPartitions("partition", position))
+        (records.select(*columns).write.format("kafka")
          .option("kafka.bootstrap.servers", self.servers)
          .option("topic", self.topic)
          .save())
@@ -80,21 +99,26 @@ class ParquetTopic:
         self._ensure(spark)
         return spark.read.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
-    def write_batch(self, records: DataFrame, batch_id: int, order: list[str] | None = None) -> None:
+    def write_batch(self, records: DataFrame, batch_id: int, position: str | None = None) -> None:
         """Append one batch of (key, value) records; a replayed batch id replaces its own folder.
 
-        ``order`` names columns of ``records`` that set the offset order
-        inside each topic partition.
+        ``position`` names a column with each record's place in the batch, from
+        1 without gaps.  It gives the partition and the offset, so such records
+        are written by as many tasks as there are.
         """
-        spread = records.repartition(self.partitions, "key") if self.partitions > 1 else records.coalesce(1)
-        if order:
-            spread = spread.sortWithinPartitions(*order)
-        local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _OFFSET_BITS) - 1))
+        base = F.lit(batch_id).cast("bigint") * F.lit(1 << _OFFSET_BITS)
+        if position:
+            spread, partition, offset = records, _in_turn(position, self.partitions), base + F.col(position)
+        else:
+            spread = (records.repartition(self.partitions, F.coalesce("key", "value")) if self.partitions > 1
+                      else records.coalesce(1))
+            partition = F.spark_partition_id()
+            offset = base + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _OFFSET_BITS) - 1))
         out = spread.select(
             "key", "value",
             F.lit(self.name).alias("topic"),
-            F.spark_partition_id().alias("partition"),
-            (F.lit(batch_id).cast("bigint") * F.lit(1 << _OFFSET_BITS) + local).alias("offset"),
+            partition.alias("partition"),
+            offset.alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )

@@ -128,8 +128,9 @@ def test_forecast_uses_only_earlier_readings(spark, medium_dir):
 
 def test_feed_extract_round_trips_and_replay_is_ordered_json(spark, medium_dir):
     extract = queries.feed_extract_day(spark, medium_dir).collect()
-    obs = (read_observations(spark, medium_dir)
-           .where(F.col("STATION").startswith("000")
+    obs = read_observations(spark, medium_dir)
+    listed = [r.STATION for r in obs.where(F.year("DATE") == 2022).select("STATION").distinct().collect()]
+    obs = (obs.where(F.col("STATION").isin(listed)
                   & (F.col("DATE") >= F.lit(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)))
                   & (F.col("DATE") < F.lit(dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc))))
            .select("STATION", "DATE", "SOURCE", "REPORT_TYPE", "CALL_SIGN", "QUALITY_CONTROL", "TMP").collect())

@@ -6,7 +6,7 @@ import pytest
 
 from stationflow import queries
 from stationflow.operators import audit_sql, cleaning_sql, lookups_sql
-from stationflow.plans import reports_sql, rollups_sql
+from stationflow.plans import reports_sql, rollups_sql, stations_sql
 from stationflow.sources import archive_sql
 from stationflow.streaming import messages_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
@@ -56,6 +56,14 @@ CASES = [
     ("decode_hourly_messages", messages_sql.DECODE_HOURLY_MESSAGES_SQL, ["hourly_messages"]),
     ("hourly_upsert", messages_sql.HOURLY_UPSERT_SQL, ["hourly_messages", "hourly_store"]),
     ("speed_layer_end_to_end", messages_sql.SPEED_LAYER_END_TO_END_SQL, ["feed_messages", "hourly_store"]),
+    ("archive_csv_scan", archive_sql.ARCHIVE_CSV_SCAN_SQL, ["archive_lines"]),
+    ("rollup_refresh_on_landing", archive_sql.ROLLUP_REFRESH_ON_LANDING_SQL, ["archive_lines"]),
+    ("implausible_temperatures", stations_sql.IMPLAUSIBLE_TEMPERATURES_SQL, OBS),
+    ("station_outages", stations_sql.STATION_OUTAGES_SQL, OBS),
+    ("station_month_anomalies", stations_sql.STATION_MONTH_ANOMALIES_SQL, OBS),
+    ("station_days_batch_and_live", stations_sql.STATION_DAYS_BATCH_AND_LIVE_SQL, OBS + ["feed_messages"]),
+    ("hourly_store_audit", stations_sql.HOURLY_STORE_AUDIT_SQL, ["feed_messages", "hourly_store"]),
+    ("archive_replay_backfill", stations_sql.ARCHIVE_REPLAY_BACKFILL_SQL, OBS + ["hourly_store"]),
 ]
 
 
