@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, lines, packing, passages, quality, secret_scan, similar, suffixes, tokens, vectors
+from stationflow.llm import (
+    balance,
+    language,
+    lines,
+    packing,
+    passages,
+    phrases,
+    quality,
+    secret_scan,
+    similar,
+    suffixes,
+    tokens,
+    vectors,
+)
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -98,3 +111,15 @@ def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the lines that occur earlier, up to an edit."""
     left = lines.drop_repeated_lines(table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of eight shards with as many documents each, equal texts together."""
+    placed = balance.shard_documents(table(spark, tables_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words of every language."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"))
