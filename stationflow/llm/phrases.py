@@ -12,6 +12,11 @@ other.  They are dealt to tasks by ranges of that order, so that a run of any
 frequency is spread evenly, and each task adds up all lengths in one pass.
 Runs over a border between two ranges are put together afterwards.
 
+A word that is itself too rare for a phrase ends a piece too, which changes no
+count that matters and leaves far fewer edges.  Tasks know the other words from
+a bitmap of fixed size; a rare word that shares a bit with one of them is
+counted needlessly, but right.
+
 A run on a path without branches has a continuation that occurs as often.
 Such paths are compacted: of runs that (nearly) always occur within a longer
 one only the longer one stays.
@@ -35,7 +40,9 @@ RUN = [f"w{i + 1}" for i in range(LONGEST)]
 #: Texts without a language are of this one.
 UNKNOWN_LANGUAGE = "und"
 #: Bytes of text whose edges are counted together before they are sorted.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
+#: Size of the bitmap of words, of which Spark builds parts of so many bits.
+WORD_BITS, PART_BITS = 1 << 25, 1 << 15
 
 # Lower-case letters for A-Z; everything that ends a piece of text becomes a line feed.
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -49,29 +56,33 @@ def _folded(texts: pa.Array) -> pa.Array:
 
 
 def _hashed_words(batch: pa.RecordBatch):
-    """The words of a batch, their hashes by language, and how many words each has up to the end of its piece."""
+    """The words of a batch, their hashes by language, and which of them end a piece."""
     words = split_words(_folded(batch["text"]))
     languages = split_words(pa.array([f"<{lang}>".replace(" ", "_") for lang in batch["lang"].to_pylist()]))
     of_language = word_hashes(languages)[languages.first[:-1]]
     hashes = mixed(word_hashes(words) + np.repeat(of_language, np.diff(words.first))).view(np.int64)
     hashes[hashes == 0] = 1
-    breaks = np.zeros(len(words.data) + 1, dtype=np.int64)
+    breaks = np.zeros(len(words.data) + 1, dtype=np.int32)
     np.cumsum(words.data == 10, out=breaks[1:])
     last = np.ones(len(words), dtype=bool)
     last[:-1] = breaks[words.start[1:]] != breaks[words.end[:-1]]
     ends = words.first[1:][np.diff(words.first) > 0] - 1
     last[ends] = True
-    after = np.flatnonzero(last)
-    left = after[np.searchsorted(after, np.arange(len(words)))] - np.arange(len(words)) + 1
-    return words, hashes, left
+    return words, hashes, last
 
 
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The run of up to four words at every word, with 0 for those beyond the piece's end, and its frequency."""
+def _edges(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The run of up to four words at every frequent word, with 0 for those beyond the piece's end, and its frequency."""
     for batch in slices(batches, most=COUNTED_BYTES):
-        _, hashes, left = _hashed_words(batch)
+        _, hashes, last = _hashed_words(batch)
+        bits = hashes & (WORD_BITS - 1)
+        known = (frequent[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+        last[:-1] |= ~known[1:]
+        hashes, last = hashes[known], last[known]
         if not len(hashes):
             continue
+        after = np.flatnonzero(last)
+        left = after[np.searchsorted(after, np.arange(len(hashes)))] - np.arange(len(hashes)) + 1
         runs = [hashes]
         for i in range(1, LONGEST):
             following = np.zeros(len(hashes), dtype=np.int64)
@@ -81,6 +92,9 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs[1:]:
             whole = mixed(whole * np.uint64(0xD6E8FEB86659FD93) + run.view(np.uint64))
         _, at, counts = np.unique(whole, return_index=True, return_counts=True)
+        # Runs that begin alike take less room next to each other.
+        order = np.lexsort((runs[1][at], runs[0][at]))
+        at, counts = at[order], counts[order]
         yield pa.RecordBatch.from_arrays([pa.array(run[at]) for run in runs] + [pa.array(counts)], names=[*RUN, "n"])
 
 
@@ -143,9 +157,21 @@ def _part(first: int, length: Column | int) -> list[Column]:
             for i, name in enumerate(RUN)]
 
 
-def frequent_runs(texts: DataFrame, least: int) -> DataFrame:
+def word_bitmap(hashes: DataFrame) -> np.ndarray:
+    """The lower bits of all values of the column ``hash`` as a bitmap of fixed size."""
+    bit = F.col("hash").bitwiseAND(F.lit(WORD_BITS - 1))
+    parts = (hashes.groupBy(F.shiftright(bit, 15).alias("part"))
+             .agg(F.bitmap_construct_agg(bit % PART_BITS).alias("bits")).collect())
+    bitmap = np.zeros(WORD_BITS // 8, dtype=np.uint8)
+    for part, bits in parts:
+        bitmap[part * PART_BITS // 8:(part + 1) * PART_BITS // 8] = np.frombuffer(bits, dtype=np.uint8)
+    return bitmap
+
+
+def frequent_runs(texts: DataFrame, vocabulary: DataFrame, least: int) -> DataFrame:
     """All runs of one to four words that occur ``least`` times, as hashes ``w1`` to ``w4``, with ``length`` and ``n``."""
-    edges = texts.mapInArrow(_edges, ", ".join(f"{name} bigint" for name in [*RUN, "n"]))
+    frequent = word_bitmap(vocabulary.where(F.col("n") >= least))
+    edges = texts.mapInArrow(lambda batches: _edges(batches, frequent), ", ".join(f"{name} bigint" for name in [*RUN, "n"]))
     flows = (edges.repartitionByRange(*RUN).sortWithinPartitions(*RUN)
              .mapInArrow(lambda batches: _flows(batches, least), edges.schema))
     length = sum((F.col(name) != 0).cast("int") for name in RUN)
@@ -169,7 +195,9 @@ def mine_phrases(docs: DataFrame, least: int = 30, absorbed: int = 80, most: int
     Repeated documents count each time.  An empty table has no phrases.
     """
     texts = docs.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    runs = stored(frequent_runs(texts, least))
+    vocabulary = stored(texts.mapInArrow(_vocabulary, "hash bigint, lang string, word string, n bigint")
+                        .groupBy("hash", "lang").agg(F.first("word").alias("word"), F.sum("n").alias("n")))
+    runs = stored(frequent_runs(texts, vocabulary, least))
     phrases = runs.where("length > 1")
 
     # Paths without branches: the most frequent of the runs with one word more, on either side.
@@ -197,9 +225,6 @@ def mine_phrases(docs: DataFrame, least: int = 30, absorbed: int = 80, most: int
     scored = (all_cuts.join(counted("left", "l"), "left").join(counted("right", "r"), "right")
               .groupBy("phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest")))
 
-    vocabulary = (texts.mapInArrow(_vocabulary, "hash bigint, lang string, word string, n bigint")
-                  .groupBy("hash", "lang").agg(F.first("word").alias("word"), F.sum("n").alias("n")))
-    vocabulary = stored(vocabulary)
     totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
     spelled = (scored.select("*", F.posexplode(F.array(*[F.col(f"phrase.{name}") for name in RUN])).alias("at", "hash"))
                .join(vocabulary.select("hash", "lang", "word"), "hash")
