@@ -33,7 +33,6 @@ LEVEL = 6
 #: Compressed with the runner-up's dictionary, an accepted text is larger by at least this share.
 LEAST_MARGIN = 0.01
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -42,6 +41,11 @@ def folded(text: str) -> str:
     return OTHER.sub(" ", text.lower())
 
 
+def has_letter(text: str) -> bool:
+    """Whether there is a letter; signs such as ½, ② and Ⅷ are numbers."""
+    return any(map(str.isalpha, text))
+
+
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each language of ``labelled`` (doc_id, text, lang); rows with a null are passed over.
 
@@ -62,11 +66,11 @@ def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - CHARACTERS_PER_TEXT + 1))
     samples = (known.where(F.xxhash64("doc_id").isin(wanted))
                .select("lang", "doc_id", F.col("text").substr(start.cast("int"), F.lit(CHARACTERS_PER_TEXT)).alias("text"))
-               .collect())
+               .groupBy("lang", "doc_id").agg(F.min("text").alias("text")).collect())
     texts: dict[str, dict[int, str]] = {row.lang: {} for row in chosen}
     for row in samples:
-        if row.lang in texts and LETTER.search(row.text):
-            texts[row.lang].setdefault(row.doc_id, folded(row.text))
+        if row.lang in texts and has_letter(row.text):
+            texts[row.lang][row.doc_id] = folded(row.text)
     # Raw content of under eight bytes is no dictionary.
     joined = {lang: " ".join(own[i] for i in sorted(own)).encode() for lang, own in texts.items()}
     return {lang: sample for lang, sample in joined.items() if len(sample) >= 8}
@@ -88,7 +92,7 @@ def encoders_of(samples: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor
 
 def identified(text: str | None, encoders: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
     """Language and margin of a text, or ``und`` and 0 if there is no telling."""
-    return best_language(text, encoders) if text and encoders and LETTER.search(text) else (UNDETERMINED, 0.0)
+    return best_language(text, encoders) if text and encoders and has_letter(text) else (UNDETERMINED, 0.0)
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
@@ -128,7 +132,10 @@ def keep_identified(docs: DataFrame, samples: dict[str, bytes], text_column: str
 
     What ``identify_languages`` does not accept goes: null texts, texts without
     a letter, and those that two languages' dictionaries fit almost equally well.
+    If no language was learned, nothing can be told and all rows stay.
     """
+    if not samples:
+        return docs
     column = docs.columns.index(text_column)
 
     def run(batches):

@@ -11,6 +11,7 @@ reach the entropy of mixed letters.  Strings of known harmless kinds are let be.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from math import log2
 
 import pyarrow as pa
@@ -60,12 +61,16 @@ def random_spans(text: str) -> list[tuple[int, int]]:
     return spans
 
 
-def within(start: int, end: int, spans: list[tuple[int, int, str]]) -> bool:
-    """Whether spans, given by start, leave nothing of a stretch uncovered."""
-    for a, b, _ in spans:
-        if a <= start < b:
-            start = b
-    return start >= end
+def joined(spans: list[tuple[int, int, str]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that sorted spans cover without a gap."""
+    starts, ends = [], []
+    for start, end, _ in spans:
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -73,13 +78,14 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found = [(m.start(), m.end(), "assign") for m in ASSIGNED.finditer(text) if m.end(1) - m.start(1) >= LEAST_ASSIGNED]
     found += [(m.start(), m.end(), "access") for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= LEAST_ACCESS_KEY]
     found += [(m.start(), m.end(), "hex") for m in HEXADECIMAL.finditer(text)]
-    base = sorted(found)
+    starts, ends = joined(sorted(found))
     for m in CANDIDATE.finditer(text):
         if any(kind.fullmatch(m[0]) for kind in ALLOWED):
             continue
         for start, end in random_spans(m[0]):
             start, end = start + m.start(), end + m.start()
-            if not within(start, end, base):
+            covering = bisect_right(starts, start) - 1
+            if covering < 0 or ends[covering] < end:
                 found.append((start, end, "entropy"))
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2])))
 
