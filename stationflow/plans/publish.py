@@ -95,15 +95,21 @@ def _keys(grain: str) -> list[Column]:
     }[grain]
 
 
-def tables_from_partials(p: DataFrame) -> dict[str, DataFrame]:
-    """Every published table as an aggregation of the daily partials."""
+def merged_days(partials: DataFrame) -> DataFrame:
+    """The partials of all stations together, one row per day, for the tables that name no station."""
+    sums = [F.sum(name).alias(name) for name in ("n", "s", "n_d", "s_d", "s_td")]
+    return partials.groupBy("day").agg(*sums, F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
+def tables_from_partials(p: DataFrame, days: DataFrame) -> dict[str, DataFrame]:
+    """Every published table as an aggregation of the daily partials, or of ``merged_days``."""
     mean_tmp = _mean("s", "n").alias("mean_tmp")
     min_tmp = (F.min("lo") / 10).alias("min_tmp")
     max_tmp = (F.max("hi") / 10).alias("max_tmp")
     out: dict[str, DataFrame] = {}
     for grain in ("year", "month", "day", "season"):
-        out[f"mean_temperatures_by_{grain}"] = p.groupBy(*_keys(grain)).agg(mean_tmp)
-        out[f"min_max_temperatures_by_{grain}"] = p.groupBy(*_keys(grain)).agg(min_tmp, max_tmp)
+        out[f"mean_temperatures_by_{grain}"] = days.groupBy(*_keys(grain)).agg(mean_tmp)
+        out[f"min_max_temperatures_by_{grain}"] = days.groupBy(*_keys(grain)).agg(min_tmp, max_tmp)
     out["min_max_temperatures_by_month_and_city"] = p.groupBy(
         F.col("NAME").alias("ville"), "STATION", *_keys("month")).agg(min_tmp, max_tmp)
     out["mean_tmp_elevation_by_year"] = p.where(F.col("n_e") > 0).groupBy(*_keys("year"), "STATION").agg(
@@ -113,7 +119,7 @@ def tables_from_partials(p: DataFrame) -> dict[str, DataFrame]:
                           F.try_divide(F.try_sum("s_exact"), F.sum("n_el")).cast("double")),
                    F.try_divide(F.sum("s_el"), F.sum("n_el"))).alias("mean_elevation"),
     )
-    out["mean_dew_tmp_by_month"] = p.where(F.col("n_d") > 0).groupBy(*_keys("month")).agg(
+    out["mean_dew_tmp_by_month"] = days.where(F.col("n_d") > 0).groupBy(*_keys("month")).agg(
         _mean("s_td", "n_d").alias("mean_tmp"),
         _mean("s_d", "n_d").alias("mean_dew"),
     )
@@ -140,7 +146,8 @@ def publish_rollups(obs: DataFrame, store, partials_path: str,
     spark = obs.sparkSession
     daily_partials(obs).write.mode("overwrite").parquet(partials_path)
     partials = spark.read.parquet(partials_path)
-    tables = tables_from_partials(partials)
+    merged_days(partials).write.mode("overwrite").parquet(f"{partials_path}_merged")
+    tables = tables_from_partials(partials, spark.read.parquet(f"{partials_path}_merged"))
 
     def publish_one(name: str) -> tuple[str, int]:
         store.write(name, tables[name])

@@ -78,3 +78,41 @@ kept AS (
 )
 SELECT * FROM hours UNION ALL SELECT reported_hour, mean_tmp, min_tmp, max_tmp FROM kept
 """
+
+STATION_HISTORY_SQL = """
+WITH instants AS (
+  SELECT STATION, DATE, max(NAME) AS NAME, max(CASE WHEN NOT isnan(LATITUDE) THEN LATITUDE END) AS LATITUDE,
+         max(CASE WHEN NOT isnan(LONGITUDE) THEN LONGITUDE END) AS LONGITUDE, count(*) AS n
+  FROM observations WHERE DATE IS NOT NULL GROUP BY STATION, DATE
+),
+known AS (
+  SELECT STATION, DATE, n, last_value(NAME IGNORE NULLS) OVER w AS NAME, last_value(LATITUDE IGNORE NULLS) OVER w AS LATITUDE,
+         last_value(LONGITUDE IGNORE NULLS) OVER w AS LONGITUDE, row_number() OVER w AS place
+  FROM instants WINDOW w AS (PARTITION BY STATION ORDER BY DATE)
+),
+changes AS (
+  SELECT *, place = 1 OR NAME IS DISTINCT FROM lag(NAME) OVER w OR LATITUDE IS DISTINCT FROM lag(LATITUDE) OVER w
+            OR LONGITUDE IS DISTINCT FROM lag(LONGITUDE) OVER w AS changed
+  FROM known WINDOW w AS (PARTITION BY STATION ORDER BY DATE)
+),
+numbered AS (SELECT *, sum(changed::INT) OVER (PARTITION BY STATION ORDER BY DATE) AS stretch FROM changes)
+SELECT STATION, min(DATE) AS valid_from, lead(min(DATE)) OVER (PARTITION BY STATION ORDER BY min(DATE)) AS valid_to,
+       any_value(NAME) AS NAME, any_value(LATITUDE) AS LATITUDE, any_value(LONGITUDE) AS LONGITUDE, sum(n)::BIGINT AS n_reports
+FROM numbered GROUP BY STATION, stretch
+"""
+
+WARM_SPELLS_SQL = READINGS_SQL + """,
+plausible AS (
+  SELECT * FROM (SELECT *, round(2 * median(t) OVER (PARTITION BY STATION, mo)) AS middle FROM r WHERE DATE IS NOT NULL)
+  WHERE abs(2 * t - middle) <= 600
+),
+highs AS (SELECT STATION, dy, mo, max(t) AS high FROM plausible GROUP BY STATION, dy, mo),
+limits AS (SELECT STATION, mo, quantile_disc(high, 0.9) AS usual FROM highs GROUP BY STATION, mo),
+warm AS (
+  SELECT h.*, usual, dy - row_number() OVER (PARTITION BY h.STATION ORDER BY dy)::INT AS run
+  FROM highs h JOIN limits l ON h.STATION = l.STATION AND h.mo = l.mo WHERE high > usual
+)
+SELECT STATION, min(dy) AS first_day, max(dy) AS last_day, count(*) AS n_days, max(high) / 10 AS max_tmp,
+       sum(high - usual) / (count(*) * 10) AS mean_excess
+FROM warm GROUP BY STATION, run HAVING count(*) >= 3
+"""

@@ -19,6 +19,7 @@ from stationflow.operators import audit, cleaning, lookups
 from stationflow.plans import (
     anomalies,
     forecast,
+    history,
     hourly_forecast,
     outages,
     plausibility,
@@ -28,6 +29,7 @@ from stationflow.plans import (
     rollups,
     serving,
     sketches,
+    spells,
 )
 from stationflow.schemas import HOURLY_TOPIC, RAW_TOPIC, RAW_TOPIC_PARTITIONS, TOPIC_RECORD_SCHEMA
 from stationflow.session import work_dir
@@ -536,6 +538,16 @@ def station_month_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.station_month_anomalies(_obs(spark, tables_dir))
 
 
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's names and positions with the time in which they held."""
+    return history.station_history(_obs(spark, tables_dir))
+
+
+def warm_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three or more days in a row on which a station was unusually warm for the month."""
+    return spells.warm_spells(_obs(spark, tables_dir))
+
+
 # Both layers -------------------------------------------------------------------------
 
 def station_days_batch_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:

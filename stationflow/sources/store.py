@@ -48,13 +48,11 @@ def write_year_partitions(readings: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the ``year=`` folders that
     the incoming rows touch; running it again with the same rows gives the
-    same store.  Rows are not shuffled by year first: that would send a
-    whole year to one task.  Each task writes the years it holds, and input
-    splits of an archive are already grouped by year, so each task writes
-    few files.
+    same store.  Rows are brought together by year before, in as many parts of
+    even size as a year needs, so that no task writes a file for every year.
     """
     rows = readings if "year" in readings.columns else with_year(readings)
-    rows = rows.select(*[f.name for f in STORE_SCHEMA.fields])
+    rows = rows.select(*[f.name for f in STORE_SCHEMA.fields]).hint("rebalance", "year")
     _dynamic_overwrite(rows, path, "year")
 
 

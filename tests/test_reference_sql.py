@@ -60,6 +60,8 @@ CASES = [
     ("rollup_refresh_on_landing", archive_sql.ROLLUP_REFRESH_ON_LANDING_SQL, ["archive_lines"]),
     ("implausible_temperatures", stations_sql.IMPLAUSIBLE_TEMPERATURES_SQL, OBS),
     ("station_outages", stations_sql.STATION_OUTAGES_SQL, OBS),
+    ("station_history", stations_sql.STATION_HISTORY_SQL, OBS),
+    ("warm_spells", stations_sql.WARM_SPELLS_SQL, OBS),
     ("station_month_anomalies", stations_sql.STATION_MONTH_ANOMALIES_SQL, OBS),
     ("station_days_batch_and_live", stations_sql.STATION_DAYS_BATCH_AND_LIVE_SQL, OBS + ["feed_messages"]),
     ("hourly_store_audit", stations_sql.HOURLY_STORE_AUDIT_SQL, ["feed_messages", "hourly_store"]),
