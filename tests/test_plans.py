@@ -48,7 +48,7 @@ def test_aggregations_combine_before_the_shuffle(spark, small_dir, name):
 def test_lookups_push_their_predicates_to_the_scan(spark, small_dir):
     plan = _plan(queries.station_at(spark, small_dir))
     assert "EqualTo(STATION,07777799999)" in plan and "EqualTo(DATE," in plan
-    plan = _plan(queries.report_city(spark, small_dir))
+    plan = _plan(queries.report_city(spark, small_dir, year=2022))
     assert "GreaterThanOrEqual(DATE" in plan and "EqualTo(NAME," in plan
 
 
