@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.batches import slices
 from stationflow.llm.components import stored
-from stationflow.llm.hashing import mixed, run_hashes, split_words, utf8_bytes, word_hashes
+from stationflow.llm.hashing import mixed, split_words, utf8_bytes, word_hashes
 
 LONGEST = 4
 RUN = [f"w{i + 1}" for i in range(LONGEST)]
