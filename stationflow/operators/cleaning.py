@@ -42,11 +42,6 @@ def valid_dew(df: DataFrame) -> DataFrame:
     return df.where(present_filter("DEW"))
 
 
-def with_tenths(df: DataFrame, source: str, name: str) -> DataFrame:
-    """Add the integer tenths of a packed measure, dropping rows where it does not decode."""
-    return df.withColumn(name, packed_tenths(source)).where(F.col(name).isNotNull())
-
-
 def decode_temperature(df: DataFrame) -> DataFrame:
     """Rows with a usable TMP, plus ``temperature`` in degrees Celsius."""
     t = packed_tenths("TMP")
@@ -81,4 +76,3 @@ def quarantine_bad_measures(df: DataFrame, path: str) -> DataFrame:
     rows = bad_measures(df)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-

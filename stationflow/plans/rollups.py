@@ -75,11 +75,6 @@ def with_temperature_tenths(obs: DataFrame) -> DataFrame:
     return obs.withColumn(TENTHS, packed_tenths("TMP"))
 
 
-def temperature_readings(obs: DataFrame) -> DataFrame:
-    """Readings with a usable temperature, carrying its integer tenths."""
-    return with_temperature_tenths(obs).where(F.col(TENTHS).isNotNull())
-
-
 def _only_where(condition: Column, tenths: str = TENTHS) -> Column:
     return F.when(condition, F.col(tenths))
 
@@ -265,14 +260,6 @@ def earliest_days_min_max(obs: DataFrame, n: int = 10) -> DataFrame:
     return first_periods(min_max_tmp_by_day(obs), ["date"], n)
 
 
-def distinct_years(obs: DataFrame) -> DataFrame:
-    """Distinct non-NULL years with at least one usable temperature."""
-    return (temperature_readings(obs)
-            .select(year_key("DATE").alias("year"))
-            .where(F.col("year").isNotNull())
-            .distinct())
-
-
 def station_inventory(obs: DataFrame) -> DataFrame:
     """One row per station: its reporting span, report counts, names seen and latest position.
 

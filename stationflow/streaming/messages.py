@@ -88,11 +88,6 @@ def reading_json() -> Column:
     return F.to_json(F.struct(*FEED_COLUMNS), {"timestampFormat": FEED_TIME_FORMAT})
 
 
-def encode_readings(readings: DataFrame) -> DataFrame:
-    """One unkeyed raw-topic record (``key``, ``value``) per reading."""
-    return readings.select(F.lit(None).cast("binary").alias("key"), reading_json().cast("binary").alias("value"))
-
-
 def encode_hourly(windows: DataFrame) -> DataFrame:
     """One aggregate message per window, keyed by the window start."""
     value = F.to_json(F.struct(
