@@ -1,5 +1,10 @@
 """Line deduplication: lines that an earlier document has already, up to a few edits.
 
+Edits are counted in words for lines of LEAST_WORDS words or more, so that a
+replaced word is one edit however long it is, and in characters for shorter
+ones.  Each line of words is first written as a string with one sign for each
+word, so that both kinds are handled alike.
+
 How many edits still make a near copy depends on the length class of the
 shorter line.  Of two lines with at most 2h + 1 edits between them, either the
 left or the right half has h at most.  If that half is cut into h + 1 segments,
@@ -7,13 +12,12 @@ the edits leave one of them whole, and as many edits lie before it, seen from
 the line's end, as segments; so it has moved by no more places than that.  Every
 distinct line is entered under a few neighbouring substrings of each segment
 and looked up under substrings as many places apart, so that for every such
-move two of them meet.  Only lines that meet this way and have about the same
-length and letters are fetched and compared, by an edit distance that looks at
+move two of them meet.  Lines that meet this way, are of about the same length
+and have about the same words are compared by an edit distance that looks at
 the diagonals within the limit alone.
 
-Everything is an expression or a join: lines are known by hashes, and texts are
-shuffled once, by document.  A line that very many documents share is one
-distinct line after the first aggregation.
+Everything is an expression or a join.  Texts are shuffled once, by document;
+a line that very many documents share is one row after the first aggregation.
 """
 
 from __future__ import annotations
@@ -27,17 +31,17 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.batches import id_and_text
 
-#: Shorter lines are left alone: they recur by chance, and an edit makes another line of them.
+#: Shorter lines go only if they are repeated exactly: an edit makes another line of them.
 LEAST_CHARACTERS = 20
-#: Least length of each class, and the edits up to which its lines are near copies: about one in 40
-#: characters, and from 400 characters on in proportion to the square root of the length.  Classes
+#: From this number of words on, edits are counted in words.
+LEAST_WORDS = 8
+#: Least number of words of each class, and the word edits up to which its lines are near copies.  Classes
 #: with the same edits are apart because lines of about one length have longer segments in common.
-CLASSES = ((LEAST_CHARACTERS, 1), (24, 1), (30, 1), (36, 1), (44, 1), (54, 1), (66, 1), (80, 1), (100, 3), (125, 3), (150, 3),
-           (180, 5), (225, 5), (280, 7), (335, 7), (400, 9), (800, 13), (1600, 19), (3200, 25), (6400, 37), (12800, 51),
-           (25600, 73), (51200, 101))
+WORD_CLASSES = ((LEAST_WORDS, 1), (12, 1), (16, 1), (24, 1), (32, 3), (48, 3), (64, 3), (96, 3), (128, 5), (192, 5),
+                (256, 7), (512, 9), (1024, 13), (2048, 19), (4096, 27), (8192, 39))
+#: The same for lines of fewer words, in characters.
+CHARACTER_CLASSES = ((LEAST_CHARACTERS, 1), (26, 1), (34, 1), (44, 1), (58, 1), (80, 1))
 NULL_ID = 2**63 - 1
-#: Frequent letters, at most eight.
-LETTERS = "eai"
 
 
 def substrings(number: int, least: int, edits: int) -> tuple[list[list[int]], list[list[int]]]:
@@ -56,7 +60,7 @@ def substrings(number: int, least: int, edits: int) -> tuple[list[list[int]], li
     return own, wanted
 
 
-def line_keys(line: Column, classes: tuple[tuple[int, int], ...]) -> tuple[Column, Column]:
+def line_keys(signs: Column, classes: tuple[tuple[int, int], ...], first_number: int) -> tuple[Column, Column]:
     """Hashes of the substrings that a line is entered under, and of those it is looked up under.
 
     A line that is hardly longer than those of the class below is looked up there too.
@@ -65,90 +69,97 @@ def line_keys(line: Column, classes: tuple[tuple[int, int], ...]) -> tuple[Colum
     table = lambda places: F.from_json(F.lit(json.dumps(places)), "array<array<int>>")
     below: list[list[int]] = []
     for number, (least, edits) in enumerate(classes):
-        entered, sought = substrings(number, least, edits)
-        own = F.when(F.length(line) >= least, table(entered)).otherwise(own)
-        wanted = F.when(F.length(line) >= least, table(sought + below)).otherwise(wanted)
+        entered, sought = substrings(first_number + number, least, edits)
+        own = F.when(F.length(signs) >= least, table(entered)).otherwise(own)
+        wanted = F.when(F.length(signs) >= least, table(sought + below)).otherwise(wanted)
         if below:
-            wanted = F.when(F.length(line) >= least + classes[number - 1][1], table(sought)).otherwise(wanted)
+            wanted = F.when(F.length(signs) >= least + classes[number - 1][1], table(sought)).otherwise(wanted)
         below = sought
-    hashed = lambda places: F.transform(places, lambda p: F.xxhash64(p[0], line.substr(p[1], p[2])))
+    hashed = lambda places: F.transform(places, lambda p: F.xxhash64(p[0], signs.substr(p[1], p[2])))
     return hashed(own), hashed(wanted)
 
 
-def edits_allowed(length: Column, classes: tuple[tuple[int, int], ...]) -> Column:
-    """The edits up to which a line of this length is a near copy of one that is no shorter."""
-    return reduce(lambda below, c: F.when(length >= c[0], c[1]).otherwise(below), classes, F.lit(0))
-
+def edits_allowed(size: Column) -> Column:
+    """The edits up to which a line of this size is a near copy of one that is no shorter; see ``with_signs``."""
+    return reduce(lambda below, c: F.when(size >= c[0], c[1]).otherwise(below), WORD_CLASSES, F.lit(1))
 
-def letter_counts(line: Column) -> Column:
-    """How often each of the LETTERS occurs, a byte for each."""
-    counts = [F.shiftleft((F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))).cast("bigint").bitwiseAND(255), 8 * i)
-              for i, letter in enumerate(LETTERS)]
-    return reduce(Column.bitwiseOR, counts)
 
+def with_signs(lines: DataFrame) -> DataFrame:
+    """Add what lines are compared by.
 
-def letters_apart(one: str, other: str) -> Column:
-    """By how much letter counts differ at least.  An edit changes two of them by one at most."""
-    byte = lambda counts, i: F.shiftrightunsigned(counts, 8 * i).bitwiseAND(255)
-    apart = [F.pmod(byte(one, i) - byte(other, i), F.lit(256)) for i in range(len(LETTERS))]
-    return reduce(Column.__add__, [F.least(a, 256 - a) for a in apart])
+    ``signs``: a sign for each word, one of 983,040 by its hash, or the line
+    itself if it has few words; null if it is too short for near copies.
+    ``size``: the number of words, or less than zero by the number of characters.
+    ``parities``: whether the words of each of 31 kinds are odd in number.  One
+    word replaced changes two of them at most, one character three.
+    """
+    codes = F.transform(F.split("line", " "), lambda word: F.pmod(F.xxhash64(word), F.lit(0xF0000)))
+    # Code points from U+10000 to U+FFFFF have five hexadecimal digits, eight with the zeros between them.
+    written = F.concat(F.lit("000"), F.array_join(F.transform("codes", lambda code: F.hex(code + 0x10000)), "000"))
+    by_words = F.size("codes") >= LEAST_WORDS
+    return (lines.withColumn("codes", F.when(F.length("line") >= LEAST_CHARACTERS, codes))
+            .withColumn("signs", F.when(by_words, F.decode(F.unhex(written), "UTF-32")).when(F.col("codes").isNotNull(), F.col("line")))
+            .withColumn("size", F.when(by_words, F.size("codes")).otherwise(-F.length("line")))
+            .withColumn("parities", F.expr("aggregate(codes, 0, (kinds, code) -> kinds ^ shiftleft(1, cast(code % 31 as int)))"))
+            .drop("codes"))
+
+
+def without(lines: Column, places: Column) -> Column:
+    """An array without the elements at the given places, which are in order and count from 0."""
+    starts = F.concat(F.array(F.lit(-1)), places)
+    # The array is bound to a name by the outer function, so that it is made once and not for each piece.
+    return F.transform(F.array(lines), lambda all_lines: F.flatten(F.zip_with(
+        starts, F.concat(places, F.array(F.size(all_lines))),
+        lambda before, after: F.slice(all_lines, before + 2, after - before - 1))))[0]
+
+
+def near_lines(distinct: DataFrame) -> DataFrame:
+    """Hashes of the lines that are near copies of a line that first occurs in an earlier document."""
+    by_words, by_characters = line_keys(F.col("signs"), WORD_CLASSES, 100), line_keys(F.col("signs"), CHARACTER_CLASSES, 0)
+    own, wanted = (F.when(F.col("size") > 0, a).otherwise(b) for a, b in zip(by_words, by_characters))
+    entered = distinct.select("hash", "size", "parities", F.explode(own).alias("key"))
+    sought = distinct.select(F.col("hash").alias("other"), F.col("size").alias("other_size"),
+                             F.col("parities").alias("other_parities"), F.explode(wanted).alias("key"))
+    edits = edits_allowed(F.least("size", "other_size"))
+    alike = ((F.col("hash") != F.col("other")) & (F.abs(F.col("size") - F.col("other_size")) <= edits)
+             & (F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * edits + 1))
+    met = (entered.join(sought, "key").where(alike)
+           .select(F.least("hash", "other").alias("one"), F.greatest("hash", "other").alias("two")).distinct())
+    known = lambda name: distinct.select(F.col("hash").alias(name), F.struct("first", "size", "signs").alias(f"{name}_line"))
+    return (met.join(known("one"), "one").join(known("two"), "two").where("one_line.first <> two_line.first")
+            .withColumn("edits", edits_allowed(F.least("one_line.size", "two_line.size")))
+            .where(F.expr("levenshtein(one_line.signs, two_line.signs, edits) >= 0"))
+            .select(F.when(F.expr("one_line.first > two_line.first"), F.col("one")).otherwise(F.col("two")).alias("hash"),
+                    F.lit(True).alias("near")).distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
-    """Drop every line of LEAST_CHARACTERS or more that is a near copy of a line of a document with a smaller id.
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Drop every line that repeats a line of a document with a smaller id, or nearly does.
 
-    Near copies are as many edits apart as CLASSES allows the shorter line, or
-    ``edits`` if given.  Lines are judged on the input, not on what is left.
+    Lines without a letter or digit always stay.  Lines of LEAST_CHARACTERS or
+    more also go if they are near copies: as many edits apart as WORD_CLASSES
+    allows the shorter line, or one character if both have fewer than
+    LEAST_WORDS words.  Lines are judged on the input, not on what is left.
     Returns one row for each row of ``docs``: doc_id, n_lines, n_dropped, the
     text left, and text_hash, which tells by the text given which of several
     rows with one id it is.  A null text stays null and has no lines.  A null id
     counts as larger than all others; rows with equal ids never drop lines of
     each other, and repeats within a document stay.  Other columns are not read.
     """
-    classes = CLASSES if edits is None else ((LEAST_CHARACTERS, edits),)
     texts = id_and_text(docs).select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc"), "text")
-    lines = (texts.select("doc", F.explode(F.split("text", "\n", -1)).alias("line"))
-             .withColumn("length", F.length("line")).where(F.col("length") >= LEAST_CHARACTERS)
-             .withColumn("hash", F.xxhash64("line")))
-    distinct = (lines.select("doc", "hash", "length", letter_counts(F.col("line")).alias("letters"))
-                .groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("times"),
-                                     F.first("length").alias("length"), F.first("letters").alias("letters")))
-    dealt = texts.repartition("doc")
-
-    def fetched(wanted: DataFrame) -> DataFrame:
-        """The lines with the given hashes, each from the first document that has it."""
-        needed = wanted.groupBy(F.col("first").alias("doc")).agg(F.collect_set("hash").alias("hashes"))
-        return (dealt.join(needed, "doc").select("hashes", F.explode(F.array_distinct(F.split("text", "\n", -1))).alias("line"))
-                .withColumn("hash", F.xxhash64("line")).where(F.array_contains("hashes", F.col("hash"))).select("hash", "line"))
-
-    own, wanted = line_keys(F.col("line"), classes)
-    single = fetched(distinct)
-    entered = single.select("hash", F.explode(own).alias("key"))
-    sought = single.select(F.col("hash").alias("other"), F.explode(wanted).alias("key"))
-    met = (entered.join(sought, "key").where("hash <> other")
-           .select(F.least("hash", "other").alias("one"), F.greatest("hash", "other").alias("two")).distinct())
-    known = lambda name: distinct.select(F.col("hash").alias(name), F.struct("first", "hash", "length", "letters").alias(f"{name}_line"))
-    pairs = (met.join(known("one"), "one").join(known("two"), "two")
-             .where("one_line.first <> two_line.first")
-             .withColumn("edits", edits_allowed(F.least("one_line.length", "two_line.length"), classes))
-             .where(F.abs(F.col("one_line.length") - F.col("two_line.length")) <= F.col("edits"))
-             .where(letters_apart("one_line.letters", "two_line.letters") <= 2 * F.col("edits"))
-             .select("edits", F.greatest("one_line", "two_line").alias("late"), F.least("one_line", "two_line").alias("early")))
-
-    found = fetched(pairs.select(F.explode(F.array("late", "early")).alias("line")).select("line.first", "line.hash")).distinct()
-    near = (pairs.select("edits", F.col("late.hash").alias("hash"), F.col("early.hash").alias("early"))
-            .join(found, "hash").join(found.select(F.col("hash").alias("early"), F.col("line").alias("early_line")), "early")
-            .where(F.expr("levenshtein(line, early_line, edits) >= 0"))
-            .select("hash", F.lit(True).alias("near")).distinct())
-
-    repeated = distinct.select("hash", "first", "times").join(near, "hash", "left").where("near or times > 1")
-    dropped = (lines.select("hash", "doc").join(repeated, "hash").where("near or doc > first")
-               .groupBy("doc").agg(F.collect_set("hash").alias("dropped")))
     split = F.split("text", "\n", -1)
-    kept = F.filter(split, lambda line: (F.length(line) < LEAST_CHARACTERS) | ~F.array_contains("dropped", F.xxhash64(line)))
-    left = (dealt.join(dropped, "doc", "left")
-            .withColumn("lines", F.when(F.col("dropped").isNotNull(), kept).otherwise(split)))
-    count = lambda lines: F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("bigint")
-    return left.select(F.nullif("doc", F.lit(NULL_ID)).alias("doc_id"), count(split).alias("n_lines"),
-                       (count(split) - count("lines")).alias("n_dropped"), F.array_join("lines", "\n").alias("text"),
-                       F.xxhash64("text").alias("text_hash"))
+    lines = (texts.select("doc", F.xxhash64("text").alias("text_hash"), F.posexplode(split).alias("place", "line"))
+             .where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("hash", F.xxhash64("line")))
+    distinct = (with_signs(lines.select("doc", "line", "hash")).groupBy("hash")
+                .agg(F.min("doc").alias("first"), F.count("*").alias("times"), F.first("size").alias("size"),
+                     F.first("parities").alias("parities"), F.first("signs").alias("signs")))
+    near = near_lines(distinct.where(F.col("signs").isNotNull()))
+    repeated = distinct.select("hash", "first", "times").join(near, "hash", "left").where("near or times > 1")
+    dropped = (lines.select("hash", "doc", "text_hash", "place").join(repeated, "hash").where("near or doc > first")
+               .groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("places")))
+    left = (texts.withColumn("text_hash", F.xxhash64("text")).join(dropped, ["doc", "text_hash"], "left")
+            .withColumn("lines", F.when(F.col("places").isNull(), split).otherwise(without(split, F.col("places")))))
+    n_dropped = F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("bigint")
+    return left.select(F.nullif("doc", F.lit(NULL_ID)).alias("doc_id"),
+                       F.when(F.col("text").isNull(), 0).otherwise(F.size("lines") + n_dropped).cast("bigint").alias("n_lines"),
+                       n_dropped.alias("n_dropped"), F.array_join("lines", "\n").alias("text"), "text_hash")
