@@ -87,18 +87,19 @@ def edits_allowed(size: Column) -> Column:
 def with_signs(lines: DataFrame) -> DataFrame:
     """Add what lines are compared by.
 
-    ``signs``: a sign for each word, one of 983,040 by its hash, or the line
-    itself if it has few words; null if it is too short for near copies.
+    ``signs``: a sign for each word, or the characters themselves if there are
+    few words, two bytes each.  A word's sign is one of 51,200 by its hash, so
+    that a line may rarely count as one edit nearer than it is.
     ``size``: the number of words, or less than zero by the number of characters.
     ``parities``: whether the words of each of 31 kinds are odd in number.  One
     word replaced changes two of them at most, one character three.
     """
-    codes = F.transform(F.split("line", " "), lambda word: F.pmod(F.xxhash64(word), F.lit(0xF0000)))
-    # Code points from U+10000 to U+FFFFF have five hexadecimal digits, eight with the zeros between them.
-    written = F.concat(F.lit("000"), F.array_join(F.transform("codes", lambda code: F.hex(code + 0x10000)), "000"))
+    # Characters from U+1000 to U+D7FF have four hexadecimal digits and none is half of another.
+    codes = F.transform(F.split("line", " "), lambda word: F.pmod(F.xxhash64(word), F.lit(0xC800)) + 0x1000)
     by_words = F.size("codes") >= LEAST_WORDS
-    return (lines.withColumn("codes", F.when(F.length("line") >= LEAST_CHARACTERS, codes))
-            .withColumn("signs", F.when(by_words, F.decode(F.unhex(written), "UTF-32")).when(F.col("codes").isNotNull(), F.col("line")))
+    return (lines.withColumn("codes", codes)
+            .withColumn("signs", F.when(by_words, F.unhex(F.array_join(F.transform("codes", F.hex), "")))
+                        .otherwise(F.encode("line", "UTF-16BE")))
             .withColumn("size", F.when(by_words, F.size("codes")).otherwise(-F.length("line")))
             .withColumn("parities", F.expr("aggregate(codes, 0, (kinds, code) -> kinds ^ shiftleft(1, cast(code % 31 as int)))"))
             .drop("codes"))
@@ -113,23 +114,28 @@ def without(lines: Column, places: Column) -> Column:
         lambda before, after: F.slice(all_lines, before + 2, after - before - 1))))[0]
 
 
-def near_lines(distinct: DataFrame) -> DataFrame:
+def near_lines(lines: DataFrame) -> DataFrame:
     """Hashes of the lines that are near copies of a line that first occurs in an earlier document."""
+    # One aggregate for all columns: every use below then reads the same shuffled rows.
+    distinct = (with_signs(lines.where(F.length("line") >= LEAST_CHARACTERS)).groupBy("hash")
+                .agg(F.min(F.struct("doc", "size", "parities", "signs")).alias("line")))
+    text = F.decode("line.signs", "UTF-16BE")
+    written = distinct.select("hash", "line.size", "line.parities", text.alias("signs"))
     by_words, by_characters = line_keys(F.col("signs"), WORD_CLASSES, 100), line_keys(F.col("signs"), CHARACTER_CLASSES, 0)
     own, wanted = (F.when(F.col("size") > 0, a).otherwise(b) for a, b in zip(by_words, by_characters))
-    entered = distinct.select("hash", "size", "parities", F.explode(own).alias("key"))
-    sought = distinct.select(F.col("hash").alias("other"), F.col("size").alias("other_size"),
-                             F.col("parities").alias("other_parities"), F.explode(wanted).alias("key"))
+    entered = written.select("hash", "size", "parities", F.explode(own).alias("key"))
+    sought = written.select(F.col("hash").alias("other"), F.col("size").alias("other_size"),
+                            F.col("parities").alias("other_parities"), F.explode(wanted).alias("key"))
     edits = edits_allowed(F.least("size", "other_size"))
     alike = ((F.col("hash") != F.col("other")) & (F.abs(F.col("size") - F.col("other_size")) <= edits)
              & (F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * edits + 1))
     met = (entered.join(sought, "key").where(alike)
            .select(F.least("hash", "other").alias("one"), F.greatest("hash", "other").alias("two")).distinct())
-    known = lambda name: distinct.select(F.col("hash").alias(name), F.struct("first", "size", "signs").alias(f"{name}_line"))
-    return (met.join(known("one"), "one").join(known("two"), "two").where("one_line.first <> two_line.first")
+    known = lambda name: distinct.select(F.col("hash").alias(name), F.col("line").alias(f"{name}_line"))
+    return (met.join(known("one"), "one").join(known("two"), "two").where("one_line.doc <> two_line.doc")
             .withColumn("edits", edits_allowed(F.least("one_line.size", "two_line.size")))
-            .where(F.expr("levenshtein(one_line.signs, two_line.signs, edits) >= 0"))
-            .select(F.when(F.expr("one_line.first > two_line.first"), F.col("one")).otherwise(F.col("two")).alias("hash"),
+            .where(F.expr("levenshtein(decode(one_line.signs, 'UTF-16BE'), decode(two_line.signs, 'UTF-16BE'), edits) >= 0"))
+            .select(F.when(F.expr("one_line.doc > two_line.doc"), F.col("one")).otherwise(F.col("two")).alias("hash"),
                     F.lit(True).alias("near")).distinct())
 
 
@@ -150,11 +156,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     split = F.split("text", "\n", -1)
     lines = (texts.select("doc", F.xxhash64("text").alias("text_hash"), F.posexplode(split).alias("place", "line"))
              .where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("hash", F.xxhash64("line")))
-    distinct = (with_signs(lines.select("doc", "line", "hash")).groupBy("hash")
-                .agg(F.min("doc").alias("first"), F.count("*").alias("times"), F.first("size").alias("size"),
-                     F.first("parities").alias("parities"), F.first("signs").alias("signs")))
-    near = near_lines(distinct.where(F.col("signs").isNotNull()))
-    repeated = distinct.select("hash", "first", "times").join(near, "hash", "left").where("near or times > 1")
+    distinct = lines.groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("times"))
+    near = near_lines(lines.select("doc", "line", "hash"))
+    repeated = distinct.join(near, "hash", "left").where("near or times > 1")
     dropped = (lines.select("hash", "doc", "text_hash", "place").join(repeated, "hash").where("near or doc > first")
                .groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("places")))
     left = (texts.withColumn("text_hash", F.xxhash64("text")).join(dropped, ["doc", "text_hash"], "left")
