@@ -91,20 +91,31 @@ def with_signs(lines: DataFrame) -> DataFrame:
     few words, two bytes each.  A word's sign is one of 51,200 by its hash, so
     that a line may rarely count as one edit nearer than it is.
     ``size``: the number of words, or less than zero by the number of characters.
-    ``parities``: whether the words of each of 31 kinds are odd in number.  One
-    word replaced changes two of them at most, one character three.
+    ``id``: 36 bits of the line's hash, 4 for the edits allowed and 24 that say
+    whether the words of each of so many kinds are odd in number.  One word
+    replaced changes two of these at most, one character three.  Key rows carry
+    nothing else, which keeps them small.
     """
     # Characters from U+1000 to U+D7FF have four hexadecimal digits and none is half of another.
     codes = F.transform(F.split("line", " "), lambda word: F.pmod(F.xxhash64(word), F.lit(0xC800)) + 0x1000)
     by_words = F.size("codes") >= LEAST_WORDS
+    parities = F.expr("aggregate(codes, 0L, (kinds, code) -> kinds ^ shiftleft(1L, cast(code % 24 as int)))")
+    allowed = F.shiftleft(F.least(edits_allowed(F.col("size")), F.lit(15)).cast("bigint"), 24)
     return (lines.withColumn("codes", codes)
             .withColumn("signs", F.when(by_words, F.unhex(F.array_join(F.transform("codes", F.hex), "")))
                         .otherwise(F.encode("line", "UTF-16BE")))
             .withColumn("size", F.when(by_words, F.size("codes")).otherwise(-F.length("line")))
-            .withColumn("parities", F.expr("aggregate(codes, 0, (kinds, code) -> kinds ^ shiftleft(1, cast(code % 31 as int)))"))
+            .withColumn("id", F.shiftleft("hash", 28).bitwiseOR(allowed).bitwiseOR(parities))
             .drop("codes"))
 
 
+def may_be_near(one: str, other: str) -> Column:
+    """Whether the ids of two lines leave it open that they are near copies."""
+    edits = lambda name: F.shiftright(name, 24).bitwiseAND(15)
+    changed = F.bit_count(F.col(one).bitwiseXOR(F.col(other)).bitwiseAND(0xFFFFFF))
+    return (F.col(one) != F.col(other)) & (changed <= 2 * F.least(edits(one), edits(other)) + 1)
+
+
 def without(lines: Column, places: Column) -> Column:
     """An array without the elements at the given places, which are in order and count from 0."""
     starts = F.concat(F.array(F.lit(-1)), places)
@@ -117,26 +128,43 @@ def without(lines: Column, places: Column) -> Column:
 def near_lines(lines: DataFrame) -> DataFrame:
     """Hashes of the lines that are near copies of a line that first occurs in an earlier document."""
     # One aggregate for all columns: every use below then reads the same shuffled rows.
-    distinct = (with_signs(lines.where(F.length("line") >= LEAST_CHARACTERS)).groupBy("hash")
-                .agg(F.min(F.struct("doc", "size", "parities", "signs")).alias("line")))
-    text = F.decode("line.signs", "UTF-16BE")
-    written = distinct.select("hash", "line.size", "line.parities", text.alias("signs"))
+    distinct = (with_signs(lines.where(F.length("line") >= LEAST_CHARACTERS)).groupBy("id")
+                .agg(F.min(F.struct("doc", "hash", "size", "signs")).alias("line")))
+    written = distinct.select("id", "line.size", F.decode("line.signs", "UTF-16BE").alias("signs"))
     by_words, by_characters = line_keys(F.col("signs"), WORD_CLASSES, 100), line_keys(F.col("signs"), CHARACTER_CLASSES, 0)
     own, wanted = (F.when(F.col("size") > 0, a).otherwise(b) for a, b in zip(by_words, by_characters))
-    entered = written.select("hash", "size", "parities", F.explode(own).alias("key"))
-    sought = written.select(F.col("hash").alias("other"), F.col("size").alias("other_size"),
-                            F.col("parities").alias("other_parities"), F.explode(wanted).alias("key"))
-    edits = edits_allowed(F.least("size", "other_size"))
-    alike = ((F.col("hash") != F.col("other")) & (F.abs(F.col("size") - F.col("other_size")) <= edits)
-             & (F.bit_count(F.col("parities").bitwiseXOR(F.col("other_parities"))) <= 2 * edits + 1))
-    met = (entered.join(sought, "key").where(alike)
-           .select(F.least("hash", "other").alias("one"), F.greatest("hash", "other").alias("two")).distinct())
-    known = lambda name: distinct.select(F.col("hash").alias(name), F.col("line").alias(f"{name}_line"))
+    entered = written.select("id", F.explode(own).alias("key"))
+    sought = written.select(F.col("id").alias("other"), F.explode(wanted).alias("key"))
+    met = (entered.join(sought, "key").where(may_be_near("id", "other"))
+           .select(F.least("id", "other").alias("one"), F.greatest("id", "other").alias("two")).distinct())
+    known = lambda name: distinct.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
     return (met.join(known("one"), "one").join(known("two"), "two").where("one_line.doc <> two_line.doc")
             .withColumn("edits", edits_allowed(F.least("one_line.size", "two_line.size")))
             .where(F.expr("levenshtein(decode(one_line.signs, 'UTF-16BE'), decode(two_line.signs, 'UTF-16BE'), edits) >= 0"))
-            .select(F.when(F.expr("one_line.doc > two_line.doc"), F.col("one")).otherwise(F.col("two")).alias("hash"),
-                    F.lit(True).alias("near")).distinct())
+            .select(F.greatest("one_line", "two_line")["hash"].alias("hash"), F.lit(True).alias("near")).distinct())
+
+
+def cut_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The same rows and columns, the text without repeated lines, and their number as ``_n_dropped``.
+
+    What is dropped, and from which rows, is said at ``drop_repeated_lines``.
+    """
+    split = F.split("text", "\n", -1)
+    known_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID))
+    lines = (id_and_text(docs).select(known_id.alias("doc"), F.xxhash64("text").alias("text_hash"),
+                                      F.posexplode(split).alias("place", "line"))
+             .where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("hash", F.xxhash64("line")))
+    distinct = lines.groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("times"))
+    near = near_lines(lines.select("doc", "line", "hash"))
+    repeated = distinct.join(near, "hash", "left").where("near or times > 1")
+    dropped = (lines.select("hash", "doc", "text_hash", "place").join(repeated, "hash").where("near or doc > first")
+               .groupBy(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash"))
+               .agg(F.sort_array(F.collect_set("place")).alias("_places")))
+    left = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(without(split, F.col("_places")), "\n"))
+    return (docs.withColumn("_doc", known_id).withColumn("_text_hash", F.xxhash64("text"))
+            .join(dropped, ["_doc", "_text_hash"], "left").withColumn("text", left)
+            .withColumn("_n_dropped", F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")).cast("bigint"))
+            .select(*docs.columns, "_n_dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -152,18 +180,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     counts as larger than all others; rows with equal ids never drop lines of
     each other, and repeats within a document stay.  Other columns are not read.
     """
-    texts = id_and_text(docs).select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc"), "text")
-    split = F.split("text", "\n", -1)
-    lines = (texts.select("doc", F.xxhash64("text").alias("text_hash"), F.posexplode(split).alias("place", "line"))
-             .where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("hash", F.xxhash64("line")))
-    distinct = lines.groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("times"))
-    near = near_lines(lines.select("doc", "line", "hash"))
-    repeated = distinct.join(near, "hash", "left").where("near or times > 1")
-    dropped = (lines.select("hash", "doc", "text_hash", "place").join(repeated, "hash").where("near or doc > first")
-               .groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("places")))
-    left = (texts.withColumn("text_hash", F.xxhash64("text")).join(dropped, ["doc", "text_hash"], "left")
-            .withColumn("lines", F.when(F.col("places").isNull(), split).otherwise(without(split, F.col("places")))))
-    n_dropped = F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("bigint")
-    return left.select(F.nullif("doc", F.lit(NULL_ID)).alias("doc_id"),
-                       F.when(F.col("text").isNull(), 0).otherwise(F.size("lines") + n_dropped).cast("bigint").alias("n_lines"),
-                       n_dropped.alias("n_dropped"), F.array_join("lines", "\n").alias("text"), "text_hash")
+    size = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))).cast("bigint")
+    texts = id_and_text(docs).withColumn("n_lines", size).withColumn("text_hash", F.xxhash64("text"))
+    return cut_repeated_lines(texts).select("doc_id", "n_lines", F.col("_n_dropped").alias("n_dropped"), "text", "text_hash")
