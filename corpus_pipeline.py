@@ -26,13 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that occur earlier; those of which nothing is left go."""
-    # Only the other columns are joined to the texts, so these are shuffled once more and not twice.
-    left = (lines.drop_repeated_lines(docs)
-            .select(F.xxhash64("doc_id", "text_hash").alias("_key"), "n_dropped", F.col("text").alias("_text"))
-            .dropDuplicates(["_key"]))
-    others = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64("text"))).drop("text")
-    joined = others.join(left, "_key").where("n_dropped = 0 or trim(_text) <> ''")
-    return recounted(joined.withColumnRenamed("_text", "text").select(docs.columns))
+    left = lines.cut_repeated_lines(docs).where("_n_dropped = 0 or trim(text) <> ''")
+    return recounted(left.select(docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
