@@ -110,8 +110,8 @@ class ParquetTopic:
         if position:
             spread, partition, offset = records, _in_turn(position, self.partitions), base + F.col(position)
         else:
-            spread = (records.repartition(self.partitions, F.coalesce("key", "value")) if self.partitions > 1
-                      else records.coalesce(1))
+            # A shuffle also for one partition: coalesce() would run all that makes the records, state too, in one task.
+            spread = records.repartition(self.partitions, F.coalesce("key", "value"))
             partition = F.spark_partition_id()
             offset = base + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _OFFSET_BITS) - 1))
         out = spread.select(

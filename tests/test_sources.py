@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stationflow.operators.lookups import day_slice, order_by_event_time, union_feed_chunks
@@ -97,6 +98,19 @@ def test_parquet_topic_offsets_grow_per_partition(spark, scratch_dir):
     assert all(r.offset > first for r in rows if r.offset >= (1 << 33))
 
 
+def test_records_for_one_partition_are_still_made_by_several_tasks(spark, scratch_dir):
+    @F.udf("string")
+    def task():
+        return str(TaskContext.get().partitionId())
+
+    topic = ParquetTopic(f"{scratch_dir}/topic", "agg_probes_results")
+    records = spark.range(0, 40, 1, 4).select(F.lit(None).cast("binary").alias("key"), task().cast("binary").alias("value"))
+    topic.write_batch(records, 0)
+    rows = topic.read(spark).collect()
+    assert len({bytes(r.value) for r in rows}) == 4
+    assert {r.partition for r in rows} == {0} and len({r.offset for r in rows}) == 40
+
+
 def test_csv_ingest_takes_each_file_once_across_restarts(spark, scratch_dir):
     # Made-up archive files landing over time; one lands again with two more lines.
     from stationflow.sources.csv_archive import start_csv_ingest
