@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.measures import packed_tenths
+from stationflow.session import shuffle_partitions_at_most
 from stationflow.streaming.messages import decode_hourly, decode_readings, encode_hourly
 from stationflow.streaming.topics import read_messages, write_messages
 
 WINDOW = "60 minutes"
 LATENESS = "30 minutes"
 TRIGGER_INTERVAL = "5 seconds"
+#: The window state has 24 rows a day, while opening and committing a part of it costs the same for every
+#: micro-batch however little it holds; so it is kept in few parts.
+STATE_PARTITIONS = 8
 
 
 def with_lateness(readings: DataFrame, delay: str = LATENESS) -> DataFrame:
@@ -73,8 +77,9 @@ def start_hourly_stream(spark: SparkSession, source, sink, checkpoint: str,
     resumes from it.  Malformed messages decode to NULL and add to no window.
     """
     stats = hourly_stats_of_records(read_messages(spark, source), lateness)
-    return write_messages(encode_hourly(stats), sink, checkpoint, output_mode=output_mode,
-                          available_now=available_now, trigger_interval=trigger_interval)
+    with shuffle_partitions_at_most(spark, STATE_PARTITIONS):
+        return write_messages(encode_hourly(stats), sink, checkpoint, output_mode=output_mode,
+                              available_now=available_now, trigger_interval=trigger_interval)
 
 
 def last_emissions(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,6 +160,18 @@ def test_update_mode_drops_readings_of_closed_windows(spark, scratch_dir):
     assert _run_deliveries(spark, scratch_dir, "update") == {0: 15.0, 1: -5.0, 2: 1.0, 3: 6.0}
 
 
+def test_window_state_is_kept_in_few_parts(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        _run_deliveries(spark, scratch_dir, "update")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(f"{scratch_dir}/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == hourly.STATE_PARTITIONS
+
+
 def test_restart_from_checkpoint_gives_the_same_result(spark, scratch_dir):
     assert _run_deliveries(spark, scratch_dir, "complete", restart_after=1) == {0: 30.0, 1: -5.0, 2: 1.0, 3: 6.0}
 
