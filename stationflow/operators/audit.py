@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
 from stationflow.functions.calendar import year_key
 from stationflow.functions.measures import is_present, malformed_decimal, malformed_packed, packed_tenths
@@ -33,6 +34,21 @@ def row_counts(obs: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(fields: list[StructField]) -> Column:
+    """SHA-256 of the values of some columns, the same only if all of them are, NULL equal to NULL.
+
+    Each value is preceded by its length, so that no two rows give one text.
+    """
+    def written(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, DoubleType):
+            value = value + F.lit(0.0)  # -0.0 equals 0.0 but is written differently
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(*[written(field) for field in fields]), 256))
+
+
 def repeated_readings(obs: DataFrame) -> DataFrame:
     """Station instants reported more than once, with how many distinct rows they hold.
 
@@ -40,11 +56,12 @@ def repeated_readings(obs: DataFrame) -> DataFrame:
     copies (all columns, NULL equal to NULL) collapse to one row with a
     count, then the distinct rows are counted per station instant.  A huge
     group of copies is thus reduced before it moves, and a station instant
-    with many distinct rows arrives as one partial row per task.
+    with many distinct rows arrives as one partial row per task.  Rows are
+    told apart by a digest, so their 28 columns are never shuffled.
     """
-    cols = [f.name for f in OBSERVATION_SCHEMA.fields]
-    dated = obs.select(*cols).where(F.col("DATE").isNotNull())
-    copies = dated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    others = [f for f in OBSERVATION_SCHEMA.fields if f.name not in ("STATION", "DATE")]
+    dated = obs.where(F.col("DATE").isNotNull()).select("STATION", "DATE", row_digest(others).alias("_row"))
+    copies = dated.groupBy("STATION", "DATE", "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_instant = copies.groupBy("STATION", "DATE").agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

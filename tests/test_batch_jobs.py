@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow import queries
+from stationflow.operators import audit
 from stationflow.plans import publish
 from stationflow.plans.forecast import daily_station_means
+from stationflow.schemas import OBSERVATION_SCHEMA
 from stationflow.sources.results import ParquetResults
 from stationflow.sources.tables import read_observations
 from tests.compare import assert_same_rows, spark_rows
@@ -49,6 +51,16 @@ def test_published_tables_equal_the_rollups(spark, data_root, table_set, scratch
         assert counted[table] == len(spark_rows(direct))
 
 
+def test_rows_count_as_distinct_by_value(spark):
+    def row(latitude, ga1, ga2):
+        values = {"STATION": "A", "DATE": dt.datetime(2022, 5, 1), "LATITUDE": latitude, "GA1": ga1, "GA2": ga2}
+        return tuple(values.get(field.name) for field in OBSERVATION_SCHEMA.fields)
+
+    rows = [row(0.0, "x", None), row(-0.0, "x", None), row(0.0, None, "x"), row(0.0, "x", ""), row(0.0, "", "x"), row(0.0, "-", "-")]
+    found = audit.repeated_readings(spark.createDataFrame(rows, OBSERVATION_SCHEMA)).collect()
+    assert [(r.n_rows, r.n_distinct) for r in found] == [(6, 5)]
+
+
 def test_republishing_leaves_tables_unchanged(spark, medium_dir, scratch_dir):
     results = ParquetResults(spark, f"{scratch_dir}/results")
     obs = read_observations(spark, medium_dir)

@@ -62,3 +62,9 @@ def test_readings_are_scanned_once(spark, small_dir, name, scans):
 def test_presence_filters_reach_the_scan(spark, small_dir):
     plan = _plan(queries.valid_temperature(spark, small_dir))
     assert "IsNotNull(TMP)" in plan and "StringContains(TMP,+9999)" in plan
+
+
+def test_repeated_readings_shuffle_no_whole_rows(spark, small_dir):
+    plan = _plan(queries.repeated_readings(spark, small_dir))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("REM#" in line or "TMP#" in line for line in shuffles)
