@@ -1,17 +1,19 @@
 """The batch job: every rollup from one scan of the readings, published by name.
 
 The readings are scanned once and aggregated to daily partials per
-(station, name, UTC day): exact sums and counts of temperature tenths for
-the three row sets the rollups use (usable temperature; with a present
-elevation; with a usable dew point), extremes, elevation sums and the latest
-known position.  The partials are written to the run's work folder, which
+(station, name, position, UTC day): exact sums and counts of temperature
+tenths for the three row sets the rollups use (usable temperature; with a
+present elevation; with a usable dew point), extremes, elevation sums and the
+latest instant.  The partials are written to the run's work folder, which
 cuts the lineage and survives executor loss, and every published table is
 a small aggregation of them.  Partials never average averages: each table
 divides exact sums once.
 
-At scale the partial table has one row per station, name and day, a small
-fraction of the readings, and its aggregation combines map-side, so the
-hot station adds no skew to any shuffle.
+At scale the partial table has one row per station, name and day, or a few
+where a station moves: a small fraction of the readings.  Its aggregation
+combines map-side, so the hot station adds no skew to any shuffle.  The
+position is a key because the latest one, taken as the greatest struct, would
+make Spark sort all readings of a task in memory.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ PUBLISHED_TABLES = [
 
 
 def daily_partials(obs: DataFrame) -> DataFrame:
-    """Per (STATION, NAME, day): the mergeable sums, counts and extremes of every rollup.
+    """Per (STATION, NAME, position, day): the mergeable sums, counts and extremes of every rollup.
 
     Rows are not filtered before the aggregation (a pushed-down filter would
     decode every measure twice); the measures ignore unusable readings and
@@ -59,10 +61,9 @@ def daily_partials(obs: DataFrame) -> DataFrame:
         packed_tenths("DEW").alias("d"),
     )
     usable = F.col("t").isNotNull()
-    known = usable & F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
     with_elev = usable & F.col("has_elev")
     with_dew = usable & F.col("d").isNotNull()
-    partials = rows.groupBy("STATION", "NAME", "day").agg(
+    partials = rows.groupBy("STATION", "NAME", "LATITUDE", "LONGITUDE", "day").agg(
         F.count("t").alias("n"),
         F.sum("t").alias("s"),
         F.min("t").alias("lo"),
@@ -76,7 +77,7 @@ def daily_partials(obs: DataFrame) -> DataFrame:
         F.count_if(with_dew).alias("n_d"),
         F.sum(F.when(with_dew, F.col("d"))).alias("s_d"),
         F.sum(F.when(with_dew, F.col("t"))).alias("s_td"),
-        F.max(F.when(known, F.struct("DATE", "LATITUDE", "LONGITUDE"))).alias("pos"),
+        F.max(F.when(usable, F.col("DATE"))).alias("latest"),
     )
     return partials.where(F.col("n") > 0)
 
@@ -123,8 +124,11 @@ def tables_from_partials(p: DataFrame, days: DataFrame) -> dict[str, DataFrame]:
         _mean("s_td", "n_d").alias("mean_tmp"),
         _mean("s_d", "n_d").alias("mean_dew"),
     )
-    out["grouped_by_year_by_stations"] = p.groupBy(F.col("STATION").alias("station_id"), *_keys("year")).agg(
-        mean_tmp, F.max("pos").alias("_pos")
+    places = p.groupBy(F.col("STATION").alias("station_id"), *_keys("year"), "LATITUDE", "LONGITUDE").agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"), F.max("latest").alias("latest"))
+    known = F.col("LATITUDE").isNotNull() & F.col("LONGITUDE").isNotNull()
+    out["grouped_by_year_by_stations"] = places.groupBy("station_id", "year").agg(
+        mean_tmp, F.max(F.when(known, F.struct("latest", "LATITUDE", "LONGITUDE"))).alias("_pos")
     ).select("station_id", "year", "mean_tmp",
              F.col("_pos.LATITUDE").alias("latitude"), F.col("_pos.LONGITUDE").alias("longitude"))
     return out

@@ -51,6 +51,21 @@ def test_published_tables_equal_the_rollups(spark, data_root, table_set, scratch
         assert counted[table] == len(spark_rows(direct))
 
 
+def test_published_position_is_the_latest_of_a_station_that_moves(spark, scratch_dir):
+    rows = [("A", "2022-05-01 01:00:00", 1.0, 9.0, "+0010,1"), ("A", "2022-05-01 02:00:00", 2.0, 3.0, "+0020,1"),
+            ("A", "2022-05-01 03:00:00", 7.0, 7.0, "+9999,9"), ("A", "2022-05-01 04:00:00", None, 8.0, "+0060,1"),
+            ("B", None, 4.0, 5.0, "+0010,1")]
+    given = spark.createDataFrame(rows, "STATION string, DATE string, LATITUDE double, LONGITUDE double, TMP string")
+    obs = given.withColumn("DATE", F.to_timestamp("DATE"))
+    for field in OBSERVATION_SCHEMA.fields:
+        if field.name not in obs.columns:
+            obs = obs.withColumn(field.name, F.lit(None).cast(field.dataType))
+    results = ParquetResults(spark, f"{scratch_dir}/results")
+    publish.publish_rollups(obs, results, f"{scratch_dir}/partials")
+    assert {tuple(r) for r in results.read("grouped_by_year_by_stations").collect()} == {
+        ("A", 2022, 3.0, 2.0, 3.0), ("B", None, 1.0, 4.0, 5.0)}
+
+
 def test_rows_count_as_distinct_by_value(spark):
     def row(latitude, ga1, ga2):
         values = {"STATION": "A", "DATE": dt.datetime(2022, 5, 1), "LATITUDE": latitude, "GA1": ga1, "GA2": ga2}

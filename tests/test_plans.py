@@ -8,6 +8,8 @@ import re
 import pytest
 
 from stationflow import queries
+from stationflow.plans import publish
+from stationflow.sources.tables import read_observations
 
 
 def _plan(df) -> str:
@@ -68,3 +70,8 @@ def test_repeated_readings_shuffle_no_whole_rows(spark, small_dir):
     plan = _plan(queries.repeated_readings(spark, small_dir))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("REM#" in line or "TMP#" in line for line in shuffles)
+
+
+def test_daily_partials_sort_no_readings(spark, small_dir):
+    plan = _plan(publish.daily_partials(read_observations(spark, small_dir)))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
