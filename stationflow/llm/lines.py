@@ -101,11 +101,13 @@ def with_signs(lines: DataFrame) -> DataFrame:
     by_words = F.size("codes") >= LEAST_WORDS
     parities = F.expr("aggregate(codes, 0L, (kinds, code) -> kinds ^ shiftleft(1L, cast(code % 24 as int)))")
     allowed = F.shiftleft(F.least(edits_allowed(F.col("size")), F.lit(15)).cast("bigint"), 24)
+    # Never null by its type either: joins on it would else test for null first, and read every word many times for that.
+    line_id = F.coalesce(F.shiftleft("hash", 28).bitwiseOR(allowed).bitwiseOR(parities), F.lit(0).cast("bigint"))
     return (lines.withColumn("codes", codes)
             .withColumn("signs", F.when(by_words, F.unhex(F.array_join(F.transform("codes", F.hex), "")))
                         .otherwise(F.encode("line", "UTF-16BE")))
             .withColumn("size", F.when(by_words, F.size("codes")).otherwise(-F.length("line")))
-            .withColumn("id", F.shiftleft("hash", 28).bitwiseOR(allowed).bitwiseOR(parities))
+            .withColumn("id", line_id)
             .drop("codes"))
 
 
