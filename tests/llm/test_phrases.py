@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from stationflow.llm import phrases
 from stationflow.llm.phrases import mine_phrases
 
 PIECE = re.compile("[.,;:!?\x0A-\x0D]")
@@ -67,3 +71,17 @@ def test_a_run_over_many_ranges_is_counted_once(spark):
 
 def test_no_documents_have_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_counting_short_words_takes_little_memory():
+    text = " ".join(random.Random(5).choices("abcdefgh", k=50_000))
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 80, "lang": ["en"] * 80})
+    all_words = np.full(phrases.WORD_BITS // 8, 255, dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        counted = sum(sum(edges["n"].to_pylist()) for edges in phrases._edges(iter([batch]), all_words))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 80 * 50_000
+    assert peak < 150_000_000
