@@ -11,10 +11,18 @@ left or the right half has h at most.  If that half is cut into h + 1 segments,
 the edits leave one of them whole, and as many edits lie before it, seen from
 the line's end, as segments; so it has moved by no more places than that.  Every
 distinct line is entered under a few neighbouring substrings of each segment
-and looked up under substrings as many places apart, so that for every such
-move two of them meet.  Lines that meet this way, are of about the same length
-and have about the same words are compared by an edit distance that looks at
-the diagonals within the limit alone.
+and under others as many places apart, so that for every such move two of them
+meet.  Most lines meet no other and are done.
+
+The rest may be in large groups of copies of one text, so not all pairs are
+compared.  An edit changes RUN_SIGNS runs of so many signs at most.  So two near
+copies share one of the few rarest runs of each, and lines with edits of their
+own, which make rare runs, meet few others.  Every line is first compared with
+the earlier line under each of its runs that has the fewest runs of its own: the
+common text, if there is one.  Only lines that are no near copies of it are
+compared with all earlier lines under their runs that are of about the same
+length and have about the same words.  The edit distance looks at the diagonals
+within the limit alone.
 
 Everything is an expression or a join.  Texts are shuffled once, by document;
 a line that very many documents share is one row after the first aggregation.
@@ -26,10 +34,11 @@ import json
 from functools import reduce
 from math import ceil, isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.llm.batches import id_and_text
+from stationflow.llm.components import stored
 
 #: Shorter lines go only if they are repeated exactly: an edit makes another line of them.
 LEAST_CHARACTERS = 20
@@ -41,6 +50,8 @@ WORD_CLASSES = ((LEAST_WORDS, 1), (12, 1), (16, 1), (24, 1), (32, 3), (48, 3), (
                 (256, 7), (512, 9), (1024, 13), (2048, 19), (4096, 27), (8192, 39))
 #: The same for lines of fewer words, in characters.
 CHARACTER_CLASSES = ((LEAST_CHARACTERS, 1), (26, 1), (34, 1), (44, 1), (58, 1), (80, 1))
+#: Signs in a run.  The shortest lines of every class have more runs than their edits can change.
+RUN_SIGNS = 3
 NULL_ID = 2**63 - 1
 
 
@@ -60,23 +71,22 @@ def substrings(number: int, least: int, edits: int) -> tuple[list[list[int]], li
     return own, wanted
 
 
-def line_keys(signs: Column, classes: tuple[tuple[int, int], ...], first_number: int) -> tuple[Column, Column]:
-    """Hashes of the substrings that a line is entered under, and of those it is looked up under.
+def line_keys(signs: Column, classes: tuple[tuple[int, int], ...], first_number: int) -> Column:
+    """Hashes of the substrings that a line is entered and looked up under.
 
     A line that is hardly longer than those of the class below is looked up there too.
     """
-    own, wanted = F.lit(None), F.lit(None)
+    keys = F.lit(None)
     table = lambda places: F.from_json(F.lit(json.dumps(places)), "array<array<int>>")
     below: list[list[int]] = []
     for number, (least, edits) in enumerate(classes):
         entered, sought = substrings(first_number + number, least, edits)
-        own = F.when(F.length(signs) >= least, table(entered)).otherwise(own)
-        wanted = F.when(F.length(signs) >= least, table(sought + below)).otherwise(wanted)
+        own = entered + [place for place in sought if place not in entered]
+        keys = F.when(F.length(signs) >= least, table(own + below)).otherwise(keys)
         if below:
-            wanted = F.when(F.length(signs) >= least + classes[number - 1][1], table(sought)).otherwise(wanted)
+            keys = F.when(F.length(signs) >= least + classes[number - 1][1], table(own)).otherwise(keys)
         below = sought
-    hashed = lambda places: F.transform(places, lambda p: F.xxhash64(p[0], signs.substr(p[1], p[2])))
-    return hashed(own), hashed(wanted)
+    return F.transform(keys, lambda p: F.xxhash64(p[0], signs.substr(p[1], p[2])))
 
 
 def edits_allowed(size: Column) -> Column:
@@ -91,31 +101,83 @@ def with_signs(lines: DataFrame) -> DataFrame:
     few words, two bytes each.  A word's sign is one of 51,200 by its hash, so
     that a line may rarely count as one edit nearer than it is.
     ``size``: the number of words, or less than zero by the number of characters.
-    ``id``: 36 bits of the line's hash, 4 for the edits allowed and 24 that say
-    whether the words of each of so many kinds are odd in number.  One word
-    replaced changes two of these at most, one character three.  Key rows carry
-    nothing else, which keeps them small.
     """
     # Characters from U+1000 to U+D7FF have four hexadecimal digits and none is half of another.
     codes = F.transform(F.split("line", " "), lambda word: F.pmod(F.xxhash64(word), F.lit(0xC800)) + 0x1000)
     by_words = F.size("codes") >= LEAST_WORDS
-    parities = F.expr("aggregate(codes, 0L, (kinds, code) -> kinds ^ shiftleft(1L, cast(code % 24 as int)))")
-    allowed = F.shiftleft(F.least(edits_allowed(F.col("size")), F.lit(15)).cast("bigint"), 24)
-    # Never null by its type either: joins on it would else test for null first, and read every word many times for that.
-    line_id = F.coalesce(F.shiftleft("hash", 28).bitwiseOR(allowed).bitwiseOR(parities), F.lit(0).cast("bigint"))
     return (lines.withColumn("codes", codes)
             .withColumn("signs", F.when(by_words, F.unhex(F.array_join(F.transform("codes", F.hex), "")))
                         .otherwise(F.encode("line", "UTF-16BE")))
             .withColumn("size", F.when(by_words, F.size("codes")).otherwise(-F.length("line")))
-            .withColumn("id", line_id)
             .drop("codes"))
 
 
-def may_be_near(one: str, other: str) -> Column:
-    """Whether the ids of two lines leave it open that they are near copies."""
-    edits = lambda name: F.shiftright(name, 24).bitwiseAND(15)
-    changed = F.bit_count(F.col(one).bitwiseXOR(F.col(other)).bitwiseAND(0xFFFFFF))
-    return (F.col(one) != F.col(other)) & (changed <= 2 * F.least(edits(one), edits(other)) + 1)
+def runs(length: int) -> Column:
+    """Hashes of the different runs of so many signs."""
+    last = (F.length("signs") / 2).cast("int") - length
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda at: F.hash(
+        F.substring("signs", 2 * at + 1, F.lit(2 * length)))))
+
+
+def lines_that_meet(lines: DataFrame) -> DataFrame:
+    """The distinct lines that share a substring with another, with what tells whether two may be near copies.
+
+    ``edits``: the edits allowed.  ``kinds``: 64 bits that say whether the
+    different signs of each of so many kinds are odd in number.  ``runs``: the
+    hashes of all runs of RUN_SIGNS signs.
+    """
+    # One aggregate for all columns: both uses below then read the same shuffled rows.
+    distinct = (with_signs(lines.where(F.length("line") >= LEAST_CHARACTERS)).groupBy("hash")
+                .agg(F.min(F.struct("doc", "size", "signs")).alias("line")).select("hash", "line.*"))
+    written = distinct.select("hash", "size", F.decode("signs", "UTF-16BE").alias("signs"))
+    keys = F.when(F.col("size") > 0, line_keys(F.col("signs"), WORD_CLASSES, 100)).otherwise(
+        line_keys(F.col("signs"), CHARACTER_CLASSES, 0))
+    others = Window.partitionBy("key").orderBy("hash")
+    met = (written.select("hash", F.explode(keys).alias("key"))
+           .select("hash", F.lag("hash").over(others).alias("before"), F.lead("hash").over(others).alias("after"))
+           .where("before <> hash or after <> hash").select("hash").distinct())
+    kinds = F.aggregate(runs(1), F.lit(0).cast("bigint"), lambda bits, sign: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(sign, F.lit(64)))))
+    # Not a semi join, which Spark would move before the aggregate, so that all words were read again.
+    return stored(distinct.join(met, "hash").withColumn("edits", edits_allowed(F.col("size")))
+                  .withColumn("kinds", kinds).withColumn("runs", runs(RUN_SIGNS)))
+
+
+def under_rare_runs(lines: DataFrame) -> DataFrame:
+    """Each line once for each of its rarest runs that another has too, with the number of runs of its own."""
+    counted = (lines.select("hash", F.explode("runs").alias("run"))
+               .withColumn("times", F.count("*").over(Window.partitionBy("run"))))
+    shared = (counted.where("times > 1").groupBy("hash")
+              .agg(F.sort_array(F.collect_list(F.struct("times", "run"))).alias("shared")))
+    # One more than the edits can change, and another because some characters are two signs.
+    needed = RUN_SIGNS * F.col("edits") + 2 - F.col("own")
+    return stored(lines.withColumn("n_runs", F.size("runs")).drop("runs").join(shared, "hash")
+                  .withColumn("own", F.col("n_runs") - F.size("shared"))
+                  .withColumn("run", F.explode(F.slice("shared", F.lit(1), F.greatest(needed, F.lit(0)))["run"]))
+                  .drop("n_runs", "shared"))
+
+
+def near_lines(lines: DataFrame) -> DataFrame:
+    """Hashes of the lines that are near copies of a line that first occurs in an earlier document."""
+    lines = lines_that_meet(lines)
+    entries = under_rare_runs(lines)
+    most = F.least("edits", "earlier_edits")
+    apart = F.abs(F.col("size") - F.col("earlier_size"))
+    changed = F.bit_count(F.col("kinds").bitwiseXOR(F.col("earlier_kinds")))
+    # A word replaced changes two kinds at most, one added or left out one; a character may be two signs.
+    near = ((F.col("earlier_doc") < F.col("doc")) & (apart <= most)
+            & (changed <= F.when(F.col("size") > 0, 2 * most - apart).otherwise(4 * most))
+            & F.expr("levenshtein(decode(signs, 'UTF-16BE'), decode(earlier_signs, 'UTF-16BE'), least(edits, earlier_edits)) >= 0"))
+    earlier = lambda rows: rows.select([F.col(name).alias(f"earlier_{name}") for name in rows.columns])
+
+    before = Window.partitionBy("run").orderBy("doc", "hash").rowsBetween(Window.unboundedPreceding, -1)
+    plainest = entries.select("hash", F.min(F.struct("own", "hash")).over(before)["hash"].alias("earlier_hash"))
+    found = stored(plainest.where("earlier_hash is not null").distinct().join(lines, "hash")
+                   .join(earlier(lines), "earlier_hash").where(near).select("hash").distinct())
+    # One earlier near copy is enough, so a semi join need not make a row for each.
+    more = (entries.join(found, "hash", "left_anti")
+            .join(earlier(entries), (F.col("run") == F.col("earlier_run")) & near, "left_semi").select("hash").distinct())
+    return found.union(more).withColumn("near", F.lit(True))
 
 
 def without(lines: Column, places: Column) -> Column:
@@ -127,25 +189,6 @@ def without(lines: Column, places: Column) -> Column:
         lambda before, after: F.slice(all_lines, before + 2, after - before - 1))))[0]
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
-    """Hashes of the lines that are near copies of a line that first occurs in an earlier document."""
-    # One aggregate for all columns: every use below then reads the same shuffled rows.
-    distinct = (with_signs(lines.where(F.length("line") >= LEAST_CHARACTERS)).groupBy("id")
-                .agg(F.min(F.struct("doc", "hash", "size", "signs")).alias("line")))
-    written = distinct.select("id", "line.size", F.decode("line.signs", "UTF-16BE").alias("signs"))
-    by_words, by_characters = line_keys(F.col("signs"), WORD_CLASSES, 100), line_keys(F.col("signs"), CHARACTER_CLASSES, 0)
-    own, wanted = (F.when(F.col("size") > 0, a).otherwise(b) for a, b in zip(by_words, by_characters))
-    entered = written.select("id", F.explode(own).alias("key"))
-    sought = written.select(F.col("id").alias("other"), F.explode(wanted).alias("key"))
-    met = (entered.join(sought, "key").where(may_be_near("id", "other"))
-           .select(F.least("id", "other").alias("one"), F.greatest("id", "other").alias("two")).distinct())
-    known = lambda name: distinct.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
-    return (met.join(known("one"), "one").join(known("two"), "two").where("one_line.doc <> two_line.doc")
-            .withColumn("edits", edits_allowed(F.least("one_line.size", "two_line.size")))
-            .where(F.expr("levenshtein(decode(one_line.signs, 'UTF-16BE'), decode(two_line.signs, 'UTF-16BE'), edits) >= 0"))
-            .select(F.greatest("one_line", "two_line")["hash"].alias("hash"), F.lit(True).alias("near")).distinct())
-
-
 def cut_repeated_lines(docs: DataFrame) -> DataFrame:
     """The same rows and columns, the text without repeated lines, and their number as ``_n_dropped``.
 
