@@ -39,7 +39,7 @@ LONGEST = 4
 RUN = [f"w{i + 1}" for i in range(LONGEST)]
 #: Texts without a language are of this one.
 UNKNOWN_LANGUAGE = "und"
-#: Bytes of text whose edges are counted together before they are sorted.  A task needs up to about 100 times as
+#: Bytes of text whose edges are counted together before they are sorted.  A task needs about 60 times as
 #: much memory, as a short word takes two bytes of text and a dozen numbers.
 COUNTED_BYTES = 1 << 20
 #: Size of the bitmap of words, of which Spark builds parts of so many bits.
